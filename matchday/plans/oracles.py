@@ -1,0 +1,6 @@
+"""DuckDB SQL stating what some jobs return, used to test the Spark jobs.
+
+Each statement reads the input tables registered as views under their own names.
+"""
+
+ORACLE_SQL: dict[str, str] = {}
