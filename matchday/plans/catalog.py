@@ -146,3 +146,118 @@ def manager_results_job(spark: SparkSession, root: str) -> DataFrame:
 
 def manager_summary_job(spark: SparkSession, root: str) -> DataFrame:
     return _wh(spark, root).manager_summary
+
+
+# Page extraction ---------------------------------------------------------------------
+
+def _fragments(spark: SparkSession, root: str, materialise: bool = False) -> DataFrame:
+    from matchday.config import require_checkpoint_dir
+    from matchday.operators import pages as P
+    fr = P.page_fragments(P.latest_pages(tables.match_pages(spark, root)))
+    if materialise:
+        require_checkpoint_dir(spark)
+        fr = fr.checkpoint(eager=True)
+    return fr
+
+
+def listed_matches_job(spark: SparkSession, root: str) -> DataFrame:
+    from matchday.operators import pages as P
+    return P.listed_matches(tables.listing_pages(spark, root))
+
+
+def match_headers_job(spark: SparkSession, root: str) -> DataFrame:
+    from matchday.operators import pages as P
+    return P.match_headers(_fragments(spark, root))
+
+
+def team_sheets_job(spark: SparkSession, root: str) -> DataFrame:
+    from matchday.operators import pages as P
+    return P.team_sheets(_fragments(spark, root))
+
+
+def lineup_entries_job(spark: SparkSession, root: str) -> DataFrame:
+    from matchday.operators import pages as P
+    return P.lineup_entries(_fragments(spark, root))
+
+
+def card_events_job(spark: SparkSession, root: str) -> DataFrame:
+    from matchday.operators import pages as P
+    return P.card_events(_fragments(spark, root))
+
+
+def substitution_events_job(spark: SparkSession, root: str) -> DataFrame:
+    from matchday.operators import pages as P
+    return P.substitution_events(_fragments(spark, root))
+
+
+def goal_events_job(spark: SparkSession, root: str) -> DataFrame:
+    from matchday.operators import pages as P
+    return P.goal_events(_fragments(spark, root))
+
+
+def assist_events_job(spark: SparkSession, root: str) -> DataFrame:
+    from matchday.operators import pages as P
+    return P.assist_events(_fragments(spark, root))
+
+
+def described_goals_job(spark: SparkSession, root: str) -> DataFrame:
+    from matchday.operators import pages as P
+    return P.described_goals(_fragments(spark, root))
+
+
+# Roster reconciliation ---------------------------------------------------------------
+
+def merge_roster_job(spark: SparkSession, root: str) -> DataFrame:
+    from matchday.operators import pages as P
+    from matchday.operators import roster as R
+    return (R.merge_roster(P.lineup_entries(_fragments(spark, root)))
+            .select("match_id", "side", "player_name", "role", "shirt", "is_captain"))
+
+
+def chain_substitutions_job(spark: SparkSession, root: str) -> DataFrame:
+    from matchday.operators import pages as P
+    from matchday.operators import roster as R
+    return R.chain_substitutions(P.substitution_events(_fragments(spark, root))).select(*R.CHAIN_COLUMNS)
+
+
+def apply_substitutions_job(spark: SparkSession, root: str) -> DataFrame:
+    from matchday.operators import pages as P
+    from matchday.operators import roster as R
+    fr = _fragments(spark, root, materialise=True)
+    roster = R.merge_roster(P.lineup_entries(fr))
+    return R.apply_substitutions(roster, R.chain_substitutions(P.substitution_events(fr)))
+
+
+def minutes_played_job(spark: SparkSession, root: str) -> DataFrame:
+    from matchday.operators import pages as P
+    from matchday.operators import roster as R
+    fr = _fragments(spark, root, materialise=True)
+    roster = R.merge_roster(P.lineup_entries(fr))
+    applied = R.apply_substitutions(roster, R.chain_substitutions(P.substitution_events(fr)))
+    return R.minutes_played(applied).select(*R.MINUTES_COLUMNS)
+
+
+def attribute_goals_job(spark: SparkSession, root: str) -> DataFrame:
+    from matchday.operators import pages as P
+    from matchday.operators import roster as R
+    fr = _fragments(spark, root, materialise=True)
+    return R.attribute_goals(R.merge_roster(P.lineup_entries(fr)), P.goal_tokens(fr))
+
+
+def unresolved_goals_job(spark: SparkSession, root: str) -> DataFrame:
+    from matchday.operators import pages as P
+    from matchday.operators import roster as R
+    fr = _fragments(spark, root, materialise=True)
+    return R.unresolved_goals(R.merge_roster(P.lineup_entries(fr)), P.goal_events(fr))
+
+
+def attach_assists_job(spark: SparkSession, root: str) -> DataFrame:
+    from matchday.operators import pages as P
+    from matchday.operators import roster as R
+    fr = _fragments(spark, root, materialise=True)
+    return R.attach_assists(R.merge_roster(P.lineup_entries(fr)), P.assist_events(fr))
+
+
+def match_documents_job(spark: SparkSession, root: str) -> DataFrame:
+    from matchday.operators import documents as Dm
+    return Dm.match_documents(_fragments(spark, root, materialise=True))
