@@ -91,7 +91,12 @@ def match_sides(raw_files: DataFrame) -> DataFrame:
                     T.possession_fraction("t.possession").alias("possession")))
 
 
-def _stage_from_copies(copies: DataFrame) -> DataFrame:
+def match_state(copies: DataFrame) -> DataFrame:
+    """Per match id, the merge of all its copies so far (before dropping side-less ids).
+
+    Every column is a maximum or a logical or over copies, so states of disjoint sets
+    of copies merge into the state of their union; streaming staging relies on this.
+    """
     s = _parsed_sides(copies)
     home_score = T.score_value("home.score")
     away_score = T.score_value("away.score")
@@ -120,12 +125,17 @@ def _stage_from_copies(copies: DataFrame) -> DataFrame:
         F.max(T.attendance_value(F.col("doc").getItem("attendance"))).alias("attendance"),
         F.max(F.col("has_home") | F.col("has_away")).alias("_has_side"),
     )
-    return staged.where("_has_side").select(*MATCH_COLUMNS)
+    return staged
+
+
+def finish_match_state(state: DataFrame) -> DataFrame:
+    """Staged match rows from merged states: ids with at least one side row."""
+    return state.where("_has_side").select(*MATCH_COLUMNS)
 
 
 def stage_matches(raw_files: DataFrame) -> DataFrame:
     """One typed row per match id merged over all loaded copies, with the postponement flag."""
-    return _stage_from_copies(match_copies(raw_files))
+    return finish_match_state(match_state(match_copies(raw_files)))
 
 
 def played_matches(staged: DataFrame) -> DataFrame:
@@ -176,9 +186,18 @@ def latest_documents(copies: DataFrame) -> DataFrame:
             .select("match_id", "d.home_team", "d.away_team"))
 
 
+def latest_state(copies: DataFrame) -> DataFrame:
+    """Per match id, the latest copy's side texts (see :func:`latest_documents`)."""
+    return latest_documents(copies)
+
+
 def player_records(raw_files: DataFrame) -> DataFrame:
     """Every player record of the latest copy of each match, parsed to a struct ``p``."""
-    latest = latest_documents(match_copies(raw_files))
+    return records_of_latest(latest_documents(match_copies(raw_files)))
+
+
+def records_of_latest(latest: DataFrame) -> DataFrame:
+    """Player records of latest copies (``match_id, home_team, away_team``)."""
     sides = F.array(
         F.struct(F.lit("home").alias("playing_as"), F.from_json("home_team", TEAM_PLAYERS).alias("t")),
         F.struct(F.lit("away").alias("playing_as"), F.from_json("away_team", TEAM_PLAYERS).alias("t")))
@@ -268,3 +287,8 @@ def _stage_player_rows(records: DataFrame) -> DataFrame:
 def stage_players(raw_files: DataFrame) -> DataFrame:
     """One typed row per player and match from the latest copy, postponed matches included."""
     return _stage_player_rows(player_records(raw_files))
+
+
+def players_of_latest(latest: DataFrame) -> DataFrame:
+    """Staged player rows of latest copies (``match_id, home_team, away_team``)."""
+    return _stage_player_rows(records_of_latest(latest))

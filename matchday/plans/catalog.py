@@ -261,3 +261,127 @@ def attach_assists_job(spark: SparkSession, root: str) -> DataFrame:
 def match_documents_job(spark: SparkSession, root: str) -> DataFrame:
     from matchday.operators import documents as Dm
     return Dm.match_documents(_fragments(spark, root, materialise=True))
+
+
+# Ingest, ledger and batch files ------------------------------------------------------
+
+def _now():
+    import datetime as dt
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+
+
+def plan_listings_job(spark: SparkSession, root: str) -> DataFrame:
+    from matchday.operators import ingest as I
+    return I.plan_listings(tables.leagues(spark, root))
+
+
+def pending_matches_job(spark: SparkSession, root: str) -> DataFrame:
+    from matchday.operators import ingest as I
+    return I.pending_from_listing_pages(tables.listing_pages(spark, root), tables.ledger(spark, root))
+
+
+def route_fetches_job(spark: SparkSession, root: str) -> DataFrame:
+    from matchday.operators import ingest as I
+    return I.route_fetches(pending_matches_job(spark, root), tables.match_pages(spark, root))
+
+
+def upsert_ledger_job(spark: SparkSession, root: str) -> DataFrame:
+    from matchday.operators import ingest as I
+    return I.upsert_ledger(tables.ledger(spark, root), route_fetches_job(spark, root))
+
+
+def write_ledger_job(spark: SparkSession, root: str) -> DataFrame:
+    from matchday.plans.extraction import run_folder
+    from matchday.sources.ledger import write_ledger
+    return write_ledger(upsert_ledger_job(spark, root), run_folder(spark, "ledger"), _now())
+
+
+def write_match_batches_job(spark: SparkSession, root: str) -> DataFrame:
+    from matchday.plans.extraction import run_folder
+    from matchday.sources.batches import write_match_batches
+    folder = run_folder(spark, "batches")
+    return write_match_batches(match_documents_job(spark, root), folder, _now())
+
+
+def extract_month_job(spark: SparkSession, root: str) -> DataFrame:
+    """Extraction over every month present in the fetched listings, from the given ledger."""
+    from pyspark.sql import functions as F
+
+    from matchday.plans.extraction import extract_month, run_folder
+    from matchday.sources.ledger import write_ledger
+    run = run_folder(spark, "extract")
+    listings = tables.listing_pages(spark, root)
+    periods = sorted(r["period"] for r in listings.select("period").distinct().collect())
+    ledger_root = f"{run}/ledger"
+    write_ledger(tables.ledger(spark, root), ledger_root, _now())
+    return extract_month(tables.leagues(spark, root), listings.where(F.col("period").isin(periods)),
+                         tables.match_pages(spark, root), ledger_root, f"{run}/batches", _now(),
+                         periods=periods)
+
+
+def quarantine_raw_files_job(spark: SparkSession, root: str) -> DataFrame:
+    from matchday.plans.extraction import run_folder
+    from matchday.sources.raw_files import quarantine_raw_files, write_quarantine
+    return write_quarantine(quarantine_raw_files(tables.raw_files(spark, root)),
+                            run_folder(spark, "quarantine"))
+
+
+# Whole runs ----------------------------------------------------------------------------
+
+def build_warehouse_job(spark: SparkSession, root: str) -> DataFrame:
+    from matchday.plans.extraction import run_folder
+    from matchday.plans.warehouse import build_warehouse
+    return build_warehouse(tables.raw_files(spark, root), run_folder(spark, "warehouse"))
+
+
+def publish_job(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the staged matches as a rebuilt table and read it back by name."""
+    from matchday.plans.extraction import run_folder
+    from matchday.sources.publish import publish
+    publish(_wh(spark, root).stage_matches, "stage_matches", "table", run_folder(spark, "published"))
+    return spark.table("stage_matches")
+
+
+def pages_to_warehouse_job(spark: SparkSession, root: str) -> DataFrame:
+    from matchday.plans.extraction import pages_to_warehouse, run_folder
+    return pages_to_warehouse(tables.raw_files(spark, root), tables.match_pages(spark, root),
+                              run_folder(spark, "pages-warehouse"), _now())
+
+
+# Data quality ----------------------------------------------------------------------------
+
+def check_not_null_job(spark: SparkSession, root: str) -> DataFrame:
+    """Played matches staged without a home score."""
+    from matchday.operators import quality as Q
+    return Q.check_not_null(_wh(spark, root).stage_matches, "stage_matches", "home_team_score",
+                            where="NOT was_game_postponed", severity="warn")
+
+
+def check_unique_job(spark: SparkSession, root: str) -> DataFrame:
+    from matchday.operators import quality as Q
+    return Q.check_unique(_wh(spark, root).dim_match, "match_id")
+
+
+def check_accepted_values_job(spark: SparkSession, root: str) -> DataFrame:
+    from matchday.operators import quality as Q
+    return Q.check_accepted_values(
+        _wh(spark, root).fact_player_match, "player_match_status",
+        ["Played Subbed Off", "Played Full Game", "Played Subbed On",
+         "Played Subbed On and Subbed Off", "Did Not Play"])
+
+
+def check_relationship_job(spark: SparkSession, root: str) -> DataFrame:
+    from matchday.operators import quality as Q
+    wh = _wh(spark, root)
+    return Q.check_relationship(wh.fact_player_match, "game_id", wh.dim_match, "game_id")
+
+
+def quality_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """Build and publish the warehouse, then run every declared rule over it."""
+    from matchday.operators import quality as Q
+    from matchday.plans.extraction import run_folder
+    from matchday.plans.warehouse import PUBLISHED, build_warehouse
+    raw = tables.raw_files(spark, root)
+    build_warehouse(raw, run_folder(spark, "warehouse"))
+    names = [n for n, _ in PUBLISHED]
+    return Q.quality_report(Q.published_tables(spark, names), raw_files=raw)
