@@ -53,3 +53,17 @@ def number_large(df: DataFrame, order: Sequence[Column], name: str,
     return (tagged.join(F.broadcast(offsets), "_part")
                   .withColumn(name, (F.col("_offset") + local_index + 1).cast("long"))
                   .drop("_part", "_row", "_offset"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input with fewer partitions than the cluster has cores over all cores.
+
+    Raw batch files and fetched pages are few, large rows; a small table of them is
+    read by one task, which would then parse everything alone. A round-robin
+    repartition fixes that for small inputs; large inputs already arrive in many
+    splits and are left as they are (no extra shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

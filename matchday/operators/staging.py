@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchday.functions import text as T
+from matchday.functions.numbering import spread
 from matchday.schemas import PLAYER_FIELDS, TEAM_FIELDS, TEAM_PLAYERS, UNRESOLVED_GOALS_KEY
 
 MATCH_COLUMNS = (
@@ -40,13 +41,21 @@ PLAYER_COLUMNS = (
 )
 
 
+def spread_input(raw_files: DataFrame) -> DataFrame:
+    """Raw rows spread over the cluster when they arrive in too few partitions.
+
+    Streaming inputs are left as they are.
+    """
+    return raw_files if raw_files.isStreaming else spread(raw_files)
+
+
 def match_copies(raw_files: DataFrame) -> DataFrame:
     """One row per element of each file's JSON array, with its top-level fields.
 
     Bodies that are not a readable JSON array give no rows. ``doc`` is the element
     parsed as ``map<string,string>`` (NULL when the element is not an object).
     """
-    elements = raw_files.select(
+    elements = spread_input(raw_files).select(
         "file_name", "load_timestamp",
         F.posexplode(F.from_json("json_body", "array<string>")).alias("position", "element"))
     doc = F.from_json("element", "map<string,string>")

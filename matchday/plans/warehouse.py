@@ -105,9 +105,20 @@ class Warehouse:
     def team_manager_history(self) -> DataFrame:
         return M.team_manager_history(self.manager_spells, self.dim_teams, self.dim_managers)
 
+    def _team_rows(self) -> DataFrame:
+        """Team rows for aggregates: the built fact when there is one, else unnumbered rows.
+
+        The league table needs neither the game key nor the fact row numbers, so a
+        table computed on its own skips both numbering passes.
+        """
+        if "fact_team_match" in self.__dict__:
+            return self.fact_team_match
+        unnumbered = self.played_matches.withColumn("game_id", F.lit(None).cast("long"))
+        return FX.team_match_rows(unnumbered, self.dim_teams)
+
     @cached_property
     def league_table(self) -> DataFrame:
-        return A.league_table(self.fact_team_match, self.dim_teams)
+        return A.league_table(self._team_rows(), self.dim_teams)
 
     @cached_property
     def player_totals(self) -> DataFrame:
