@@ -1,9 +1,11 @@
-"""Dense, repeatable surrogate keys (1, 2, 3, ...) in a given sort order.
+"""Dense, repeatable numbers (1, 2, 3, ...) in a given sort order, globally or per group.
 
-Two ways are offered:
+Global keys:
 
 * :func:`number_small` numbers a table that is small by construction (leagues,
-  teams, managers, venues) with one global ``row_number`` window.
+  teams, managers, venues). The table is materialised and counted first; up to
+  :data:`MAX_ONE_TASK_ROWS` rows it is numbered with one global ``row_number``
+  window, beyond that with :func:`number_large`.
 * :func:`number_large` numbers a table that grows with the data (matches, players,
   fact rows) without moving everything into one partition: the rows are range
   partitioned and sorted on the key, the sorted partitions are checkpointed to the
@@ -12,6 +14,15 @@ Two ways are offered:
   its partition plus its rank inside the partition. The offsets table has one row per
   partition, so broadcasting it is bounded by the partition count, not by the data.
 
+Numbers within groups (a team's nth game, a manager's nth spell):
+
+* :func:`number_within_groups` ranks rows inside each group the same way as
+  :func:`number_large`, with the group keys leading the range partitioning, so a
+  group that holds a large share of all rows (a NULL key, one hot team) is split over
+  many tasks. Offsets are kept per partition and group.
+* :func:`groups_fit_one_task` measures the largest group, so callers can keep a
+  plain window (one task per group) when every group is proven small.
+
 The sort key must order the rows totally (break ties explicitly) for the keys to be
 repeatable.
 """
@@ -25,34 +36,112 @@ from pyspark.sql import functions as F
 
 from matchday.config import require_checkpoint_dir
 
+# Most rows one task numbers with a plain window: a global window over a small
+# dimension, or one group of a partitioned window. A task sorts a few million narrow
+# rows in seconds (and spills beyond memory); larger inputs are split over tasks.
+MAX_ONE_TASK_ROWS = 2_000_000
+
+
+def _partitions(df: DataFrame, partitions: int | None) -> int:
+    return partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _local_index() -> Column:
+    """Row position inside its partition (0-based).
 
-def number_small(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
-    """Add a dense 1-based ``name`` column ordered by ``order`` using a global window."""
+    ``monotonically_increasing_id`` puts the partition index in the upper 31 bits and
+    the row position in the lower 33 bits.
+    """
+    return (F.monotonically_increasing_id()
+            - F.shiftleft(F.spark_partition_id().cast("long"), 33))
+
+
+def number_small(df: DataFrame, order: Sequence[Column], name: str,
+                 max_rows: int | None = None) -> DataFrame:
+    """Add a dense 1-based ``name`` column ordered by ``order``.
+
+    The input is checkpointed and counted; a table of at most ``max_rows`` rows
+    (default :data:`MAX_ONE_TASK_ROWS`) is numbered with one global window, a larger
+    one with :func:`number_large`.
+    """
+    require_checkpoint_dir(df.sparkSession)
+    bound = MAX_ONE_TASK_ROWS if max_rows is None else max_rows
+    kept = df.checkpoint(eager=True)
+    if kept.count() > bound:
+        return number_large(kept, order, name)
     w = Window.orderBy(*order)
-    return df.withColumn(name, F.row_number().over(w).cast("long"))
+    return kept.withColumn(name, F.row_number().over(w).cast("long"))
 
 
 def number_large(df: DataFrame, order: Sequence[Column], name: str,
                  partitions: int | None = None) -> DataFrame:
     """Add a dense 1-based ``name`` column ordered by ``order``, at any data size."""
-    spark = df.sparkSession
-    require_checkpoint_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    require_checkpoint_dir(df.sparkSession)
+    n = _partitions(df, partitions)
     ordered = (df.repartitionByRange(n, *order)
                  .sortWithinPartitions(*order)
                  .checkpoint(eager=True))
     tagged = (ordered
               .withColumn("_part", F.spark_partition_id())
-              .withColumn("_row", F.monotonically_increasing_id()))
+              .withColumn("_local", _local_index()))
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    # Row index inside a partition: monotonically_increasing_id puts the partition
-    # index in the upper 31 bits and the row position in the lower 33 bits.
-    local_index = F.col("_row") - F.shiftleft(F.col("_part").cast("long"), 33)
     return (tagged.join(F.broadcast(offsets), "_part")
-                  .withColumn(name, (F.col("_offset") + local_index + 1).cast("long"))
-                  .drop("_part", "_row", "_offset"))
+                  .withColumn(name, (F.col("_offset") + F.col("_local") + 1).cast("long"))
+                  .drop("_part", "_local", "_offset"))
+
+
+def largest_group(df: DataFrame, keys: Sequence[str]) -> int:
+    """Rows in the largest group of ``keys`` (NULL keys form one group); 0 when empty.
+
+    One aggregation with map-side partial counts, so a hot key costs nothing extra.
+    """
+    top = df.groupBy(*keys).count().agg(F.max("count")).first()[0]
+    return int(top or 0)
+
+
+def groups_fit_one_task(df: DataFrame, keys: Sequence[str], max_rows: int | None = None) -> bool:
+    """Whether every group of ``keys`` has at most ``max_rows`` rows (default
+    :data:`MAX_ONE_TASK_ROWS`), so a window partitioned by ``keys`` is safe."""
+    bound = MAX_ONE_TASK_ROWS if max_rows is None else max_rows
+    return largest_group(df, keys) <= bound
+
+
+def number_within_groups(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
+                         name: str, partitions: int | None = None) -> DataFrame:
+    """Add a dense 1-based ``name`` column: the row's rank inside its group of ``keys``.
+
+    Equals ``row_number() OVER (PARTITION BY keys ORDER BY order)`` (NULL keys form
+    one group), but no group has to fit in one task: rows are range partitioned on
+    ``keys`` then ``order`` and checkpointed; each (partition, group) piece records
+    its first local position and size; a group's offset in a partition is the size of
+    its pieces in earlier partitions. The pieces table has at most one row per group
+    plus one per partition boundary, and the planner broadcasts it only when its
+    measured size allows.
+    """
+    require_checkpoint_dir(df.sparkSession)
+    n = _partitions(df, partitions)
+    sort = [F.col(k).asc_nulls_first() for k in keys] + list(order)
+    ordered = (df.repartitionByRange(n, *sort)
+                 .sortWithinPartitions(*sort)
+                 .checkpoint(eager=True))
+    tagged = (ordered
+              .withColumn("_part", F.spark_partition_id())
+              .withColumn("_local", _local_index()))
+    pieces = (tagged.groupBy("_part", *keys)
+              .agg(F.min("_local").alias("_first"), F.count(F.lit(1)).alias("_n")))
+    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    key_alias = [f"_key{i}" for i in range(len(keys))]
+    offsets = pieces.select(
+        F.col("_part").alias("_piece_part"),
+        *[F.col(k).alias(a) for k, a in zip(keys, key_alias)],
+        (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first")).alias("_shift"))
+    cond = [F.col("_part") == F.col("_piece_part")] + [
+        F.col(k).eqNullSafe(F.col(a)) for k, a in zip(keys, key_alias)]
+    return (tagged.join(offsets, cond)
+            .withColumn(name, (F.col("_shift") + F.col("_local") + 1).cast("long"))
+            .drop("_part", "_local", "_piece_part", "_shift", *key_alias))
 
 
 def spread(df: DataFrame) -> DataFrame:

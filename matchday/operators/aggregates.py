@@ -82,9 +82,10 @@ def league_table(fact_team_match: DataFrame, dim_teams: DataFrame) -> DataFrame:
 def _player_games(fact_player_match: DataFrame) -> DataFrame:
     """Facts rolled up to (player, team, game), with per-role measures and role flags.
 
-    The facts are hash partitioned by (player_id, team_id) once; both this rollup and
-    the per-player one in :func:`player_rollup` reuse that partitioning, so the
-    distinct game counts cost no extra shuffle and no row-multiplying expand.
+    Rolling up to games first turns the distinct game counts of
+    :func:`player_rollup` into plain counts (no row-multiplying expand). Both
+    roll-ups aggregate partially before their shuffles, so a player (or the NULL
+    player) with a large share of the rows never lands whole in one task.
     """
     role = F.col("player_match_role")
     aggs: list[Column] = [F.sum(m).cast("long").alias(m) for m in PLAYER_MEASURES]
@@ -94,8 +95,7 @@ def _player_games(fact_player_match: DataFrame) -> DataFrame:
                  for m in PLAYER_MEASURES]
         aggs.append(F.max(is_role).alias(f"_is_{suffix}"))
     aggs.append(F.max(role.isin("Starter", "Sub")).alias("_involved"))
-    return (fact_player_match.repartition("player_id", "team_id")
-            .groupBy("player_id", "team_id", "game_id").agg(*aggs))
+    return fact_player_match.groupBy("player_id", "team_id", "game_id").agg(*aggs)
 
 
 def player_rollup(fact_player_match: DataFrame) -> DataFrame:

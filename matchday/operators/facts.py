@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchday.functions import text as T
-from matchday.functions.numbering import number_large
+from matchday.functions.numbering import groups_fit_one_task, number_large, number_within_groups
 
 FACT_MATCH_COLUMNS = ("row_id", "game_id", "venue_id", "home_team_id", "away_team_id",
                       "home_manager_id", "away_manager_id", "attendance", "played_on", "outcome")
@@ -107,32 +107,51 @@ def team_match_rows(games: DataFrame, dim_teams: DataFrame) -> DataFrame:
         "game_role", points.alias("points"), "played_on", "match_id")
 
 
-def with_game_numbers(rows: DataFrame) -> DataFrame:
-    """Each team's nth game by date, and its nth home or nth away game."""
-    order = [F.col("played_on").asc_nulls_first(), F.col("match_id").asc_nulls_first(),
-             F.col("game_role")]
-    w = Window.partitionBy("team_id").orderBy(*order)
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    home = F.col("game_role") == 1
-    return (rows
-            .withColumn("game_number", F.row_number().over(w).cast("long"))
-            .withColumn("home_game_number",
-                        F.when(home, F.sum(home.cast("long")).over(running)))
-            .withColumn("away_game_number",
-                        F.when(~home, F.sum((~home).cast("long")).over(running))))
+def _game_order() -> list[Column]:
+    return [F.col("played_on").asc_nulls_first(), F.col("match_id").asc_nulls_first(),
+            F.col("game_role")]
+
 
+def with_game_numbers(rows: DataFrame, max_group_rows: int | None = None) -> DataFrame:
+    """Each team's nth game by date, and its nth home or nth away game.
 
-def fact_team_match(games: DataFrame, dim_teams: DataFrame) -> DataFrame:
+    Rows with a NULL ``team_id`` form one group. When every team has at most
+    ``max_group_rows`` rows (measured first), one window partitioned by team numbers
+    them; otherwise the teams are split over many tasks (see
+    :func:`matchday.functions.numbering.number_within_groups`): the overall number is
+    the rank within the team, and the home or away number is the rank within the
+    team's rows of that role.
+    """
+    order = _game_order()
+    home = F.col("game_role") == 1
+    if groups_fit_one_task(rows, ["team_id"], max_group_rows):
+        w = Window.partitionBy("team_id").orderBy(*order)
+        running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return (rows
+                .withColumn("game_number", F.row_number().over(w).cast("long"))
+                .withColumn("home_game_number",
+                            F.when(home, F.sum(home.cast("long")).over(running)))
+                .withColumn("away_game_number",
+                            F.when(~home, F.sum((~home).cast("long")).over(running))))
+    numbered = number_within_groups(rows, ["team_id"], order, "game_number")
+    by_role = number_within_groups(numbered, ["team_id", "game_role"], order, "_role_number")
+    return (by_role
+            .withColumn("home_game_number", F.when(home, F.col("_role_number")))
+            .withColumn("away_game_number", F.when(~home, F.col("_role_number")))
+            .drop("_role_number"))
+
+
+def fact_team_match(games: DataFrame, dim_teams: DataFrame,
+                    max_group_rows: int | None = None) -> DataFrame:
     """Two rows per played match: goals, points, role and the team's game counters."""
-    numbered = with_game_numbers(team_match_rows(games, dim_teams))
-    order = [F.col("played_on").asc_nulls_first(), F.col("match_id").asc_nulls_first(),
-             F.col("game_role")]
-    return number_large(numbered, order, "row_id").select(*FACT_TEAM_COLUMNS)
+    numbered = with_game_numbers(team_match_rows(games, dim_teams), max_group_rows)
+    return number_large(numbered, _game_order(), "row_id").select(*FACT_TEAM_COLUMNS)
 
 
-def game_numbers(games: DataFrame, dim_teams: DataFrame) -> DataFrame:
+def game_numbers(games: DataFrame, dim_teams: DataFrame,
+                 max_group_rows: int | None = None) -> DataFrame:
     """Per team, game counters overall, at home and away."""
-    return with_game_numbers(team_match_rows(games, dim_teams)).select(
+    return with_game_numbers(team_match_rows(games, dim_teams), max_group_rows).select(
         "team_id", "game_id", "game_role", "game_number", "home_game_number", "away_game_number")
 
 

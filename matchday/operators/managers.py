@@ -12,23 +12,36 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchday.functions import text as T
-from matchday.functions.numbering import number_large
+from matchday.functions.numbering import groups_fit_one_task, number_large, number_within_groups
 
 
-def manager_changes(played: DataFrame) -> DataFrame:
-    """Flag manager changes per team in date order and number the spells."""
+def _manager_rows(played: DataFrame) -> DataFrame:
+    """One row per played match and side with a named manager, with folded team keys."""
     both = F.array(
         F.struct(F.col("home_team_name").alias("team_name"),
                  F.col("home_team_manager").alias("manager")),
         F.struct(F.col("away_team_name").alias("team_name"),
                  F.col("away_team_manager").alias("manager")))
-    rows = (played.select("match_id", "played_on", "league_name", F.inline(both))
+    return (played.select("match_id", "played_on", "league_name", F.inline(both))
             .where(F.col("manager").isNotNull())
             .withColumn("manager_name", T.manager_key("manager"))
             .withColumn("_tk", T.fold("team_name"))
             .withColumn("_lk", T.fold("league_name")))
-    team = Window.partitionBy("_tk", "_lk")
-    ordered = team.orderBy(F.col("played_on").asc_nulls_first(), F.col("match_id"))
+
+
+TEAM_KEYS = ("_tk", "_lk")
+
+CHANGE_COLUMNS = ("team_name", "league_name", "match_id", "played_on", "manager_name",
+                  "changed", "spell")
+
+
+def _match_order() -> list:
+    return [F.col("played_on").asc_nulls_first(), F.col("match_id")]
+
+
+def _changes_in_one_task_per_team(rows: DataFrame) -> DataFrame:
+    team = Window.partitionBy(*TEAM_KEYS)
+    ordered = team.orderBy(*_match_order())
     running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     previous = F.lag("manager_name").over(ordered)
     changed = F.when(F.row_number().over(ordered) == 1, 0).when(
@@ -41,16 +54,66 @@ def manager_changes(played: DataFrame) -> DataFrame:
                     "match_id", "played_on", "manager_name", "changed", "spell"))
 
 
+def _changes_split_over_tasks(rows: DataFrame) -> DataFrame:
+    """The same result when a team (or the NULL team) is too big for one task.
+
+    ``_seq`` is the row's rank in its team; the previous row is the one with
+    ``_seq - 1`` (an equi-join, so a big team spreads over tasks by ``_seq``). A
+    change row's spell is its rank among the team's change rows; any other row's
+    spell is ``_seq`` minus its rank among the team's unchanged rows.
+    """
+    keys = list(TEAM_KEYS)
+    seq = number_within_groups(rows, keys, _match_order(), "_seq")
+    prev = seq.select(F.col("_tk").alias("_ptk"), F.col("_lk").alias("_plk"),
+                      (F.col("_seq") + 1).alias("_pseq"), F.col("manager_name").alias("_prev"))
+    on_prev = (F.col("_tk").eqNullSafe(F.col("_ptk")) & F.col("_lk").eqNullSafe(F.col("_plk"))
+               & (F.col("_seq") == F.col("_pseq")))
+    changed = F.when(F.col("_seq") == 1, 0).when(
+        F.col("manager_name") != F.col("_prev"), 1).otherwise(0)
+    flagged = (seq.join(prev, on_prev, "left").withColumn("changed", changed)
+               .drop("_ptk", "_plk", "_pseq", "_prev"))
+    ranked = number_within_groups(flagged, keys + ["changed"], [F.col("_seq")], "_flag_seq")
+    spell = F.when(F.col("changed") == 1, F.col("_flag_seq")).otherwise(
+        F.col("_seq") - F.col("_flag_seq"))
+    names = (rows.groupBy(*keys)
+             .agg(F.min("team_name").alias("_team_name"), F.min("league_name").alias("_league_name"))
+             .withColumnRenamed("_tk", "_ntk").withColumnRenamed("_lk", "_nlk"))
+    on_team = F.col("_tk").eqNullSafe(F.col("_ntk")) & F.col("_lk").eqNullSafe(F.col("_nlk"))
+    return (ranked.withColumn("spell", spell.cast("long"))
+            .join(names, on_team)
+            .select(F.col("_team_name").alias("team_name"), F.col("_league_name").alias("league_name"),
+                    "match_id", "played_on", "manager_name", "changed", "spell"))
+
+
+def manager_changes(played: DataFrame, max_group_rows: int | None = None) -> DataFrame:
+    """Flag manager changes per team in date order and number the spells.
+
+    When every team has at most ``max_group_rows`` rows (measured first), one window
+    per team does the work; otherwise teams are split over many tasks.
+    """
+    rows = _manager_rows(played)
+    if groups_fit_one_task(rows, list(TEAM_KEYS), max_group_rows):
+        return _changes_in_one_task_per_team(rows)
+    return _changes_split_over_tasks(rows)
+
+
 def manager_spells(changes: DataFrame) -> DataFrame:
-    """One tenure per team and spell: first match date to the next spell's first match."""
+    """One tenure per team and spell: first match date to the next spell's first match.
+
+    A team's spells are numbered 0, 1, 2, ... without gaps, so the next spell is found
+    with an equi-join on ``spell + 1``; a team with very many spells still spreads
+    over tasks.
+    """
     spells = (changes.groupBy("team_name", "league_name", "spell")
               .agg(F.min("manager_name").alias("manager_name"),
                    F.min("played_on").alias("effective_date")))
-    nxt = Window.partitionBy(T.fold("team_name"), T.fold("league_name")).orderBy("spell")
-    return spells.select(
-        "team_name", "league_name", "manager_name", "spell", "effective_date",
-        F.coalesce(F.lead("effective_date").over(nxt),
-                   F.lit(T.OPEN_END_DATE).cast("date")).alias("end_date"))
+    nxt = spells.select(F.col("team_name").alias("_nt"), F.col("league_name").alias("_nl"),
+                        (F.col("spell") - 1).alias("_ns"), F.col("effective_date").alias("_next"))
+    on_next = (F.col("team_name").eqNullSafe(F.col("_nt")) & F.col("league_name").eqNullSafe(F.col("_nl"))
+               & (F.col("spell") == F.col("_ns")))
+    return (spells.join(nxt, on_next, "left")
+            .select("team_name", "league_name", "manager_name", "spell", "effective_date",
+                    F.coalesce(F.col("_next"), F.lit(T.OPEN_END_DATE).cast("date")).alias("end_date")))
 
 
 def team_manager_history(spells: DataFrame, dim_teams: DataFrame,

@@ -164,11 +164,12 @@ def _copy_rank() -> Column:
 def latest_match_copies(raw_files: DataFrame) -> DataFrame:
     """The copy of each match that player staging uses, with copy and file counts.
 
-    Rows are hash partitioned by ``match_id`` once; the per-file and per-match
-    aggregations then run without another shuffle.
+    Two aggregations, both with map-side partial aggregation: per (match, file) and
+    then per match. A match loaded in very many copies is reduced inside each task
+    before any shuffle, so no task receives all of its copies.
     """
     copies = match_copies(raw_files).where(F.col("match_id").isNotNull())
-    per_file = (copies.repartition("match_id")
+    per_file = (copies
                 .groupBy("match_id", "file_name")
                 .agg(F.count(F.lit(1)).alias("n"), F.max(_copy_rank()).alias("latest")))
     return (per_file.groupBy("match_id")

@@ -1,8 +1,9 @@
 """The processed-id ledger: read the stored JSON document, and keep Parquet snapshots.
 
 The legacy store is one JSON document ``{"identifiers": {id: {status, version}}}``;
-:func:`read_ledger` imports it. Because a single document is read by a single task,
-the ledger is kept as Parquet snapshots from then on:
+:func:`read_ledger` imports it (one document is read by one task, so this is an
+import, never a working format). The ledger is kept as Parquet snapshots from then
+on, and is never written back as one document:
 
 * :func:`write_ledger` writes a complete new snapshot folder, and only then appends
   one row naming it to the folder's commit log;
@@ -47,13 +48,6 @@ def read_ledger(spark: SparkSession, path: str) -> DataFrame:
                     F.when(version.rlike("^-?[0-9]+$"), version.try_cast("int")).alias("version")))
 
 
-def ledger_document(ledger: DataFrame) -> DataFrame:
-    """The ledger as one JSON document row (the legacy store format)."""
-    entry = F.struct("status", "version")
-    return ledger.agg(F.to_json(F.struct(F.map_from_entries(F.collect_list(
-        F.struct("match_id", entry))).alias("identifiers"))).alias("value"))
-
-
 def _commits(root: str) -> str:
     return f"{root.rstrip('/')}/commits"
 

@@ -10,7 +10,7 @@ import pytest
 from matchday.operators import ingest as I
 from matchday.schemas import LEDGER
 from matchday.sources.batches import write_match_batches
-from matchday.sources.ledger import EmptyLedgerError, current_ledger, ledger_document, read_ledger, write_ledger
+from matchday.sources.ledger import EmptyLedgerError, current_ledger, read_ledger, write_ledger
 from matchday.sources.raw_files import quarantine_raw_files, scan_raw_files
 from tests.builders import raw_df
 
@@ -65,10 +65,17 @@ def test_ledger_snapshots(spark, scratch):
     assert current_ledger(spark, root).count() == 2
 
 
-def test_ledger_document_round_trip(spark, scratch):
-    ledger = spark.createDataFrame([("a", "uploaded", 2), ("B x", "error", 1)], LEDGER)
-    ledger_document(ledger).write.text(f"{scratch}/doc")
-    assert sorted(map(tuple, read_ledger(spark, f"{scratch}/doc").collect())) == sorted(map(tuple, ledger.collect()))
+def test_ledger_document_is_read_as_rows(spark, scratch):
+    import os
+    doc = {"identifiers": {"a": {"status": "uploaded", "version": 2},
+                           "B x": {"status": "error", "version": "1"},
+                           "c": {"status": "uploaded", "version": "two"},
+                           "d": {"status": "error"}}}
+    os.makedirs(f"{scratch}/doc")
+    with open(f"{scratch}/doc/ledger.json", "w", encoding="utf-8") as f:
+        json.dump(doc, f, indent=2)
+    assert sorted(map(tuple, read_ledger(spark, f"{scratch}/doc").collect())) == [
+        ("B x", "error", 1), ("a", "uploaded", 2), ("c", "uploaded", None), ("d", "error", None)]
     assert read_ledger(spark, f"{scratch}/missing").count() == 0
 
 
