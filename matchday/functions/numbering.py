@@ -3,9 +3,9 @@
 Global keys:
 
 * :func:`number_small` numbers a table that is small by construction (leagues,
-  teams, managers, venues). The table is materialised and counted first; up to
-  :data:`MAX_ONE_TASK_ROWS` rows it is numbered with one global ``row_number``
-  window, beyond that with :func:`number_large`.
+  teams, managers, venues). Up to :data:`MAX_ONE_TASK_ROWS` rows - proven by a bound
+  the caller knows, or else by checkpointing and counting - it is numbered with one
+  global ``row_number`` window, beyond that with :func:`number_large`.
 * :func:`number_large` numbers a table that grows with the data (matches, players,
   fact rows) without moving everything into one partition: the rows are range
   partitioned and sorted on the key, the sorted partitions are checkpointed to the
@@ -20,8 +20,9 @@ Numbers within groups (a team's nth game, a manager's nth spell):
   :func:`number_large`, with the group keys leading the range partitioning, so a
   group that holds a large share of all rows (a NULL key, one hot team) is split over
   many tasks. Offsets are kept per partition and group.
-* :func:`groups_fit_one_task` measures the largest group, so callers can keep a
-  plain window (one task per group) when every group is proven small.
+* :func:`groups_fit_one_task` proves every group small (from a known bound on all
+  rows, or by measuring the largest group), so callers can keep a plain window (one
+  task per group) then.
 
 The sort key must order the rows totally (break ties explicitly) for the keys to be
 repeatable.
@@ -57,15 +58,18 @@ def _local_index() -> Column:
 
 
 def number_small(df: DataFrame, order: Sequence[Column], name: str,
-                 max_rows: int | None = None) -> DataFrame:
+                 max_rows: int | None = None, rows_at_most: int | None = None) -> DataFrame:
     """Add a dense 1-based ``name`` column ordered by ``order``.
 
-    The input is checkpointed and counted; a table of at most ``max_rows`` rows
-    (default :data:`MAX_ONE_TASK_ROWS`) is numbered with one global window, a larger
-    one with :func:`number_large`.
+    A table of at most ``max_rows`` rows (default :data:`MAX_ONE_TASK_ROWS`) is
+    numbered with one global window, a larger one with :func:`number_large`. The size
+    is proven by ``rows_at_most`` when the caller knows an upper bound (a dimension
+    has no more rows than its input); otherwise the table is checkpointed and counted.
     """
-    require_checkpoint_dir(df.sparkSession)
     bound = MAX_ONE_TASK_ROWS if max_rows is None else max_rows
+    if rows_at_most is not None and rows_at_most <= bound:
+        return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("long"))
+    require_checkpoint_dir(df.sparkSession)
     kept = df.checkpoint(eager=True)
     if kept.count() > bound:
         return number_large(kept, order, name)
@@ -101,10 +105,17 @@ def largest_group(df: DataFrame, keys: Sequence[str]) -> int:
     return int(top or 0)
 
 
-def groups_fit_one_task(df: DataFrame, keys: Sequence[str], max_rows: int | None = None) -> bool:
+def groups_fit_one_task(df: DataFrame, keys: Sequence[str], max_rows: int | None = None,
+                        rows_at_most: int | None = None) -> bool:
     """Whether every group of ``keys`` has at most ``max_rows`` rows (default
-    :data:`MAX_ONE_TASK_ROWS`), so a window partitioned by ``keys`` is safe."""
+    :data:`MAX_ONE_TASK_ROWS`), so a window partitioned by ``keys`` is safe.
+
+    A known bound on the whole input (``rows_at_most``) settles it without a job;
+    otherwise the largest group is measured.
+    """
     bound = MAX_ONE_TASK_ROWS if max_rows is None else max_rows
+    if rows_at_most is not None and rows_at_most <= bound:
+        return True
     return largest_group(df, keys) <= bound
 
 

@@ -112,19 +112,21 @@ def _game_order() -> list[Column]:
             F.col("game_role")]
 
 
-def with_game_numbers(rows: DataFrame, max_group_rows: int | None = None) -> DataFrame:
+def with_game_numbers(rows: DataFrame, max_group_rows: int | None = None,
+                      rows_at_most: int | None = None) -> DataFrame:
     """Each team's nth game by date, and its nth home or nth away game.
 
     Rows with a NULL ``team_id`` form one group. When every team has at most
     ``max_group_rows`` rows (measured first), one window partitioned by team numbers
-    them; otherwise the teams are split over many tasks (see
+    them (``rows_at_most``, a bound on all rows, proves that without measuring);
+    otherwise the teams are split over many tasks (see
     :func:`matchday.functions.numbering.number_within_groups`): the overall number is
     the rank within the team, and the home or away number is the rank within the
     team's rows of that role.
     """
     order = _game_order()
     home = F.col("game_role") == 1
-    if groups_fit_one_task(rows, ["team_id"], max_group_rows):
+    if groups_fit_one_task(rows, ["team_id"], max_group_rows, rows_at_most):
         w = Window.partitionBy("team_id").orderBy(*order)
         running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return (rows
@@ -141,17 +143,19 @@ def with_game_numbers(rows: DataFrame, max_group_rows: int | None = None) -> Dat
             .drop("_role_number"))
 
 
-def fact_team_match(games: DataFrame, dim_teams: DataFrame,
-                    max_group_rows: int | None = None) -> DataFrame:
+def fact_team_match(games: DataFrame, dim_teams: DataFrame, max_group_rows: int | None = None,
+                    played_rows: int | None = None) -> DataFrame:
     """Two rows per played match: goals, points, role and the team's game counters."""
-    numbered = with_game_numbers(team_match_rows(games, dim_teams), max_group_rows)
+    bound = None if played_rows is None else 2 * played_rows
+    numbered = with_game_numbers(team_match_rows(games, dim_teams), max_group_rows, bound)
     return number_large(numbered, _game_order(), "row_id").select(*FACT_TEAM_COLUMNS)
 
 
-def game_numbers(games: DataFrame, dim_teams: DataFrame,
-                 max_group_rows: int | None = None) -> DataFrame:
+def game_numbers(games: DataFrame, dim_teams: DataFrame, max_group_rows: int | None = None,
+                 played_rows: int | None = None) -> DataFrame:
     """Per team, game counters overall, at home and away."""
-    return with_game_numbers(team_match_rows(games, dim_teams), max_group_rows).select(
+    bound = None if played_rows is None else 2 * played_rows
+    return with_game_numbers(team_match_rows(games, dim_teams), max_group_rows, bound).select(
         "team_id", "game_id", "game_role", "game_number", "home_game_number", "away_game_number")
 
 

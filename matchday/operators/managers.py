@@ -85,14 +85,18 @@ def _changes_split_over_tasks(rows: DataFrame) -> DataFrame:
                     "match_id", "played_on", "manager_name", "changed", "spell"))
 
 
-def manager_changes(played: DataFrame, max_group_rows: int | None = None) -> DataFrame:
+def manager_changes(played: DataFrame, max_group_rows: int | None = None,
+                    played_rows: int | None = None) -> DataFrame:
     """Flag manager changes per team in date order and number the spells.
 
-    When every team has at most ``max_group_rows`` rows (measured first), one window
-    per team does the work; otherwise teams are split over many tasks.
+    When every team has at most ``max_group_rows`` rows, one window per team does the
+    work; otherwise teams are split over many tasks. The group sizes are measured
+    unless ``played_rows`` (the number of played matches, two rows each at most)
+    already proves them small.
     """
     rows = _manager_rows(played)
-    if groups_fit_one_task(rows, list(TEAM_KEYS), max_group_rows):
+    bound = None if played_rows is None else 2 * played_rows
+    if groups_fit_one_task(rows, list(TEAM_KEYS), max_group_rows, bound):
         return _changes_in_one_task_per_team(rows)
     return _changes_split_over_tasks(rows)
 

@@ -55,13 +55,14 @@ def match_copies(raw_files: DataFrame) -> DataFrame:
     Bodies that are not a readable JSON array give no rows. ``doc`` is the element
     parsed as ``map<string,string>`` (NULL when the element is not an object).
     """
-    elements = spread_input(raw_files).select(
-        "file_name", "load_timestamp",
-        F.posexplode(F.from_json("json_body", "array<string>")).alias("position", "element"))
-    doc = F.from_json("element", "map<string,string>")
-    return (elements
-            .withColumn("position", F.col("position").cast("int"))
-            .withColumn("doc", doc)
+    # Each element is parsed inside the generator, so a later filter on match_id
+    # (pushed down by the optimizer) reads the parsed map instead of parsing again.
+    parsed = F.transform(F.from_json("json_body", "array<string>"), lambda e: F.struct(
+        e.alias("element"), F.from_json(e, "map<string,string>").alias("doc")))
+    return (spread_input(raw_files)
+            .select("file_name", "load_timestamp", F.posexplode(parsed).alias("position", "e"))
+            .select("file_name", "load_timestamp", F.col("position").cast("int").alias("position"),
+                    F.col("e.element").alias("element"), F.col("e.doc").alias("doc"))
             .withColumn("match_id", F.col("doc").getItem("match_id")))
 
 

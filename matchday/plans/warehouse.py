@@ -13,6 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchday.config import require_checkpoint_dir
 from matchday.operators import aggregates as A
 from matchday.operators import dimensions as D
 from matchday.operators import facts as FX
@@ -22,18 +23,31 @@ from matchday.sources.publish import publish
 
 
 class Warehouse:
-    """Every warehouse table as a lazily built DataFrame over one raw-files table."""
+    """Every warehouse table as a lazily built DataFrame over one raw-files table.
 
-    def __init__(self, raw_files: DataFrame):
+    With ``materialise`` (the default) the two staged tables are checkpointed when
+    first used, so the raw JSON is parsed once however many dimensions, facts, size
+    checks and numbering passes read the staged rows afterwards.
+    :func:`build_warehouse` publishes every table instead and turns this off.
+    """
+
+    def __init__(self, raw_files: DataFrame, materialise: bool = True):
         self.raw_files = raw_files
+        self.materialise = materialise
+
+    def _kept(self, df: DataFrame) -> DataFrame:
+        if not self.materialise:
+            return df
+        require_checkpoint_dir(df.sparkSession)
+        return df.checkpoint(eager=True)
 
     @cached_property
     def stage_matches(self) -> DataFrame:
-        return S.stage_matches(self.raw_files)
+        return self._kept(S.stage_matches(self.raw_files))
 
     @cached_property
     def stage_players(self) -> DataFrame:
-        return S.stage_players(self.raw_files)
+        return self._kept(S.stage_players(self.raw_files))
 
     @cached_property
     def played_matches(self) -> DataFrame:
@@ -43,21 +57,30 @@ class Warehouse:
     def postponed_matches(self) -> DataFrame:
         return S.postponed_matches(self.stage_matches)
 
+    @cached_property
+    def played_rows(self) -> int:
+        """Number of played matches: bounds every dimension and every team's games.
+
+        One count of the materialised staged rows; it lets small dimensions and
+        per-team windows skip measuring themselves.
+        """
+        return self.played_matches.count()
+
     @cached_property
     def dim_leagues(self) -> DataFrame:
-        return D.dim_leagues(self.played_matches)
+        return D.dim_leagues(self.played_matches, self.played_rows)
 
     @cached_property
     def dim_teams(self) -> DataFrame:
-        return D.dim_teams(self.played_matches)
+        return D.dim_teams(self.played_matches, self.played_rows)
 
     @cached_property
     def dim_managers(self) -> DataFrame:
-        return D.dim_managers(self.played_matches)
+        return D.dim_managers(self.played_matches, self.played_rows)
 
     @cached_property
     def dim_venues(self) -> DataFrame:
-        return D.dim_venues(self.played_matches)
+        return D.dim_venues(self.played_matches, self.played_rows)
 
     @cached_property
     def games(self) -> DataFrame:
@@ -78,11 +101,11 @@ class Warehouse:
 
     @cached_property
     def fact_team_match(self) -> DataFrame:
-        return FX.fact_team_match(self.games, self.dim_teams)
+        return FX.fact_team_match(self.games, self.dim_teams, played_rows=self.played_rows)
 
     @cached_property
     def game_numbers(self) -> DataFrame:
-        return FX.game_numbers(self.games, self.dim_teams)
+        return FX.game_numbers(self.games, self.dim_teams, played_rows=self.played_rows)
 
     @cached_property
     def fact_player_match(self) -> DataFrame:
@@ -95,7 +118,7 @@ class Warehouse:
 
     @cached_property
     def manager_changes(self) -> DataFrame:
-        return M.manager_changes(self.played_matches)
+        return M.manager_changes(self.played_matches, played_rows=self.played_rows)
 
     @cached_property
     def manager_spells(self) -> DataFrame:
@@ -174,7 +197,7 @@ def build_warehouse(raw_files: DataFrame, location: str) -> DataFrame:
     row per published table with its kind and row count.
     """
     spark = raw_files.sparkSession
-    wh = Warehouse(raw_files)
+    wh = Warehouse(raw_files, materialise=False)
     rows = []
     for name, kind in PUBLISHED:
         df = getattr(wh, name)
