@@ -53,11 +53,16 @@ def clean(c: Column | str) -> Column:
 # Listing pages ---------------------------------------------------------------------
 
 def listed_matches(listing_pages: DataFrame) -> DataFrame:
-    """Match ids listed on each fetched listing page, in page order, duplicates kept."""
-    pages = (listing_pages.where(F.col("fetch_ok") & F.col("html").isNotNull())
-             .select("league_name", "period", "url", "html").distinct())
+    """Match ids listed on each fetched listing page, in page order, duplicates kept.
+
+    Ids are pulled from the HTML where the page is read; repeated copies of a page
+    are then dropped on (league, period, url, ids), so the de-duplicating shuffle
+    carries the short id lists and never the pages.
+    """
     quoted = F.regexp_extract_all("html", F.lit(LISTED_ID_PATTERN), 1)
-    return (pages.select("league_name", "period", "url", F.posexplode(quoted).alias("position", "q"))
+    pages = (listing_pages.where(F.col("fetch_ok") & F.col("html").isNotNull())
+             .select("league_name", "period", "url", quoted.alias("quoted")).dropDuplicates())
+    return (pages.select("league_name", "period", "url", F.posexplode("quoted").alias("position", "q"))
             .select("league_name", "period", "url", F.col("position").cast("int"),
                     F.expr("substring(q, 2, length(q) - 2)").alias("match_id")))
 

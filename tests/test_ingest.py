@@ -100,3 +100,25 @@ def test_quarantine(spark):
                  ("cut.json", '[{"match_id": "a"'))
     got = sorted((r.file_name, r.reason) for r in quarantine_raw_files(raw).collect())
     assert got == [("cut.json", "unparseable"), ("cut.json", "unparseable"), ("obj.json", "not_array")]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_listed_matches_equal_a_plain_scan_of_each_distinct_page(spark, data_dir, folder):
+    import re
+    from collections import Counter
+
+    import duckdb
+
+    from matchday.operators.pages import listed_matches
+    from matchday.sources import tables
+
+    root = f"{data_dir}/{folder}"
+    pattern = re.compile(r"""<li\b[^>]*?\sdata-tipo-topic-id\s*=\s*("[^"]*"|'[^']*')""", re.I | re.S)
+    pages = duckdb.sql(f"SELECT DISTINCT league_name, period, url, html FROM '{root}/listing_pages.parquet' "
+                       "WHERE fetch_ok AND html IS NOT NULL").fetchall()
+    expected = Counter((league, period, url, i, m.group(1)[1:-1])
+                       for league, period, url, html in pages
+                       for i, m in enumerate(pattern.finditer(html)))
+    got = Counter(tuple(r) for r in listed_matches(tables.listing_pages(spark, root)).collect())
+    assert got == expected
+    assert sum(expected.values()) > 0
