@@ -51,7 +51,11 @@ def extract_month(leagues: DataFrame, listing_pages: DataFrame, match_pages: Dat
     if outcomes.isEmpty():
         return outcomes
     uploaded = outcomes.where(F.col("status") == "uploaded").select("match_id", "league_name", "period")
-    pages = (P.latest_pages(match_pages).select("match_id", "html")
+    # Only this run's pages are de-duplicated and parsed: the page table is cut to the
+    # fetched pending ids first (a semi-join the planner broadcasts when the ids are
+    # few), so earlier months' pages never reach the shuffle.
+    wanted = match_pages.join(uploaded.select("match_id"), "match_id", "left_semi")
+    pages = (P.latest_pages(wanted).select("match_id", "html")
              .join(uploaded, "match_id"))
     fragments = P.page_fragments(pages).checkpoint(eager=True)
     write_match_batches(match_documents(fragments), batch_folder, run_ts)

@@ -122,3 +122,31 @@ def test_listed_matches_equal_a_plain_scan_of_each_distinct_page(spark, data_dir
     got = Counter(tuple(r) for r in listed_matches(tables.listing_pages(spark, root)).collect())
     assert got == expected
     assert sum(expected.values()) > 0
+
+
+def test_extraction_writes_the_documents_of_fetched_pending_pages(spark, data_dir):
+    from collections import Counter
+
+    from pyspark.sql import functions as F
+
+    from matchday.operators import pages as P
+    from matchday.operators.documents import match_documents
+    from matchday.plans.extraction import extract_month, run_folder
+    from matchday.sources import tables
+
+    root = f"{data_dir}/sf0.01"
+    run = run_folder(spark, "extract-docs")
+    write_ledger(tables.ledger(spark, root), f"{run}/ledger", dt.datetime(2025, 1, 1))
+    listings = tables.listing_pages(spark, root)
+    periods = sorted(r.period for r in listings.select("period").distinct().collect())
+    outcomes = extract_month(tables.leagues(spark, root), listings, tables.match_pages(spark, root),
+                             f"{run}/ledger", f"{run}/batches", dt.datetime(2025, 1, 2), periods=periods)
+    uploaded = {r.match_id for r in outcomes.where(F.col("status") == "uploaded").collect()}
+    assert uploaded
+    written = Counter()
+    for f in scan_raw_files(spark, f"{run}/batches", glob="*.txt").collect():
+        written.update(json.dumps(d, sort_keys=True) for d in json.loads(f.json_body))
+    fragments = P.page_fragments(P.latest_pages(tables.match_pages(spark, root)))
+    expected = Counter(json.dumps(json.loads(r.document), sort_keys=True)
+                       for r in match_documents(fragments).collect() if r.match_id in uploaded)
+    assert written == expected
