@@ -164,19 +164,21 @@ class Warehouse:
         return A.manager_summary(self.manager_results, self.dim_teams, self.dim_managers)
 
 
-# Published tables in dependency order, with how each is exposed. Staging and the
-# attendance report are views over their inputs; everything else is rebuilt in full.
+# Published tables in dependency order, with how each is exposed. The staged tables
+# are rebuilt in full, so the raw JSON is parsed once per build; plain filters and
+# projections of a published table (played and postponed matches, the match dimension,
+# the attendance report) are views over it; everything else is rebuilt in full.
 PUBLISHED = (
     ("stage_matches", "table"),
     ("stage_players", "table"),
-    ("played_matches", "table"),
-    ("postponed_matches", "table"),
+    ("played_matches", "view"),
+    ("postponed_matches", "view"),
     ("dim_leagues", "table"),
     ("dim_teams", "table"),
     ("dim_managers", "table"),
     ("dim_venues", "table"),
     ("games", "table"),
-    ("dim_match", "table"),
+    ("dim_match", "view"),
     ("dim_players", "table"),
     ("fact_match", "table"),
     ("fact_team_match", "table"),
@@ -192,9 +194,10 @@ PUBLISHED = (
 def build_warehouse(raw_files: DataFrame, location: str) -> DataFrame:
     """Stage loaded files and build, publish and read back every warehouse table.
 
-    Each step is written under ``location`` (one folder per table) and registered as
-    a view of the same name; every later step reads the published copy. Returns one
-    row per published table with its kind and row count.
+    Each table is written under ``location`` (one folder per table) and registered as
+    a view of the same name; views are registered over published tables; every later
+    step reads the published copy. Returns one row per published name with its kind and
+    row count.
     """
     spark = raw_files.sparkSession
     wh = Warehouse(raw_files, materialise=False)
