@@ -146,7 +146,7 @@ def goals_by_player(roster: DataFrame, goals: DataFrame) -> DataFrame:
 def unresolved_goals(roster: DataFrame, goals: DataFrame) -> DataFrame:
     """Goals whose scorer is in neither squad, including every goal of a page without lineups."""
     names = roster.select("match_id", F.col("player_name").alias("scorer")).distinct()
-    return goals.join(names, ["match_id", "scorer"], "left_anti")
+    return goals.join(names, ["match_id", "scorer"], "left_anti").select(*goals.columns)
 
 
 ASSIST_COLUMNS = ("match_id", "side", "player_name", "assists_count", "assist_times")

@@ -84,7 +84,9 @@ def test_goals_attribution_and_unresolved(golden):
     credited = {(r.side, r.player_name): r.goal_times
                 for r in R.attribute_goals(roster, P.goal_tokens(golden)).collect()}
     assert credited == {("home", "A. Reed"): ["26'", "52' pen"], ("away", "M. O'Neil"): ["9' og"]}
-    assert [r.scorer for r in R.unresolved_goals(roster, P.goal_events(golden)).collect()] == ["Z. Ghost"]
+    unresolved = R.unresolved_goals(roster, P.goal_events(golden))
+    assert [r.scorer for r in unresolved.collect()] == ["Z. Ghost"]
+    assert unresolved.columns == P.goal_events(golden).columns
 
 
 def test_assists(golden):
