@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 # Settings every job expects: UTC timestamps, adaptive execution with skew handling,
-# and Arrow batches small enough for 35 KB pages.
+# Arrow batches small enough for 35 KB pages, and streaming state kept in RocksDB on
+# local disk (streaming staging holds one state row per match for good, which must not
+# have to fit in executor memory).
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
