@@ -122,7 +122,7 @@ def repeated_ranges(docs: DataFrame, parts: int) -> DataFrame:
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
-        for batch in pieces(batches, most=4 << 20):
+        for batch in pieces(batches):
             flat, offsets, at, gram, row = anchors(batch.column("text"))
             bit = (gram >> np.uint64(64 - MAP_BITS)).astype(np.int64)
             hit = (known[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8)) & 1 > 0
@@ -157,21 +157,25 @@ def repeated_ranges(docs: DataFrame, parts: int) -> DataFrame:
         ids, marks, place = (whole(c, np.int64) for c in ("ids", "marks", "place"))
         left, right = whole("left", np.uint8), whole("right", np.uint8)
         text = whole("around", np.uint8).reshape(-1, full)
-        value = np.concatenate((np.zeros((len(text), 1), np.uint64),
-                                np.cumsum(_BYTE[text] * _power(_BASE, full), 1, dtype=np.uint64)), 1)
+        top, back = _power(_BASE, WINDOW)[-1], _power(pow(_BASE, -1, 2**64), 2)[1]
+        value = np.zeros(len(text), np.uint64)            # hash of each row's window, moved along
+        for c in range(WINDOW):
+            value += _BYTE[text[:, c]] * _power(_BASE, WINDOW)[c]
         start = np.full(len(ids), -1)
         end = np.full(len(ids), -1)
-        for before in range(SIDE + 1):                    # bytes of the window before the anchor
+        for a in range(SIDE + 1):
+            before = SIDE - a                             # bytes of the window before the anchor
+            if a:
+                value = (value - _BYTE[text[:, a - 1]]) * back + _BYTE[text[:, a + WINDOW - 1]] * top
             fits = np.flatnonzero((left >= before) & (right >= SIDE - before))
-            a = SIDE - before
-            key = value[fits, a + WINDOW] - value[fits, a]
+            key = value[fits]
             order = np.lexsort((ids[fits], key))
             key, who = key[order], ids[fits][order]
             first = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1]))) if len(key) else np.zeros(0, int)
             smallest = np.repeat(who[first], np.diff(np.append(first, len(key))))
             again = fits[order[smallest < who]]
-            start[again] = place[again] - before
-            end[again] = np.where(end[again] < 0, place[again] - before + WINDOW, end[again])
+            start[again] = np.where(start[again] < 0, place[again] - before, start[again])
+            end[again] = place[again] - before + WINDOW
         hit = start >= 0
         yield pa.record_batch([marks[hit], start[hit], end[hit]], ["mark", "start", "end"])
 
