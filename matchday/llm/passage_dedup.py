@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +35,17 @@ SIDE = WINDOW - GRAM
 MAP_BITS = 27
 # Text per part of the anchors; a task holds one part, some 10 MB, at a time.
 PART_BYTES = 8 << 20
+# Text whose anchors are worked out at once; that takes some 150 bytes per byte.
+PIECE = 1 << 20
+
+
+def pack(values: np.ndarray) -> bytes:
+    """An array's bytes, compressed better than a shuffle does: entropy-coded."""
+    return zstandard.compress(np.ascontiguousarray(values).tobytes(), 1)
+
+
+def unpack(data: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(data), kind)
 
 
 def _sliding(values: np.ndarray, n: int, pick) -> np.ndarray:
@@ -84,7 +96,7 @@ def repeated_anchors(docs: DataFrame, parts: int) -> np.ndarray:
             return pa.record_batch([pa.array(rows, pa.int32()),
                                     pa.array([value[cut[k]:cut[k + 1]].tobytes() for k in rows], pa.binary())],
                                    ["part", "anchors"])
-        for batch in pieces(batches):
+        for batch in pieces(batches, most=PIECE):
             _, _, _, gram, row = anchors(batch.column("text"))
             order = np.lexsort((row, gram))
             gram, row = gram[order], row[order]
@@ -122,7 +134,7 @@ def repeated_ranges(docs: DataFrame, parts: int) -> DataFrame:
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
-        for batch in pieces(batches):
+        for batch in pieces(batches, most=PIECE):
             flat, offsets, at, gram, row = anchors(batch.column("text"))
             bit = (gram >> np.uint64(64 - MAP_BITS)).astype(np.int64)
             hit = (known[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8)) & 1 > 0
@@ -142,10 +154,10 @@ def repeated_ranges(docs: DataFrame, parts: int) -> DataFrame:
             around = np.lib.stride_tricks.sliding_window_view(padded, full) if len(padded) >= full else None
 
             def packed(values: np.ndarray) -> pa.Array:
-                return pa.array([values[cut[k]:cut[k + 1]].tobytes() for k in rows], pa.binary())
+                return pa.array([pack(values[cut[k]:cut[k + 1]]) for k in rows], pa.binary())
             yield pa.record_batch(
                 [pa.array(rows, pa.int32()),
-                 pa.array([around[at[cut[k]:cut[k + 1]]].tobytes() for k in rows], pa.binary()),
+                 pa.array([pack(around[at[cut[k]:cut[k + 1]]]) for k in rows], pa.binary()),
                  *map(packed, (ids, marks, place, left, right))],
                 ["part", "around", "ids", "marks", "place", "left", "right"])
 
@@ -153,7 +165,7 @@ def repeated_ranges(docs: DataFrame, parts: int) -> DataFrame:
         tables = list(batches)
 
         def whole(name: str, kind) -> np.ndarray:
-            return np.concatenate([np.frombuffer(b.as_py(), kind) for t in tables for b in t.column(name)])
+            return np.concatenate([unpack(b.as_py(), kind) for t in tables for b in t.column(name)])
         ids, marks, place = (whole(c, np.int64) for c in ("ids", "marks", "place"))
         left, right = whole("left", np.uint8), whole("right", np.uint8)
         text = whole("around", np.uint8).reshape(-1, full)
