@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import json
 import re
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,8 +20,9 @@ from pyspark.sql import functions as F
 
 from matchday.llm.text_arrays import pieces
 
-# Encoded words that a worker keeps; some 300 MB at most, then it starts afresh.
-CACHED_WORDS = 1_000_000
+# Encoded words that a worker keeps, twice over: when the new ones are so many, they become
+# the old ones, so frequent words stay. Some 150 MB at most.
+CACHED_WORDS = 300_000
 _NONE = 1 << 60
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 _loaded: dict[str, "PairEncoder"] = {}
@@ -43,8 +45,8 @@ class PairEncoder:
         self.split_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.library = Tokenizer.from_file(path)
         self.text_of = {i: t for t, i in [*self.vocab.items(), *self.special.items()]}
-        self.words: dict[str, tuple[bytes, str]] = {}
-        self.parts: dict[str, list[int]] = {}
+        self.new: dict[str, bytes] = {}
+        self.old: dict[str, bytes] = {}
 
     def merge(self, part: str) -> list[int]:
         """Ids of one pre-token."""
@@ -88,46 +90,48 @@ class PairEncoder:
                         value = a if a < b else b
         return [i for i in ids if i >= 0]
 
-    def word(self, word: str) -> tuple[bytes, str]:
-        """A word's ids as 32-bit little-endian bytes, and its decoded text."""
-        if word in self.special:
-            ids = [self.special[word]]
-        else:
-            if word.isascii() and word.isalpha():
-                parts = [word.lower()]
-            else:
-                library = self.library
-                parts = [p for p, _ in library.pre_tokenizer.pre_tokenize_str(library.normalizer.normalize_str(word))]
-            ids = []
-            for part in parts:
-                got = self.parts.get(part)
-                if got is None:
-                    got = self.parts[part] = self.merge(part)
-                ids += got
-        return np.array(ids, "<u4").tobytes(), " ".join([self.text_of[i] for i in ids])
-
-    def encode(self, text: str | None) -> tuple[bytes, str]:
-        """A whole text's ids as bytes, and their decoded text."""
+    def part(self, part: str) -> bytes:
+        """Ids of one pre-token as 32-bit little-endian bytes."""
+        # An ASCII pre-token is its own word; others are in the vocabulary's byte alphabet.
+        key = part if part.isascii() else "\0" + part
+        got = self.new.get(key) or self.old.get(key)
+        if got is None:
+            ids = self.merge(part)
+            got = struct.pack(f"<{len(ids)}I", *ids)
+        self.new[key] = got
+        return got
+
+    def word(self, word: str) -> bytes:
+        """Ids of a run of characters without white space."""
+        if word.isascii() and word.isalpha():
+            return self.part(word.lower())
+        library = self.library
+        parts = library.pre_tokenizer.pre_tokenize_str(library.normalizer.normalize_str(word))
+        return b"".join([self.part(p) for p, _ in parts])
+
+    def encode(self, text: str | None) -> bytes:
+        """A whole text's ids as 32-bit little-endian bytes."""
         if not text:
-            return b"", ""
-        if len(self.words) > CACHED_WORDS:
-            self.words.clear()
-            self.parts.clear()
-        known = self.words
+            return b""
         made = []
         spans = self.split_special.split(text) if self.split_special and "<|" in text else [text]
         for span in spans:
             if span in self.special:
-                words = [span]
-            else:
-                words = re.split("[ \t\n\r]+", span) if _SEPARATORS.search(span) else span.split()
-            for w in words:
-                got = known.get(w)
+                made.append(struct.pack("<I", self.special[span]))
+                continue
+            if len(self.new) > CACHED_WORDS:
+                self.old, self.new = self.new, {}
+            new, old = self.new, self.old
+            for w in re.split("[ \t\n\r]+", span) if _SEPARATORS.search(span) else span.split():
+                got = new.get(w)
                 if got is None:
-                    got = known[w] = self.word(w) if w else (b"", "")
-                if got[0]:
-                    made.append(got)
-        return b"".join([m[0] for m in made]), " ".join([m[1] for m in made])
+                    got = new[w] = old[w] if w in old else self.word(w)
+                made.append(got)
+        return b"".join(made)
+
+    def decode(self, ids: bytes) -> str:
+        text_of = self.text_of
+        return " ".join([text_of[i] for i in np.frombuffer(ids, "<u4").tolist()])
 
 
 def encoder(path: str) -> PairEncoder:
@@ -147,7 +151,8 @@ def encode_documents(docs: DataFrame, path: str, with_ids: bool = True) -> DataF
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         e = encoder(path)
         for batch in pieces(batches):
-            made = [e.encode(t) for t in batch.column("text").to_pylist()]
+            ids = [e.encode(t) for t in batch.column("text").to_pylist()]
+            made = [(i, e.decode(i)) for i in ids]
             columns = [batch.column("doc_id"), pa.array([len(i) // 4 for i, _ in made], pa.int64()),
                        pa.array([hashlib.sha256(i).hexdigest() for i, _ in made], pa.string()),
                        pa.array([hashlib.sha256(d.encode()).hexdigest() for _, d in made], pa.string())]
