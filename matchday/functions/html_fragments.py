@@ -1,9 +1,9 @@
 """Pull the raw text fragments of a fetched match page (the per-row helper of the page pass).
 
 This module only depends on the Python standard library and pyarrow, so it can be
-shipped to executors by value. It builds a light element tree with ``html.parser``
-(entities decoded, void tags handled, end tags matched to the nearest open element),
-finds the page's elements, and returns their texts. Interpreting the texts (goal
+shipped to executors by value. One pass over the page numbers its elements in document
+order and files each under the names of the selectors it meets; an element's content is
+then a range of numbers, so every later look-up is a search in a short sorted list. Interpreting the texts (goal
 minutes, substitutions, assist groups, card colours, lineup merging) happens in Spark.
 
 Text helpers follow the usual conventions of HTML text extraction:
@@ -19,7 +19,8 @@ are returned untouched.
 from __future__ import annotations
 
 import unicodedata
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
+from functools import lru_cache
 from html.parser import HTMLParser
 
 VOID_TAGS = frozenset({"area", "base", "br", "col", "embed", "hr", "img", "input", "link",
@@ -55,246 +56,200 @@ ASSIST_CLASS_PARTS = (("home", "GroupedHomeEvent e1ojeme8"), ("away", "GroupedAw
 TEAM_LABEL_CLASS = "visually-hidden"
 
 
-class Node:
-    __slots__ = ("tag", "attrs", "children", "parent", "order")
-
-    def __init__(self, tag: str, attrs: dict, parent: "Node | None", order: int):
-        self.tag = tag
-        self.attrs = attrs
-        self.children: list = []
-        self.parent = parent
-        self.order = order
+# What elements are filed under: name, tag (None for any), how the class is compared, value.
+# "is" compares the whole class text, "word" one class name, "part" any part of the text.
+CLASS_SELECTORS = (
+    ("date", "time", "is", DATE_CLASS),
+    ("venue", "div", "word ending", VENUE_CLASS_SUFFIX),
+    ("attendance", "div", "word", ATTENDANCE_CLASS),
+    ("home team", "div", "word", HOME_TEAM_CLASS),
+    ("away team", "div", "word", AWAY_TEAM_CLASS),
+    ("team name", "span", "word", TEAM_NAME_CLASS),
+    ("home score", "div", "word", HOME_SCORE_CLASS),
+    ("away score", "div", "word", AWAY_SCORE_CLASS),
+    *(("possession", "div", "is", c) for c in POSSESSION_CLASSES),
+    ("formation", None, "part", FORMATION_CLASS_PART),
+    ("manager name", None, "part", MANAGER_VALUE_CLASS_PART),
+    ("starter", "section", "part", STARTERS_CLASS_PART),
+    ("bench", "section", "part", BENCH_CLASS_PART),
+    ("player name", "span", "part", PLAYER_NAME_CLASS_PART),
+    ("shirt", "div", "part", SHIRT_CLASS_PART),
+    ("substitutions", "span", "part", SUBSTITUTES_CLASS_PART),
+    ("wrapper", "span", "part", WRAPPER_CLASS_PART),
+    *((f"{side} goals", "div", "part", c) for side, c in KEY_EVENTS_CLASS_PARTS),
+    ("action", None, "part", ACTION_CLASS_PART),
+    ("hidden text", "span", "part", HIDDEN_CLASS_PART),
+    ("text block", "span", "part", TEXT_BLOCK_CLASS_PART),
+    *((f"{side} assists", "div", "part", c) for side, c in ASSIST_CLASS_PARTS),
+    ("team label", "span", "word", TEAM_LABEL_CLASS),
+)
+TESTID_NAMES = {LINEUP_TESTID: "lineup", PLAYER_LIST_TESTID: "player list",
+                MANAGER_TESTIDS[0]: "home manager", MANAGER_TESTIDS[1]: "away manager"}
+COMPARISONS = {
+    "is": lambda classes, value: classes == value,
+    "word": lambda classes, value: value in classes.split(),
+    "word ending": lambda classes, value: any(c.endswith(value) for c in classes.split()),
+    "part": lambda classes, value: value in classes,
+}
 
-    @property
-    def classes(self) -> str:
-        return " ".join(self.attrs.get("class", "").split())
 
-    def class_has(self, part: str) -> bool:
-        return part in self.classes
+@lru_cache(maxsize=4096)
+def class_names(tag: str, classes: str) -> frozenset[str]:
+    """Selector names met by a tag with this class text. Pages repeat few such pairs."""
+    found = {name for name, wanted, how, value in CLASS_SELECTORS
+             if wanted in (None, tag) and COMPARISONS[how](classes, value)}
+    return frozenset(found - {"player name"} if "wrapper" in found else found)
 
-    def class_tokens(self) -> list[str]:
-        return self.attrs.get("class", "").split()
 
+class PageIndex(HTMLParser):
+    """Elements of one page by number. ``last`` is the highest number inside an element,
+    ``texts`` the range of its text pieces, ``filed`` the numbers under each name."""
 
-class _Builder(HTMLParser):
-    def __init__(self):
+    def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.root = Node("#document", {}, None, 0)
-        self.stack = [self.root]
-        self.elements: list[Node] = []
-
-    def _add(self, tag: str, attrs) -> Node:
-        parent = self.stack[-1]
-        node = Node(tag, {k: ("" if v is None else v) for k, v in attrs}, parent,
-                    len(self.elements) + 1)
-        parent.children.append(node)
-        self.elements.append(node)
-        return node
+        self.attributes: list[dict] = []
+        self.parent: list[int] = []
+        self.last: list[int] = []
+        self.texts: list[list[int]] = []
+        self.pieces: list[str] = []
+        self.filed: dict[str, list[int]] = {}
+        self._open: list[tuple[str, int]] = []
+        self.feed(html)
+        self.close()
+        self._end(0)
+
+    def _end(self, depth: int) -> None:
+        """Close every open element from this depth on."""
+        for _, number in self._open[depth:]:
+            self.last[number] = len(self.last) - 1
+            self.texts[number][1] = len(self.pieces)
+        del self._open[depth:]
+
+    def handle_startendtag(self, tag, attrs):
+        number = len(self.last)
+        a = {k: v or "" for k, v in attrs}
+        self.attributes.append(a)
+        self.parent.append(self._open[-1][1] if self._open else -1)
+        self.last.append(number)
+        self.texts.append([len(self.pieces)] * 2)
+        names = {tag, *class_names(tag, " ".join(a.get("class", "").split())), TESTID_NAMES.get(a.get("data-testid"))}
+        if tag == "span":
+            names |= {"shown"} if a.get("aria-hidden") == "true" else set()
+            names |= {"label"} if a.get("role") == "text" else set()
+        elif a.get("aria-hidden") != "true":
+            names.discard("shirt")
+        for name in names:
+            self.filed.setdefault(name, []).append(number)
 
     def handle_starttag(self, tag, attrs):
-        node = self._add(tag, attrs)
+        self.handle_startendtag(tag, attrs)
         if tag not in VOID_TAGS:
-            self.stack.append(node)
-
-    def handle_startendtag(self, tag, attrs):
-        self._add(tag, attrs)
+            self._open.append((tag, len(self.last) - 1))
 
     def handle_endtag(self, tag):
-        for i in range(len(self.stack) - 1, 0, -1):
-            if self.stack[i].tag == tag:
-                del self.stack[i:]
-                return
+        depth = next((i for i in range(len(self._open) - 1, -1, -1) if self._open[i][0] == tag), None)
+        if depth is not None:
+            self._end(depth)
 
     def handle_data(self, data):
-        self.stack[-1].children.append(data)
-
-
-class Page:
-    """A parsed page with the few lookups the page jobs need."""
-
-    def __init__(self, html: str):
-        b = _Builder()
-        b.feed(html)
-        b.close()
-        self.root = b.root
-        self.elements = b.elements
-        self._hidden_spans = [e.order for e in self.elements
-                              if e.tag == "span" and e.attrs.get("aria-hidden") == "true"]
-
-    def find(self, pred, within: Node | None = None) -> Node | None:
-        for e in descendants(within or self.root):
-            if pred(e):
-                return e
-        return None
-
-    def find_all(self, pred, within: Node | None = None) -> list[Node]:
-        return [e for e in descendants(within or self.root) if pred(e)]
-
-    def next_hidden_span(self, node: Node) -> Node | None:
-        """The first ``span[aria-hidden=true]`` after ``node`` in document order."""
-        i = bisect_right(self._hidden_spans, node.order)
-        return self.elements[self._hidden_spans[i] - 1] if i < len(self._hidden_spans) else None
-
-
-def descendants(node: Node):
-    stack = list(reversed([c for c in node.children if isinstance(c, Node)]))
-    while stack:
-        e = stack.pop()
-        yield e
-        stack.extend(reversed([c for c in e.children if isinstance(c, Node)]))
-
-
-def strings(node: Node):
-    for c in node.children:
-        if isinstance(c, Node):
-            yield from strings(c)
-        else:
-            yield c
+        self.pieces.append(data)
 
+    def inside(self, name: str, box: int | None = -1) -> list[int]:
+        """Elements filed under ``name`` below ``box`` (-1: the page, None: nothing)."""
+        numbers = self.filed.get(name, [])
+        if box is None:
+            return []
+        return numbers if box < 0 else numbers[bisect_right(numbers, box):bisect_right(numbers, self.last[box])]
 
-def text(node: Node | None) -> str | None:
-    return None if node is None else "".join(strings(node))
+    def first(self, name: str, box: int | None = -1) -> int | None:
+        return next(iter(self.inside(name, box)), None)
 
+    def text(self, number: int | None) -> str | None:
+        return None if number is None else "".join(self.pieces[slice(*self.texts[number])])
 
-def stripped(node: Node | None, sep: str = "") -> str | None:
-    if node is None:
-        return None
-    return sep.join(s.strip() for s in strings(node) if s.strip())
+    def stripped(self, number: int | None, separator: str = "", without: int | None = None) -> str | None:
+        """The text pieces without outer white space, leaving out one inner element."""
+        if number is None:
+            return None
+        start, end = self.texts[number]
+        cut = range(*self.texts[without]) if without is not None else ()
+        return separator.join(t for i in range(start, end) if i not in cut and (t := self.pieces[i].strip()))
 
 
 def nfkc(s: str | None) -> str | None:
     return None if s is None else unicodedata.normalize("NFKC", s)
 
 
-def _tag_class(tag: str, part: str):
-    return lambda e: e.tag == tag and e.class_has(part)
-
-
-def _lineup_lists(page: Page):
-    """The four player lists (home starters, away starters, home bench, away bench)."""
-    root = page.find(lambda e: e.tag == "div" and e.attrs.get("data-testid") == LINEUP_TESTID)
-    main = page.find(lambda e: e.tag == "section", root) if root is not None else None
-    if main is None:
-        return None
-    starters = page.find_all(_tag_class("section", STARTERS_CLASS_PART), main)
-    bench = page.find_all(_tag_class("section", BENCH_CLASS_PART), main)
-    if len(starters) < 2 or len(bench) < 2:
-        return None
-
-    def player_list(section):
-        return page.find(lambda e: e.tag == "ul" and e.attrs.get("data-testid") == PLAYER_LIST_TESTID,
-                         section)
-
-    lists = [("home", "starter", player_list(starters[0])), ("away", "starter", player_list(starters[1])),
-             ("home", "bench", player_list(bench[0])), ("away", "bench", player_list(bench[1]))]
-    if any(ul is None for _, _, ul in lists):
+def lineup_entries(page: PageIndex) -> list[dict] | None:
+    """Every player of the four lists in page order; None unless all four are there."""
+    lineup = page.first("section", page.first("lineup"))
+    found = []
+    for role in ("starter", "bench"):
+        for side, section in zip(("home", "away"), page.inside(role, lineup)):
+            players = page.first("player list", section)
+            if players is not None:
+                found.append((side, role, players))
+    if len(found) < 4:
         return None
-    return lists
-
-
-def _entry(page: Page, side: str, lst: str, position: int, item: Node) -> dict:
-    name = page.find(lambda e: e.tag == "span" and e.class_has(PLAYER_NAME_CLASS_PART)
-                     and not e.class_has(WRAPPER_CLASS_PART), item)
-    captain = page.find(lambda e: e.tag == "span" and e.attrs.get("aria-hidden") == "true"
-                        and e.parent is not None and e.parent.tag == "span"
-                        and e.parent.attrs.get("role") == "text", item)
-    shirt = page.find(lambda e: e.tag == "div" and e.attrs.get("aria-hidden") == "true"
-                      and e.class_has(SHIRT_CLASS_PART), item)
-    images = [{"src": img.attrs.get("src", ""),
-               "minute_text": nfkc(stripped(page.next_hidden_span(img)))}
-              for img in page.find_all(lambda e: e.tag == "img", item)]
-    subs = []
-    box = page.find(_tag_class("span", SUBSTITUTES_CLASS_PART), item)
-    if box is not None:
-        for w in page.find_all(_tag_class("span", WRAPPER_CLASS_PART), box):
-            visible = page.find(lambda e: e.tag == "span" and e.attrs.get("aria-hidden") == "true", w)
-            subs.append(nfkc(stripped(visible if visible is not None else w, " ")))
-    return {"side": side, "list": lst, "position": position,
-            "has_name": name is not None, "name_text": nfkc(stripped(name)),
-            "has_shirt": shirt is not None, "shirt_text": nfkc(stripped(shirt)),
-            "captain_text": stripped(captain), "images": images, "subs": subs}
-
-
-def _goal_items(page: Page) -> list[dict]:
+    entries = []
+    for side, role, players in found:
+        position, item = 0, players + 1
+        while item <= page.last[players]:
+            entries.append({"side": side, "list": role, "position": position, **player_texts(page, item)})
+            position, item = position + 1, page.last[item] + 1
+    return entries
+
+
+def player_texts(page: PageIndex, item: int) -> dict:
+    name, shirt = page.first("player name", item), page.first("shirt", item)
+    labels, shown = set(page.inside("label")), page.filed.get("shown", [])
+    captain = next((n for n in page.inside("shown", item) if page.parent[n] in labels), None)
+    images = []
+    for image in page.inside("img", item):
+        after = bisect_left(shown, image)
+        minute = shown[after] if after < len(shown) else None
+        images.append({"src": page.attributes[image].get("src", ""), "minute_text": nfkc(page.stripped(minute))})
+    changes = [page.first("shown", w) or w for w in page.inside("wrapper", page.first("substitutions", item))]
+    return {"has_name": name is not None, "name_text": nfkc(page.stripped(name)),
+            "has_shirt": shirt is not None, "shirt_text": nfkc(page.stripped(shirt)),
+            "captain_text": page.stripped(captain), "images": images,
+            "subs": [nfkc(page.stripped(c, " ")) for c in changes]}
+
+
+def goal_texts(page: PageIndex) -> list[dict]:
     out = []
-    for side, part in KEY_EVENTS_CLASS_PARTS:
-        box = page.find(_tag_class("div", part))
-        if box is None:
-            continue
-        for i, item in enumerate(page.find_all(lambda e: e.class_has(ACTION_CLASS_PART), box)):
-            scorer = page.find(lambda e: e.tag == "span" and e.attrs.get("role") == "text", item)
-            out.append({
-                "container": side, "item": i,
-                "has_scorer": scorer is not None, "scorer_text": nfkc(stripped(scorer)),
-                "hidden": [stripped(h, " ") for h in page.find_all(_tag_class("span", HIDDEN_CLASS_PART), item)],
-                "blocks": [stripped(b, " ") for b in page.find_all(_tag_class("span", TEXT_BLOCK_CLASS_PART), item)],
-            })
+    for side in ("home", "away"):
+        for i, item in enumerate(page.inside("action", page.first(f"{side} goals"))):
+            scorer = page.first("label", item)
+            out.append({"container": side, "item": i, "has_scorer": scorer is not None,
+                        "scorer_text": nfkc(page.stripped(scorer)),
+                        "hidden": [page.stripped(n, " ") for n in page.inside("hidden text", item)],
+                        "blocks": [page.stripped(n, " ") for n in page.inside("text block", item)]})
     return out
 
 
-def _assist_text(page: Page, part: str) -> str | None:
-    box = page.find(_tag_class("div", part))
-    if box is None:
-        return None
-    label = page.find(lambda e: e.tag == "span" and TEAM_LABEL_CLASS in e.class_tokens(), box)
-    if label is not None:
-        label.parent.children = [c for c in label.parent.children if c is not label]
-    return nfkc(stripped(box))
-
-
 def page_fragments(html: str) -> dict:
     """All fragments of one page, as a dict matching :data:`FRAGMENT_FIELDS`."""
-    page = Page(html)
-
-    def first(pred):
-        return page.find(pred)
-
-    date = first(lambda e: e.tag == "time" and e.classes == DATE_CLASS)
-    venue = first(lambda e: e.tag == "div" and any(t.endswith(VENUE_CLASS_SUFFIX) for t in e.class_tokens()))
-    attendance = first(lambda e: e.tag == "div" and ATTENDANCE_CLASS in e.class_tokens())
-
-    def team_name(container_class):
-        box = first(lambda e: e.tag == "div" and container_class in e.class_tokens())
-        span = page.find(lambda e: e.tag == "span" and TEAM_NAME_CLASS in e.class_tokens(), box) if box else None
-        return text(span)
-
-    def score(cls):
-        return nfkc(text(first(lambda e: e.tag == "div" and cls in e.class_tokens())))
-
-    def manager(testid):
-        node = first(lambda e: e.attrs.get("data-testid") == testid)
-        if node is None:
-            return None
-        value = page.find(lambda e: e.class_has(MANAGER_VALUE_CLASS_PART), node)
-        return nfkc(stripped(value if value is not None else node))
-
-    lists = _lineup_lists(page)
-    entries = []
-    if lists is not None:
-        for side, lst, ul in lists:
-            items = [c for c in ul.children if isinstance(c, Node)]
-            entries += [_entry(page, side, lst, i, item) for i, item in enumerate(items)]
-
-    assists = {side: _assist_text(page, part) for side, part in ASSIST_CLASS_PARTS}
-    return {
-        "played_on_text": nfkc(text(date)),
-        "venue_text": nfkc(stripped(venue)),
-        "attendance_text": nfkc(text(attendance)),
-        "home_name": team_name(HOME_TEAM_CLASS),
-        "away_name": team_name(AWAY_TEAM_CLASS),
-        "home_score_text": score(HOME_SCORE_CLASS),
-        "away_score_text": score(AWAY_SCORE_CLASS),
-        "possession": [nfkc(stripped(e)) for e in page.elements
-                       if e.tag == "div" and e.classes in POSSESSION_CLASSES],
-        "formations": [nfkc(stripped(e)) for e in page.elements if e.class_has(FORMATION_CLASS_PART)],
-        "home_manager_text": manager(MANAGER_TESTIDS[0]),
-        "away_manager_text": manager(MANAGER_TESTIDS[1]),
-        "lineup_complete": lists is not None,
-        "entries": entries,
-        "goal_items": _goal_items(page),
-        "home_assist_text": assists["home"],
-        "away_assist_text": assists["away"],
+    page = PageIndex(html)
+    out = {
+        "played_on_text": nfkc(page.text(page.first("date"))),
+        "venue_text": nfkc(page.stripped(page.first("venue"))),
+        "attendance_text": nfkc(page.text(page.first("attendance"))),
+        "possession": [nfkc(page.stripped(n)) for n in page.inside("possession")],
+        "formations": [nfkc(page.stripped(n)) for n in page.inside("formation")],
+        "goal_items": goal_texts(page),
     }
+    for side in ("home", "away"):
+        box, assists = page.first(f"{side} manager"), page.first(f"{side} assists")
+        named = page.first("manager name", box)
+        out |= {
+            f"{side}_name": page.text(page.first("team name", page.first(f"{side} team"))),
+            f"{side}_score_text": nfkc(page.text(page.first(f"{side} score"))),
+            f"{side}_manager_text": nfkc(page.stripped(box if named is None else named)),
+            f"{side}_assist_text": nfkc(page.stripped(assists, without=page.first("team label", assists))),
+        }
+    entries = lineup_entries(page)
+    return out | {"lineup_complete": entries is not None, "entries": entries or []}
 
 
 # Spark DDL of the fragments added to each page row.
