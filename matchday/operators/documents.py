@@ -1,15 +1,15 @@
 """Match documents: the nested JSON record of one match, as extraction writes it to batch files.
 
 A document holds the header, and for each side the team sheet and a map of players
-keyed by name. Player fields that do not apply (no substitution, no goals, ...) are
-left out, which ``to_json`` does for NULL struct fields.
+keyed by name. Fields that every document, team or player has are written as null when
+unknown. Player fields that do not apply (no substitution, no goals, ...) are left out.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType
 
 from matchday.operators import pages as P
 from matchday.operators import roster as R
@@ -17,6 +17,17 @@ from matchday.operators import roster as R
 DOCUMENT_COLUMNS = ("match_id", "league_name", "period", "document")
 
 
+def _object(*fields) -> Column:
+    """A JSON object with all fields, NULL ones as null."""
+    return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+
+
+def _joined(first: Column, second: Column) -> Column:
+    """One JSON object with the fields of two; the first has some."""
+    return F.when(second == "{}", first).otherwise(
+        F.concat(F.substring(first, F.lit(1), F.length(first) - 1), F.lit(","), F.substring(second, F.lit(2), F.length(second))))
+
+
 def _card_lists(fragments: DataFrame) -> DataFrame:
     """Yellow and red card minute texts per lineup entry, in page order."""
     cards = P.card_events(fragments).where(F.col("minute").isNotNull())
@@ -46,22 +57,23 @@ def player_records(fragments: DataFrame, match_length: int = R.DEFAULT_MATCH_LEN
             .join(R.goals_by_player(roster, tokens), keys, "left")
             .join(R.attach_assists(roster, P.assist_events(fragments)), keys, "left")
             .select(*keys,
-                    F.struct(
-                        F.col("shirt").alias("ShirtNumber"),
-                        F.col("is_captain"),
-                        F.col("started_game").alias("WasStarter"),
-                        F.col("minutes_played").alias("MinutesPlayed"),
-                        F.size(F.coalesce("yellow", empty)).alias("YellowCards"),
-                        F.coalesce("yellow", empty).alias("YellowCardMinutes"),
-                        F.size(F.coalesce("red", empty)).alias("RedCards"),
-                        F.coalesce("red", empty).alias("RedCardMinutes"),
-                        F.col("was_substituted").alias("WasSubstituted"),
-                        F.col("substitution_time").alias("SubstitutionTime"),
-                        F.col("replaced_by").alias("ReplacedBy"),
-                        F.col("was_introduced").alias("WasIntroduced"),
-                        F.col("subbed_on_minute").alias("SubbedOnMinute"),
-                        F.col("goals").alias("Goals"),
-                        F.col("assist_times").alias("Assists")).alias("record")))
+                    _joined(
+                        _object(F.col("shirt").alias("ShirtNumber"),
+                                F.col("is_captain"),
+                                F.col("started_game").alias("WasStarter"),
+                                F.col("minutes_played").alias("MinutesPlayed"),
+                                F.size(F.coalesce("yellow", empty)).alias("YellowCards"),
+                                F.coalesce("yellow", empty).alias("YellowCardMinutes"),
+                                F.size(F.coalesce("red", empty)).alias("RedCards"),
+                                F.coalesce("red", empty).alias("RedCardMinutes")),
+                        F.to_json(F.struct(
+                            F.col("was_substituted").alias("WasSubstituted"),
+                            F.col("substitution_time").alias("SubstitutionTime"),
+                            F.col("replaced_by").alias("ReplacedBy"),
+                            F.col("was_introduced").alias("WasIntroduced"),
+                            F.col("subbed_on_minute").alias("SubbedOnMinute"),
+                            F.col("goals").alias("Goals"),
+                            F.col("assist_times").alias("Assists")))).alias("record")))
 
 
 def match_documents(fragments: DataFrame, match_length: int = R.DEFAULT_MATCH_LENGTH) -> DataFrame:
@@ -71,23 +83,20 @@ def match_documents(fragments: DataFrame, match_length: int = R.DEFAULT_MATCH_LE
     reads it several times.
     """
     records = player_records(fragments, match_length)
-    entry_type = ArrayType(StructType([
-        StructField("key", StringType()),
-        StructField("value", records.schema["record"].dataType)]))
-    squads = (records.groupBy("match_id", "side")
-              .agg(F.collect_list(F.struct(F.coalesce("player_name", F.lit("")).alias("key"),
-                                           F.col("record").alias("value"))).alias("entries")))
+    # A name is written as the only value of an object, then cut out with its quotes.
+    name = F.to_json(F.struct(F.coalesce("player_name", F.lit("")).alias("n")))
+    member = F.concat(F.substring(name, F.lit(6), F.length(name) - 6), F.lit(":"), F.col("record"))
+    squads = records.groupBy("match_id", "side").agg(F.array_join(F.collect_list(member), ",").alias("members"))
     sheets = (P.team_sheets(fragments).join(squads, ["match_id", "side"], "left")
-              .withColumn("players", F.map_from_entries(
-                  F.coalesce(F.col("entries"), F.array().cast(entry_type))))
-              .select("match_id", "side",
-                      F.struct(F.col("team_name").alias("name"), "score", "possession", "formation",
-                               "manager", "players").alias("team")))
+              .select("match_id", "side", _joined(
+                  _object(F.col("team_name").alias("name"), "score", "possession", "formation", "manager"),
+                  F.concat(F.lit('{"players":{'), F.coalesce("members", F.lit("")), F.lit("}}"))).alias("team")))
     teams = (sheets.groupBy("match_id")
-             .agg(F.max_by("team", F.col("side") == "home").alias("home_team"),
-                  F.max_by("team", F.col("side") == "away").alias("away_team")))
+             .agg(F.max(F.when(F.col("side") == "home", F.col("team"))).alias("home_team"),
+                  F.max(F.when(F.col("side") == "away", F.col("team"))).alias("away_team")))
     headers = P.match_headers(fragments)
-    doc = F.struct(F.col("match_id"), F.col("played_on"), F.col("venue"), F.col("attendance"),
-                   F.col("league_name").alias("League_Name"), F.col("home_team"), F.col("away_team"))
+    header = _object("match_id", "played_on", "venue", "attendance", F.col("league_name").alias("League_Name"))
+    sides = F.concat(F.lit('{"home_team":'), F.coalesce("home_team", F.lit("null")),
+                     F.lit(',"away_team":'), F.coalesce("away_team", F.lit("null")), F.lit("}"))
     return (headers.join(teams, "match_id", "left")
-            .select("match_id", "league_name", "period", F.to_json(doc).alias("document")))
+            .select("match_id", "league_name", "period", _joined(header, sides).alias("document")))

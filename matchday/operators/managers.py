@@ -104,6 +104,8 @@ def manager_changes(played: DataFrame, max_group_rows: int | None = None,
 def manager_spells(changes: DataFrame) -> DataFrame:
     """One tenure per team and spell: first match date to the next spell's first match.
 
+    Only a team's last spell is open. The end is NULL if the next spell has no date.
+
     A team's spells are numbered 0, 1, 2, ... without gaps, so the next spell is found
     with an equi-join on ``spell + 1``; a team with very many spells still spreads
     over tasks.
@@ -117,7 +119,8 @@ def manager_spells(changes: DataFrame) -> DataFrame:
                & (F.col("spell") == F.col("_ns")))
     return (spells.join(nxt, on_next, "left")
             .select("team_name", "league_name", "manager_name", "spell", "effective_date",
-                    F.coalesce(F.col("_next"), F.lit(T.OPEN_END_DATE).cast("date")).alias("end_date")))
+                    F.when(F.col("_ns").isNull(), F.lit(T.OPEN_END_DATE).cast("date"))
+                    .otherwise(F.col("_next")).alias("end_date")))
 
 
 def team_manager_history(spells: DataFrame, dim_teams: DataFrame,
@@ -128,7 +131,9 @@ def team_manager_history(spells: DataFrame, dim_teams: DataFrame,
     """
     teams = dim_teams.select(T.fold("team_name").alias("_dtk"), T.fold("league_name").alias("_dlk"),
                              "team_id")
-    managers = dim_managers.select(T.manager_key("manager_name").alias("_dmk"), "manager_id")
+    # Spellings that compare alike here may have several dimension rows; the first counts.
+    managers = (dim_managers.groupBy(T.manager_key("manager_name").alias("_dmk"))
+                .agg(F.min("manager_id").alias("manager_id")))
     s = (spells.withColumn("_tk", T.fold("team_name")).withColumn("_lk", T.fold("league_name"))
          .join(teams, (F.col("_tk") == F.col("_dtk")) & F.col("_lk").eqNullSafe(F.col("_dlk")))
          .join(managers, F.col("manager_name") == F.col("_dmk")))

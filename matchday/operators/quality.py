@@ -266,7 +266,7 @@ def quality_report(tables: dict[str, DataFrame], rules: Sequence[Rule] = DECLARE
             _report_row(r, F.coalesce(F.col("n"), F.lit(0)).cast("long"))))))
     if raw_files is not None:
         from matchday.sources.raw_files import quarantine_raw_files
-        bad = quarantine_raw_files(raw_files).agg(F.count(F.lit(1)).alias("n"))
+        bad = quarantine_raw_files(raw_files).where(F.col("reason") == "unparseable").agg(F.count(F.lit(1)).alias("n"))
         parts.append(bad.select(F.inline(F.array(_report_row(RAW_FILES_RULE, F.col("n").cast("long"))))))
     report = parts[0]
     for p in parts[1:]:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from matchday.functions import text as T
 from matchday.functions.numbering import spread
+from matchday.sources.raw_files import json_elements
 from matchday.schemas import PLAYER_FIELDS, TEAM_FIELDS, TEAM_PLAYERS, UNRESOLVED_GOALS_KEY
 
 MATCH_COLUMNS = (
@@ -57,7 +58,7 @@ def match_copies(raw_files: DataFrame) -> DataFrame:
     """
     # Each element is parsed inside the generator, so a later filter on match_id
     # (pushed down by the optimizer) reads the parsed map instead of parsing again.
-    parsed = F.transform(F.from_json("json_body", "array<string>"), lambda e: F.struct(
+    parsed = F.transform(json_elements(F.col("json_body")), lambda e: F.struct(
         e.alias("element"), F.from_json(e, "map<string,string>").alias("doc")))
     return (spread_input(raw_files)
             .select("file_name", "load_timestamp", F.posexplode(parsed).alias("position", "e"))
@@ -108,34 +109,24 @@ def match_state(copies: DataFrame) -> DataFrame:
     of copies merge into the state of their union; streaming staging relies on this.
     """
     s = _parsed_sides(copies)
-    home_score = T.score_value("home.score")
-    away_score = T.score_value("away.score")
-
-    def side_max(side: str, present: str, field: str, value: Column | None = None) -> Column:
-        v = value if value is not None else F.col(f"{side}.{field}")
-        return F.max(F.when(F.col(present), v))
-
-    unscored = ((F.col("has_home") & home_score.isNull()) |
-                (F.col("has_away") & away_score.isNull()))
-    staged = s.groupBy("match_id").agg(
-        side_max("home", "has_home", "name").alias("home_team_name"),
-        side_max("home", "has_home", "manager").alias("home_team_manager"),
-        side_max("home", "has_home", "formation").alias("home_team_formation"),
-        side_max("home", "has_home", "score", home_score).alias("home_team_score"),
-        side_max("home", "has_home", "possession", T.possession_fraction("home.possession")).alias("home_team_possession"),
-        side_max("away", "has_away", "name").alias("away_team_name"),
-        side_max("away", "has_away", "manager").alias("away_team_manager"),
-        side_max("away", "has_away", "formation").alias("away_team_formation"),
-        side_max("away", "has_away", "score", away_score).alias("away_team_score"),
-        side_max("away", "has_away", "possession", T.possession_fraction("away.possession")).alias("away_team_possession"),
-        F.max(unscored).alias("was_game_postponed"),
-        F.max(T.played_on_date(F.col("doc").getItem("played_on"))).alias("played_on"),
-        F.max(F.col("doc").getItem("League_Name")).alias("league_name"),
-        F.max(F.col("doc").getItem("venue")).alias("venue"),
-        F.max(T.attendance_value(F.col("doc").getItem("attendance"))).alias("attendance"),
-        F.max(F.col("has_home") | F.col("has_away")).alias("_has_side"),
-    )
-    return staged
+    typed, merged = [], []
+    for side in ("home", "away"):
+        values = {"name": F.col(f"{side}.name"), "manager": F.col(f"{side}.manager"),
+                  "formation": F.col(f"{side}.formation"), "score": T.score_value(f"{side}.score"),
+                  "possession": T.possession_fraction(f"{side}.possession")}
+        typed += [F.when(F.col(f"has_{side}"), v).alias(f"{side}_team_{field}") for field, v in values.items()]
+        merged += [f"{side}_team_{field}" for field in values]
+    doc = F.col("doc")
+    unscored = ((F.col("has_home") & T.score_value("home.score").isNull()) |
+                (F.col("has_away") & T.score_value("away.score").isNull()))
+    typed += [unscored.alias("was_game_postponed"), T.played_on_date(doc.getItem("played_on")).alias("played_on"),
+              doc.getItem("League_Name").alias("league_name"), doc.getItem("venue").alias("venue"),
+              T.attendance_value(doc.getItem("attendance")).alias("attendance"),
+              (F.col("has_home") | F.col("has_away")).alias("_has_side")]
+    merged += ["was_game_postponed", "played_on", "league_name", "venue", "attendance", "_has_side"]
+    # Only the typed values are grouped: maxima of texts sort their rows, which must not
+    # carry whole documents.
+    return s.select("match_id", *typed).groupBy("match_id").agg(*(F.max(c).alias(c) for c in merged))
 
 
 def finish_match_state(state: DataFrame) -> DataFrame:

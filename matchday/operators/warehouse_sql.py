@@ -358,9 +358,8 @@ _manager_changes AS (
 ),
 _manager_spells AS (
     SELECT team_name, league_name, manager_name, spell, effective_date,
-           coalesce(lead(effective_date) OVER (PARTITION BY lower(rtrim(team_name)), lower(rtrim(league_name))
-                                               ORDER BY spell),
-                    DATE '9999-12-31') AS end_date
+           lead(effective_date, 1, DATE '9999-12-31')
+               OVER (PARTITION BY lower(rtrim(team_name)), lower(rtrim(league_name)) ORDER BY spell) AS end_date
     FROM (SELECT team_name, league_name, spell, min(manager_name) AS manager_name,
                  min(played_on) AS effective_date
           FROM _manager_changes GROUP BY team_name, league_name, spell)

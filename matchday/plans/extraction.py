@@ -55,10 +55,10 @@ def extract_month(leagues: DataFrame, listing_pages: DataFrame, match_pages: Dat
     # fetched pending ids first (a semi-join the planner broadcasts when the ids are
     # few), so earlier months' pages never reach the shuffle.
     wanted = match_pages.join(uploaded.select("match_id"), "match_id", "left_semi")
-    pages = (P.latest_pages(wanted).select("match_id", "html")
-             .join(uploaded, "match_id"))
-    fragments = P.page_fragments(pages).checkpoint(eager=True)
-    write_match_batches(match_documents(fragments), batch_folder, run_ts)
+    fragments = P.page_fragments(P.latest_pages(wanted)).checkpoint(eager=True)
+    # A rearranged match can be listed in two months: its page is one document, filed under both.
+    documents = match_documents(fragments).select("match_id", "document").join(uploaded.distinct(), "match_id")
+    write_match_batches(documents, batch_folder, run_ts)
     write_ledger(I.upsert_ledger(ledger, outcomes), ledger_root, run_ts)
     return outcomes
 

@@ -7,7 +7,8 @@ on, and is never written back as one document:
 
 * :func:`write_ledger` writes a complete new snapshot folder, and only then appends
   one row naming it to the folder's commit log;
-* :func:`current_ledger` reads the snapshot named by the newest commit.
+* :func:`current_ledger` reads the snapshot named by the last commit. Commits are
+  numbered; one run commits at a time.
 
 A snapshot is never overwritten, so readers of the previous one are never disturbed,
 and a run that stops before its commit leaves the previous snapshot current.
@@ -27,6 +28,9 @@ from matchday.schemas import LEDGER
 LEDGER_DOCUMENT = "identifiers map<string, struct<status:string, version:string>>"
 
 
+COMMIT = "snapshot string, committed_at timestamp_ntz, number long"
+
+
 class EmptyLedgerError(ValueError):
     """Raised instead of storing a ledger with no ids."""
 
@@ -52,16 +56,24 @@ def _commits(root: str) -> str:
     return f"{root.rstrip('/')}/commits"
 
 
-def current_ledger(spark: SparkSession, root: str) -> DataFrame:
-    """The newest committed snapshot; an empty ledger when nothing was committed yet."""
+def _latest_commit(spark: SparkSession, root: str):
+    """Snapshot and number of the last commit, or None. Commits are ordered by their number,
+    never by run times, which a backfill may set to the past. Commits written before there
+    were numbers come first, by time."""
     try:
-        commits = spark.read.parquet(_commits(root))
+        commits = spark.read.schema(COMMIT).parquet(_commits(root))
     except AnalysisException:
+        return None
+    return commits.orderBy(F.col("number").desc_nulls_last(), F.col("committed_at").desc(),
+                           F.col("snapshot").desc()).first()
+
+
+def current_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """The last committed snapshot; an empty ledger when nothing was committed yet."""
+    latest = _latest_commit(spark, root)
+    if latest is None:
         return empty_ledger(spark)
-    latest = commits.orderBy(F.col("committed_at").desc(), F.col("snapshot").desc()).limit(1).collect()
-    if not latest:
-        return empty_ledger(spark)
-    return spark.read.schema(LEDGER).parquet(latest[0]["snapshot"])
+    return spark.read.schema(LEDGER).parquet(latest["snapshot"])
 
 
 def write_ledger(ledger: DataFrame, root: str, run_ts: dt.datetime | None = None) -> DataFrame:
@@ -76,7 +88,8 @@ def write_ledger(ledger: DataFrame, root: str, run_ts: dt.datetime | None = None
     name = f"{ts:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
     snapshot = f"{root.rstrip('/')}/snapshots/{name}"
     ledger.select("match_id", "status", "version").write.mode("errorifexists").parquet(snapshot)
-    commit = spark.createDataFrame([(snapshot, ts.replace(tzinfo=None) if ts.tzinfo else ts)],
-                                   "snapshot string, committed_at timestamp_ntz")
+    latest = _latest_commit(spark, root)
+    number = 1 + ((latest["number"] or 0) if latest else 0)
+    commit = spark.createDataFrame([(snapshot, ts.replace(tzinfo=None) if ts.tzinfo else ts, number)], COMMIT)
     commit.write.mode("append").parquet(_commits(root))
     return spark.read.schema(LEDGER).parquet(snapshot)

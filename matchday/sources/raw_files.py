@@ -44,6 +44,16 @@ def scan_raw_files(spark: SparkSession, root: str, glob: str = "*.json") -> Data
                         F.col("value").alias("json_body"))
 
 
+def json_elements(body: Column) -> Column:
+    """The elements of a body that is one JSON array and nothing else; NULL otherwise.
+
+    Spark's parser stops at the end of the first value. Inside another pair of brackets,
+    text after the array breaks the parse or makes a second value.
+    """
+    outer = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<array<string>>")
+    return F.when(F.size(outer) == 1, F.get(outer, 0))
+
+
 def with_load_time(files: DataFrame, load_ts: dt.datetime | Column) -> DataFrame:
     ts = load_ts if isinstance(load_ts, Column) else F.lit(load_ts).cast("timestamp")
     return files.select("file_name", "json_body", ts.alias("load_timestamp"))
@@ -61,8 +71,9 @@ def quarantine_raw_files(raw_files: DataFrame) -> DataFrame:
     ``unparseable`` for text that is not JSON (truncated, malformed); ``not_array`` for
     valid JSON of another shape. An empty array is fine. Each load is judged alone.
     """
-    readable = F.from_json("json_body", "array<string>").isNotNull()
-    reason = F.when(F.try_parse_json("json_body").isNull(), F.lit("unparseable")).otherwise(F.lit("not_array"))
+    readable = json_elements(F.col("json_body")).isNotNull()
+    reason = F.when(F.try_parse_json("json_body").isNull() | F.from_json("json_body", "array<string>").isNotNull(),
+                    F.lit("unparseable")).otherwise(F.lit("not_array"))
     return (raw_files.where(~readable)
             .select("file_name", "load_timestamp", reason.alias("reason"), "json_body"))
 
