@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 from matchday.config import require_checkpoint_dir
 
 
+def share_library(spark: SparkSession) -> None:
+    """Let Python workers import this library from the folder that the driver uses.
+
+    Clusters install the library or get it with ``--py-files``; this serves local runs
+    started from elsewhere.
+    """
+    root = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+    paths = spark.sparkContext.environment.get("PYTHONPATH", "").split(os.pathsep)
+    if root not in paths:
+        spark.sparkContext.environment["PYTHONPATH"] = os.pathsep.join(p for p in [root, *paths] if p)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    share_library(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
