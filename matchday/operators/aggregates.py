@@ -6,7 +6,7 @@ dimensions afterwards, so labels never widen the shuffled rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchday.functions import text as T
@@ -205,3 +205,55 @@ def manager_summary(results: DataFrame, dim_teams: DataFrame, dim_managers: Data
     managers = dim_managers.select("manager_id", "manager_name")
     return (g.join(teams, "team_id", "left").join(managers, "manager_id", "left")
             .select(*MANAGER_SUMMARY_COLUMNS))
+
+
+def league_standings(team_rows: DataFrame, dim_teams: DataFrame) -> DataFrame:
+    """League table per league and season, in the order of the teams.
+
+    A season runs from 1 July to 30 June and is named by its first year; undated matches
+    form a NULL season. Teams equal in points, goal difference and goals share a position.
+    """
+    totals = ("total_scored", "total_conceded")
+    pts = F.col("points")
+    rows = (team_rows.where(F.col("team_id").isNotNull())
+            .withColumn("season", F.year(F.add_months("played_on", -6)))
+            .groupBy("team_id", "season").agg(
+                F.count(F.lit(1)).alias("games_played"), _count_if(pts == 3).alias("wins"),
+                _count_if(pts == 1).alias("draws"), _count_if(pts == 0).alias("losses"),
+                *(F.coalesce(F.sum(c), F.lit(0.0)).cast("double").alias(t) for c, t in zip(("scored", "conceded"), totals)),
+                F.coalesce(F.sum(pts), F.lit(0)).cast("long").alias("total_points"))
+            .withColumn("goal_difference", F.col("total_scored") - F.col("total_conceded")))
+    league = T.fold("league_name")
+    names = dim_teams.groupBy(league.alias("_lk")).agg(F.min("league_name").alias("_league"))
+    teams = dim_teams.select("team_id", "team_name", league.alias("_tlk"))
+    place = Window.partitionBy("_lk", "season").orderBy(
+        F.desc("total_points"), F.desc("goal_difference"), F.desc("total_scored"))
+    return (rows.join(teams, "team_id").join(names, F.col("_tlk").eqNullSafe(F.col("_lk")))
+            .withColumn("position", F.rank().over(place))
+            .select(F.col("_league").alias("league_name"), "season", "position", "team_id", "team_name", "games_played",
+                    "wins", "draws", "losses", *totals, "goal_difference", "total_points")
+            .orderBy("league_name", "season", "position", "team_id"))
+
+
+def player_availability(fact_player_match: DataFrame, fact_team_match: DataFrame, dim_players: DataFrame,
+                        dim_teams: DataFrame) -> DataFrame:
+    """Per player name and team: matches in the squad and played, against the team's matches.
+
+    Shirt numbers don't matter. Postponed matches have no game and count nowhere.
+    """
+    played = F.col("player_match_role").isin("Starter", "Sub")
+    games = (fact_player_match.where(F.col("team_id").isNotNull())
+             .join(dim_players.select("player_id", "player_name"), "player_id")
+             .groupBy("team_id", T.fold("player_name").alias("_pk"), "game_id")
+             .agg(F.min("player_name").alias("player_name"), F.max(F.coalesce(played, F.lit(False))).alias("played")))
+    in_game = F.col("game_id").isNotNull()
+    players = games.groupBy("team_id", "_pk").agg(
+        F.min("player_name").alias("player_name"), _count_if(in_game).alias("squad_matches"),
+        _count_if(in_game & F.col("played")).alias("matches_played"))
+    teams = (fact_team_match.where(F.col("team_id").isNotNull()).groupBy("team_id", "game_id").agg(F.lit(1).alias("n"))
+             .groupBy("team_id").agg(F.count("game_id").alias("team_matches"))
+             .join(dim_teams.select("team_id", "team_name", "league_name"), "team_id"))
+    return (players.join(teams, "team_id")
+            .select("team_id", "player_name", "team_name", "league_name", "team_matches", "squad_matches",
+                    "matches_played", (F.col("team_matches") - F.col("squad_matches")).alias("matches_missed"),
+                    (F.col("squad_matches") / F.col("team_matches")).alias("squad_share")))

@@ -7,6 +7,8 @@ unknown. Player fields that do not apply (no substitution, no goals, ...) are le
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
@@ -100,3 +102,10 @@ def match_documents(fragments: DataFrame, match_length: int = R.DEFAULT_MATCH_LE
                      F.lit(',"away_team":'), F.coalesce("away_team", F.lit("null")), F.lit("}"))
     return (headers.join(teams, "match_id", "left")
             .select("match_id", "league_name", "period", _joined(header, sides).alias("document")))
+
+
+def as_raw_files(documents: DataFrame, load_ts: dt.datetime) -> DataFrame:
+    """Documents in the form of loaded batch files, one file each, ready for staging."""
+    return documents.select(F.col("match_id").alias("file_name"),
+                            F.concat(F.lit("["), "document", F.lit("]")).alias("json_body"),
+                            F.lit(load_ts).cast("timestamp").alias("load_timestamp"))

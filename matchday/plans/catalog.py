@@ -128,6 +128,18 @@ def league_table_from_raw_job(spark: SparkSession, root: str) -> DataFrame:
     return league_table_from_raw(tables.raw_files(spark, root))
 
 
+def league_standings_job(spark: SparkSession, root: str) -> DataFrame:
+    """Standings over all seasons: matches of the loaded files and of the fetched pages."""
+    from matchday.operators.documents import as_raw_files, match_documents
+    pages = match_documents(_fragments(spark, root, materialise=True))
+    raw = tables.raw_files(spark, root).select("file_name", "json_body", "load_timestamp")
+    return Warehouse(raw.unionByName(as_raw_files(pages, _now()))).league_standings
+
+
+def player_availability_job(spark: SparkSession, root: str) -> DataFrame:
+    return _wh(spark, root).player_availability
+
+
 def player_totals_job(spark: SparkSession, root: str) -> DataFrame:
     return _wh(spark, root).player_totals
 

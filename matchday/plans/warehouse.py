@@ -143,6 +143,14 @@ class Warehouse:
     def league_table(self) -> DataFrame:
         return A.league_table(self._team_rows(), self.dim_teams)
 
+    @cached_property
+    def league_standings(self) -> DataFrame:
+        return A.league_standings(self._team_rows(), self.dim_teams)
+
+    @cached_property
+    def player_availability(self) -> DataFrame:
+        return A.player_availability(self.fact_player_match, self.fact_team_match, self.dim_players, self.dim_teams)
+
     @cached_property
     def player_totals(self) -> DataFrame:
         return A.player_totals(self.fact_player_match)
