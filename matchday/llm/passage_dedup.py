@@ -36,7 +36,7 @@ MAP_BITS = 27
 # Text per part of the anchors; a task holds one part, some 10 MB, at a time.
 PART_BYTES = 8 << 20
 # Text whose anchors are worked out at once; that takes some 150 bytes per byte.
-PIECE = 1 << 20
+PIECE = 1 << 19
 
 
 def pack(values: np.ndarray) -> bytes:
@@ -103,7 +103,7 @@ def repeated_anchors(docs: DataFrame, parts: int) -> np.ndarray:
             new = np.ones(len(gram), bool)
             new[1:] = (gram[1:] != gram[:-1]) | (row[1:] != row[:-1])
             held.append(gram[new])
-            if sum(map(len, held)) > 2_000_000:
+            if sum(map(len, held)) > 1_000_000:
                 yield flush()
         yield flush()
 

@@ -18,7 +18,7 @@ import pytest
 from matchday.llm import (bpe, decontamination, language_id, line_dedup, near_duplicates, passage_dedup, personal_data,
                           quality_rules, token_counts, url_filters)
 from matchday.llm.components import merge_groups
-from matchday.llm.tables import share_library
+from matchday.llm.tables import prepare_session
 
 ODD = [None, "", " \n\t ", "one", "two words", "É è 你好 😀 á", "a\x00b \x1c c", "x" * 3000, "na " * 400,
        "line\nline\nline\n\nend", "<|endoftext|> <s> ▁x▁y", "1 2 3 4 5 6 7 8 9 10 11 12 13"]
@@ -26,7 +26,7 @@ ODD = [None, "", " \n\t ", "one", "two words", "É è 你好 😀 á", "a\x00b
 
 @pytest.fixture(scope="module", autouse=True)
 def _library(spark):
-    share_library(spark)
+    prepare_session(spark)
 
 
 def prose(rng, n, vocabulary="abcdefghij"):
