@@ -76,7 +76,8 @@ def anchors(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
     least = np.where(np.cumsum(inside)[:len(least)] > 0, least, np.uint64(0))
     around = np.concatenate((np.zeros(SIDE, np.uint64), least, np.zeros(SIDE, np.uint64)))
     at = np.flatnonzero(_sliding(around, SIDE + 1, np.maximum)[:len(gram)] == gram)
-    return flat, offsets, at, gram[at], np.searchsorted(offsets, at, "right") - 1
+    # Minima lie near zero; mixed again, they spread evenly over parts and bits.
+    return flat, offsets, at, mix(gram[at]), np.searchsorted(offsets, at, "right") - 1
 
 
 def repeated_anchors(docs: DataFrame, parts: int) -> np.ndarray:
