@@ -25,6 +25,8 @@ from matchday.llm.text_arrays import pieces
 CACHED_WORDS = 300_000
 _NONE = 1 << 60
 _SEPARATORS = re.compile("[\x1c-\x1f]")
+# How the vocabulary's pre-tokenizer cuts a lower-case word of printable ASCII characters.
+_ASCII_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
 _loaded: dict[str, "PairEncoder"] = {}
 
 
@@ -58,14 +60,16 @@ class PairEncoder:
         get, merged = self.merges.get, self.merged
         size = 1 << (n - 1).bit_length()
         # A leaf is its pair's rank above its position, so that min() is leftmost-lowest.
-        tree = [_NONE] * (2 * size)
-        for i in range(n - 1):
-            rank = get((ids[i], ids[i + 1]))
-            if rank is not None:
-                tree[size + i] = rank | i
-        for i in range(size - 1, 0, -1):
-            a, b = tree[2 * i], tree[2 * i + 1]
-            tree[i] = a if a < b else b
+        level = [_NONE if (rank := get(pair)) is None else rank | i for i, pair in enumerate(zip(ids, ids[1:]))]
+        level += [_NONE] * (size - n + 1)
+        levels = [level]
+        while len(level) > 1:
+            level = [a if a < b else b for a, b in zip(level[::2], level[1::2])]
+            levels.append(level)
+        # One list for the whole tree: the root at 1, the children of i at 2i and 2i + 1.
+        tree = [_NONE]
+        for level in reversed(levels):
+            tree += level
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
         while tree[1] < _NONE:
             i = tree[1] & 0xFFFFFFFFFF
@@ -105,6 +109,8 @@ class PairEncoder:
         """Ids of a run of characters without white space."""
         if word.isascii() and word.isalpha():
             return self.part(word.lower())
+        if word.isascii() and word.isprintable():
+            return b"".join([self.part(p) for p in _ASCII_PARTS.findall(word.lower())])
         library = self.library
         parts = library.pre_tokenizer.pre_tokenize_str(library.normalizer.normalize_str(word))
         return b"".join([self.part(p) for p, _ in parts])
