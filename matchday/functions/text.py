@@ -103,3 +103,8 @@ def half_up_percent(n: Column | str, d: Column | str) -> Column:
     a, b = n * 20000 + d, d * 2
     hundredths = ((a - a % b) / b).cast("long")
     return F.when(d > 0, hundredths / F.lit(100.0))
+
+
+def points(scored: Column, conceded: Column) -> Column:
+    """League points of a match: 3 for a win, 1 for a draw, 0 otherwise or without a score."""
+    return F.when(scored > conceded, 3).when(scored == conceded, 1).otherwise(0)

@@ -99,12 +99,10 @@ def team_match_rows(games: DataFrame, dim_teams: DataFrame) -> DataFrame:
                  F.col("away_team_formation").alias("formation")))
     rows = games.select("game_id", "match_id", "played_on", "league_name", F.inline(both))
     rows = _join_team(rows, dim_teams, "t", F.col("team_name"), F.col("league_name"))
-    points = (F.when(F.col("scored") > F.col("conceded"), 3)
-              .when(F.col("scored") == F.col("conceded"), 1).otherwise(0))
     return rows.select(
         "game_id", F.col("t_team_id").alias("team_id"), "scored", "conceded", "possession",
         T.drop_label("formation", T.FORMATION_LABEL).alias("formation"),
-        "game_role", points.alias("points"), "played_on", "match_id")
+        "game_role", T.points(F.col("scored"), F.col("conceded")).alias("points"), "played_on", "match_id")
 
 
 def _game_order() -> list[Column]:

@@ -17,11 +17,10 @@ from matchday.functions.numbering import groups_fit_one_task, number_large, numb
 
 def _manager_rows(played: DataFrame) -> DataFrame:
     """One row per played match and side with a named manager, with folded team keys."""
-    both = F.array(
-        F.struct(F.col("home_team_name").alias("team_name"),
-                 F.col("home_team_manager").alias("manager")),
-        F.struct(F.col("away_team_name").alias("team_name"),
-                 F.col("away_team_manager").alias("manager")))
+    both = F.array(*(
+        F.struct(F.col(f"{us}_team_name").alias("team_name"), F.col(f"{us}_team_manager").alias("manager"),
+                 T.points(F.col(f"{us}_team_score"), F.col(f"{them}_team_score")).alias("points"))
+        for us, them in (("home", "away"), ("away", "home"))))
     return (played.select("match_id", "played_on", "league_name", F.inline(both))
             .where(F.col("manager").isNotNull())
             .withColumn("manager_name", T.manager_key("manager"))
@@ -51,7 +50,7 @@ def _changes_in_one_task_per_team(rows: DataFrame) -> DataFrame:
             .withColumn("spell", F.sum("changed").over(running).cast("long"))
             .select(F.min("team_name").over(team).alias("team_name"),
                     F.min("league_name").over(team).alias("league_name"),
-                    "match_id", "played_on", "manager_name", "changed", "spell"))
+                    "match_id", "played_on", "manager_name", "changed", "spell", "points"))
 
 
 def _changes_split_over_tasks(rows: DataFrame) -> DataFrame:
@@ -82,12 +81,12 @@ def _changes_split_over_tasks(rows: DataFrame) -> DataFrame:
     return (ranked.withColumn("spell", spell.cast("long"))
             .join(names, on_team)
             .select(F.col("_team_name").alias("team_name"), F.col("_league_name").alias("league_name"),
-                    "match_id", "played_on", "manager_name", "changed", "spell"))
+                    "match_id", "played_on", "manager_name", "changed", "spell", "points"))
 
 
-def manager_changes(played: DataFrame, max_group_rows: int | None = None,
+def manager_matches(played: DataFrame, max_group_rows: int | None = None,
                     played_rows: int | None = None) -> DataFrame:
-    """Flag manager changes per team in date order and number the spells.
+    """Every match of a named manager with its spell number and the team's points.
 
     When every team has at most ``max_group_rows`` rows, one window per team does the
     work; otherwise teams are split over many tasks. The group sizes are measured
@@ -101,6 +100,35 @@ def manager_changes(played: DataFrame, max_group_rows: int | None = None,
     return _changes_split_over_tasks(rows)
 
 
+def manager_changes(played: DataFrame, max_group_rows: int | None = None,
+                    played_rows: int | None = None) -> DataFrame:
+    """Flag manager changes per team in date order and number the spells."""
+    return manager_matches(played, max_group_rows, played_rows).select(*CHANGE_COLUMNS)
+
+
+def manager_impact(matches: DataFrame) -> DataFrame:
+    """Points per game of each spell against those of the team's spell before.
+
+    ``matches`` comes from :func:`manager_matches`. A team's first spell has no
+    predecessor and gives no row.
+    """
+    keys = ("team_name", "league_name")
+    spells = matches.groupBy(*keys, "spell").agg(
+        F.min("manager_name").alias("manager_name"), F.min("played_on").alias("started_on"),
+        F.count(F.lit(1)).alias("games"), F.sum("points").alias("points"))
+    rate = F.col("points") / F.col("games")
+    now = spells.select(*keys, "spell", "manager_name", "started_on", "games", rate.alias("points_per_game"))
+    before = spells.select(F.col("team_name").alias("_team"), F.col("league_name").alias("_league"),
+                           (F.col("spell") + 1).alias("_spell"), F.col("manager_name").alias("previous_manager_name"),
+                           F.col("games").alias("previous_games"), rate.alias("previous_points_per_game"))
+    follows = (F.col("team_name").eqNullSafe(F.col("_team")) & F.col("league_name").eqNullSafe(F.col("_league"))
+               & (F.col("spell") == F.col("_spell")))
+    return now.join(before, follows).select(
+        *keys, "spell", "manager_name", "previous_manager_name", "started_on", "games", "points_per_game",
+        "previous_games", "previous_points_per_game",
+        (F.col("points_per_game") - F.col("previous_points_per_game")).alias("change"))
+
+
 def manager_spells(changes: DataFrame) -> DataFrame:
     """One tenure per team and spell: first match date to the next spell's first match.
 

@@ -136,6 +136,10 @@ def league_standings_job(spark: SparkSession, root: str) -> DataFrame:
     return Warehouse(raw.unionByName(as_raw_files(pages, _now()))).league_standings
 
 
+def manager_impact_job(spark: SparkSession, root: str) -> DataFrame:
+    return _wh(spark, root).manager_impact
+
+
 def player_availability_job(spark: SparkSession, root: str) -> DataFrame:
     return _wh(spark, root).player_availability
 
@@ -338,6 +342,59 @@ def quarantine_raw_files_job(spark: SparkSession, root: str) -> DataFrame:
                             run_folder(spark, "quarantine"))
 
 
+def compact_raw_files_job(spark: SparkSession, root: str) -> DataFrame:
+    from matchday.plans.extraction import run_folder
+    from matchday.sources.raw_files import compact_raw_files
+    return compact_raw_files(tables.raw_files(spark, root), run_folder(spark, "raw-table"))
+
+
+# Reconciliation ------------------------------------------------------------------------
+
+def _stored(df: DataFrame, folder: str) -> DataFrame:
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
+def reconcile_ingest_job(spark: SparkSession, root: str) -> DataFrame:
+    """State of every match across the ingest; lost and failed ids also get their own table."""
+    from pyspark.sql import functions as F
+
+    from matchday.operators import reconcile as X
+    from matchday.plans.extraction import run_folder
+    run = run_folder(spark, "reconciled-ingest")
+    states = _stored(X.reconcile_ingest(tables.listing_pages(spark, root), tables.match_pages(spark, root),
+                                        tables.ledger(spark, root), tables.raw_files(spark, root)), f"{run}/states")
+    _stored(states.where(F.col("state").isin(*X.TO_RECOVER)).select("match_id", "state"), f"{run}/to_recover")
+    return states
+
+
+def recover_matches_job(spark: SparkSession, root: str) -> DataFrame:
+    """Recovery of the lost and failed matches, starting from the given ledger."""
+    from matchday.plans.extraction import recover_matches, run_folder
+    from matchday.sources.ledger import write_ledger
+    run = run_folder(spark, "recovery")
+    write_ledger(tables.ledger(spark, root), f"{run}/ledger", _now())
+    return recover_matches(tables.match_pages(spark, root), tables.raw_files(spark, root), f"{run}/ledger",
+                           f"{run}/batches", _now())
+
+
+def match_revisions_job(spark: SparkSession, root: str) -> DataFrame:
+    from matchday.operators import reconcile as X
+    return X.match_revisions(tables.raw_files(spark, root))
+
+
+def reconcile_scores_job(spark: SparkSession, root: str) -> DataFrame:
+    """Scores against goals for every side; the sides that differ also get their own table."""
+    from pyspark.sql import functions as F
+
+    from matchday.operators import reconcile as X
+    from matchday.plans.extraction import run_folder
+    run = run_folder(spark, "reconciled-scores")
+    sides = _stored(X.reconcile_scores(_fragments(spark, root, materialise=True)), f"{run}/sides")
+    _stored(sides.where(F.col("difference") != 0), f"{run}/differences")
+    return sides
+
+
 # Whole runs ----------------------------------------------------------------------------
 
 def build_warehouse_job(spark: SparkSession, root: str) -> DataFrame:
@@ -346,6 +403,14 @@ def build_warehouse_job(spark: SparkSession, root: str) -> DataFrame:
     return build_warehouse(tables.raw_files(spark, root), run_folder(spark, "warehouse"))
 
 
+def warehouse_catalog_job(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the warehouse under lasting names and list what another session finds."""
+    from matchday.plans.extraction import run_folder
+    from matchday.plans.warehouse import publish_warehouse, warehouse_catalog
+    publish_warehouse(tables.raw_files(spark, root), "matchday", run_folder(spark, "catalog"))
+    return warehouse_catalog(spark, "matchday")
+
+
 def publish_job(spark: SparkSession, root: str) -> DataFrame:
     """Publish the staged matches as a rebuilt table and read it back by name."""
     from matchday.plans.extraction import run_folder

@@ -18,6 +18,7 @@ from matchday.config import require_checkpoint_dir
 from matchday.operators import ingest as I
 from matchday.operators import pages as P
 from matchday.operators.documents import match_documents
+from matchday.operators.reconcile import ids_to_recover
 from matchday.plans.warehouse import build_warehouse
 from matchday.sources.batches import write_match_batches
 from matchday.sources.ledger import current_ledger, write_ledger
@@ -63,6 +64,31 @@ def extract_month(leagues: DataFrame, listing_pages: DataFrame, match_pages: Dat
     return outcomes
 
 
+def recover_matches(match_pages: DataFrame, raw_files: DataFrame, ledger_root: str, batch_folder: str,
+                    run_ts: dt.datetime) -> DataFrame:
+    """Extract again every recorded match that no loaded file holds, and correct the ledger.
+
+    Returns one row per such id: ``uploaded`` with the league and month of its document, or
+    ``error`` when no page of it was ever fetched. The ledger changes only after all
+    batches are saved; a run that stopped earlier is repeated with the same ``run_ts`` and
+    then replaces its own batches.
+    """
+    require_checkpoint_dir(match_pages.sparkSession)
+    ledger = current_ledger(match_pages.sparkSession, ledger_root)
+    ids = ids_to_recover(ledger, raw_files).checkpoint(eager=True)
+    wanted = match_pages.join(ids, "match_id", "left_semi")
+    fragments = P.page_fragments(P.latest_pages(wanted)).checkpoint(eager=True)
+    documents = match_documents(fragments).checkpoint(eager=True)
+    found = documents.select("match_id", "league_name", "period", F.lit("uploaded").alias("status"))
+    outcomes = (ids.join(found, "match_id", "left").withColumn("status", F.coalesce("status", F.lit("error")))
+                .select(*OUTCOME_COLUMNS).checkpoint(eager=True))
+    if not documents.isEmpty():
+        write_match_batches(documents, batch_folder, run_ts)
+    if not outcomes.isEmpty():
+        write_ledger(I.upsert_ledger(ledger, outcomes), ledger_root, run_ts)
+    return outcomes
+
+
 def page_batches_to_raw(spark: SparkSession, match_pages: DataFrame, folder: str,
                         run_ts: dt.datetime) -> DataFrame:
     """Documents of every fetched page, written as batch files and scanned back as raw rows."""

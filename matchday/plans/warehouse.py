@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchday.config import require_checkpoint_dir
@@ -120,6 +120,10 @@ class Warehouse:
     def manager_changes(self) -> DataFrame:
         return M.manager_changes(self.played_matches, played_rows=self.played_rows)
 
+    @cached_property
+    def manager_impact(self) -> DataFrame:
+        return M.manager_impact(M.manager_matches(self.played_matches, played_rows=self.played_rows))
+
     @cached_property
     def manager_spells(self) -> DataFrame:
         return M.manager_spells(self.manager_changes)
@@ -227,6 +231,51 @@ def build_warehouse(raw_files: DataFrame, location: str) -> DataFrame:
     return out
 
 
+# Tables that other sessions read by name, each after those it is computed from.
+LASTING_TABLES = (
+    "played_matches", "postponed_matches", "stage_players", "dim_leagues", "dim_teams", "dim_managers", "dim_match",
+    "dim_players", "dim_venues", "fact_match", "fact_team_match", "fact_player_match", "team_manager_history",
+    "league_table", "player_summary", "manager_summary")
+
+# Views over those tables.
+LASTING_VIEWS = {
+    "stage_matches": "SELECT * FROM {db}.played_matches UNION ALL SELECT * FROM {db}.postponed_matches",
+    "attendance_by_home_team": """
+        SELECT t.team_id, t.team_name, t.league_name, t.country_name, t.short_name, m.attendance, m.played_on
+        FROM {db}.fact_match m LEFT JOIN {db}.dim_teams t ON m.home_team_id = t.team_id""",
+}
+
+
+def publish_warehouse(raw_files: DataFrame, database: str, location: str) -> None:
+    """Build the warehouse as tables and views of ``database`` in the session's catalog.
+
+    Names last as long as the catalog: with a shared metastore, jobs of other applications
+    read them too. Table files go to ``location``, which must be new for each build, so a
+    reader of the earlier build keeps its files. Publishing again replaces every relation.
+    """
+    spark = raw_files.sparkSession
+    root = location.rstrip("/")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{root}/database'")
+    wh = Warehouse(raw_files)
+    for name in LASTING_TABLES:
+        table = f"{database}.{name}"
+        getattr(wh, name).write.mode("overwrite").option("path", f"{root}/{name}").saveAsTable(table)
+        wh.__dict__[name] = spark.table(table)
+        if name == "dim_match":
+            wh.__dict__["games"] = FX.attach_game_ids(wh.played_matches, wh.dim_match)
+    for name, query in LASTING_VIEWS.items():
+        spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {query.format(db=database)}")
+
+
+def warehouse_catalog(spark: SparkSession, database: str) -> DataFrame:
+    """Name, kind and row count of every relation of ``database``, as a new session finds them."""
+    other = spark.newSession()
+    found = [(t.name, "view" if t.tableType == "VIEW" else "table")
+             for t in other.catalog.listTables(database) if not t.isTemporary]
+    rows = [(name, kind, other.table(f"{database}.{name}").count()) for name, kind in found]
+    return spark.createDataFrame(rows, "relation string, kind string, n_rows long")
+
+
 LEAGUE_TABLE_FROM_RAW_COLUMNS = ("team_id", "team_name", "formal_league_name", "games_played",
                                  "total_points", "wins", "losses", "draws", "total_scored",
                                  "total_conceded")

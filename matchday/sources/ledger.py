@@ -5,32 +5,24 @@ The legacy store is one JSON document ``{"identifiers": {id: {status, version}}}
 import, never a working format). The ledger is kept as Parquet snapshots from then
 on, and is never written back as one document:
 
-* :func:`write_ledger` writes a complete new snapshot folder, and only then appends
-  one row naming it to the folder's commit log;
-* :func:`current_ledger` reads the snapshot named by the last commit. Commits are
-  numbered; one run commits at a time.
-
-A snapshot is never overwritten, so readers of the previous one are never disturbed,
-and a run that stops before its commit leaves the previous snapshot current.
+* :func:`write_ledger` stores a complete new snapshot and then makes it current;
+* :func:`current_ledger` reads the current one (see :mod:`matchday.sources.snapshots`).
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from matchday.schemas import LEDGER
+from matchday.sources.snapshots import commit_snapshot, latest_commit
 
 LEDGER_DOCUMENT = "identifiers map<string, struct<status:string, version:string>>"
 
 
-COMMIT = "snapshot string, committed_at timestamp_ntz, number long"
-
-
 class EmptyLedgerError(ValueError):
     """Raised instead of storing a ledger with no ids."""
 
@@ -52,25 +44,9 @@ def read_ledger(spark: SparkSession, path: str) -> DataFrame:
                     F.when(version.rlike("^-?[0-9]+$"), version.try_cast("int")).alias("version")))
 
 
-def _commits(root: str) -> str:
-    return f"{root.rstrip('/')}/commits"
-
-
-def _latest_commit(spark: SparkSession, root: str):
-    """Snapshot and number of the last commit, or None. Commits are ordered by their number,
-    never by run times, which a backfill may set to the past. Commits written before there
-    were numbers come first, by time."""
-    try:
-        commits = spark.read.schema(COMMIT).parquet(_commits(root))
-    except AnalysisException:
-        return None
-    return commits.orderBy(F.col("number").desc_nulls_last(), F.col("committed_at").desc(),
-                           F.col("snapshot").desc()).first()
-
-
 def current_ledger(spark: SparkSession, root: str) -> DataFrame:
     """The last committed snapshot; an empty ledger when nothing was committed yet."""
-    latest = _latest_commit(spark, root)
+    latest = latest_commit(spark, root)
     if latest is None:
         return empty_ledger(spark)
     return spark.read.schema(LEDGER).parquet(latest["snapshot"])
@@ -81,15 +57,6 @@ def write_ledger(ledger: DataFrame, root: str, run_ts: dt.datetime | None = None
 
     Refuses an empty ledger: nothing is written and the previous snapshot stays current.
     """
-    spark = ledger.sparkSession
     if ledger.isEmpty():
         raise EmptyLedgerError("refusing to store an empty ledger")
-    ts = run_ts or dt.datetime.now(dt.timezone.utc)
-    name = f"{ts:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
-    snapshot = f"{root.rstrip('/')}/snapshots/{name}"
-    ledger.select("match_id", "status", "version").write.mode("errorifexists").parquet(snapshot)
-    latest = _latest_commit(spark, root)
-    number = 1 + ((latest["number"] or 0) if latest else 0)
-    commit = spark.createDataFrame([(snapshot, ts.replace(tzinfo=None) if ts.tzinfo else ts, number)], COMMIT)
-    commit.write.mode("append").parquet(_commits(root))
-    return spark.read.schema(LEDGER).parquet(snapshot)
+    return commit_snapshot(ledger.select("match_id", "status", "version"), root, run_ts)

@@ -12,6 +12,9 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchday.config import require_checkpoint_dir
+from matchday.sources.snapshots import commit_snapshot
+
 QUARANTINE_COLUMNS = ("file_name", "load_timestamp", "reason", "json_body")
 
 
@@ -65,6 +68,22 @@ def load_raw_files(files: DataFrame, target: str, load_ts: dt.datetime) -> DataF
     return files.sparkSession.read.parquet(target)
 
 
+def compact_raw_files(raw_files: DataFrame, root: str) -> DataFrame:
+    """Keep one row for each distinct file name and body, with its latest load time.
+
+    The rows become the current snapshot of the raw table under ``root`` (see
+    :mod:`matchday.sources.snapshots`); later loads append to that snapshot's folder.
+    Staging gives the same result from it as from all loads. Returns the rows with
+    ``n_loads``, the number of loads each stands for.
+    """
+    require_checkpoint_dir(raw_files.sparkSession)
+    kept = (raw_files.groupBy("file_name", "json_body")
+            .agg(F.max("load_timestamp").alias("load_timestamp"), F.count(F.lit(1)).alias("n_loads"))
+            .checkpoint(eager=True))
+    commit_snapshot(kept.drop("n_loads"), root)
+    return kept
+
+
 def quarantine_raw_files(raw_files: DataFrame) -> DataFrame:
     """Loaded rows whose body is not a readable JSON array, with the reason.
 
