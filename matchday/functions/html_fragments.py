@@ -20,7 +20,6 @@ from __future__ import annotations
 
 import unicodedata
 from bisect import bisect_left, bisect_right
-from functools import lru_cache
 from html.parser import HTMLParser
 
 VOID_TAGS = frozenset({"area", "base", "br", "col", "embed", "hr", "img", "input", "link",
@@ -93,9 +92,8 @@ COMPARISONS = {
 }
 
 
-@lru_cache(maxsize=4096)
 def class_names(tag: str, classes: str) -> frozenset[str]:
-    """Selector names met by a tag with this class text. Pages repeat few such pairs."""
+    """Selector names met by a tag with this class text."""
     found = {name for name, wanted, how, value in CLASS_SELECTORS
              if wanted in (None, tag) and COMPARISONS[how](classes, value)}
     return frozenset(found - {"player name"} if "wrapper" in found else found)
@@ -114,6 +112,9 @@ class PageIndex(HTMLParser):
         self.pieces: list[str] = []
         self.filed: dict[str, list[int]] = {}
         self._open: list[tuple[str, int]] = []
+        # A page repeats few pairs of tag and classes. The cache is the page's own: a cached
+        # function would be sent to executors by name, and they need not have this package.
+        self._names: dict[tuple[str, str], frozenset[str]] = {}
         self.feed(html)
         self.close()
         self._end(0)
@@ -132,7 +133,10 @@ class PageIndex(HTMLParser):
         self.parent.append(self._open[-1][1] if self._open else -1)
         self.last.append(number)
         self.texts.append([len(self.pieces)] * 2)
-        names = {tag, *class_names(tag, " ".join(a.get("class", "").split())), TESTID_NAMES.get(a.get("data-testid"))}
+        key = (tag, " ".join(a.get("class", "").split()))
+        if key not in self._names:
+            self._names[key] = class_names(*key)
+        names = {tag, *self._names[key], TESTID_NAMES.get(a.get("data-testid"))}
         if tag == "span":
             names |= {"shown"} if a.get("aria-hidden") == "true" else set()
             names |= {"label"} if a.get("role") == "text" else set()

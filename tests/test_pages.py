@@ -141,3 +141,18 @@ def test_listed_matches_keep_order_and_repeats(spark):
     df = spark.createDataFrame(rows, "league_name string, period string, url string, html string, fetch_ok boolean")
     got = [(r.url, r.position, r.match_id) for r in P.listed_matches(df).orderBy("url", "position").collect()]
     assert got == [("u1", 0, "b2"), ("u1", 1, "a1"), ("u1", 2, "b2")]
+
+
+def test_the_page_pass_runs_where_the_package_is_missing(tmp_path):
+    import subprocess
+    import sys
+
+    from pyspark import cloudpickle
+
+    from matchday.functions import html_fragments as H
+    cloudpickle.register_pickle_by_value(H)
+    (tmp_path / "pass.bin").write_bytes(cloudpickle.dumps(H.page_fragments))
+    code = ("import pickle, sys; f = pickle.load(open('pass.bin', 'rb')); "
+            "assert 'matchday' not in sys.modules; print(f('<p class=x>a</p>')['lineup_complete'])")
+    done = subprocess.run([sys.executable, "-I", "-c", code], cwd=tmp_path, capture_output=True, text=True)
+    assert done.stdout == "False\n", done.stderr
