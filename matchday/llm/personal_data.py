@@ -36,16 +36,16 @@ def _pieces(text: Column, pattern: Column, kind: Column) -> Column:
     """Every match with the length of the gap before it."""
     found = F.regexp_extract_all(text, pattern, F.lit(0))
     gaps = F.split(text, pattern, -1)
-    return F.transform(F.arrays_zip(gaps.alias("gap"), found.alias("found")), lambda x, i: F.struct(
+    pairs = F.transform(F.arrays_zip(gaps.alias("gap"), found.alias("found")), lambda x, i: F.struct(
         kind.alias("kind"), i.alias("k"), F.length(x["gap"]).alias("gap"), x["found"].alias("found")))
+    return F.filter(pairs, lambda x: x["found"].isNotNull())      # the last gap has no match behind it
 
 
 def _placed(rows: DataFrame) -> DataFrame:
     """Turn gaps into positions: start and end in code points, end exclusive."""
     before = Window.partitionBy("row", "kind", "pattern").orderBy("k").rowsBetween(Window.unboundedPreceding, 0)
-    end = F.sum(F.col("gap") + F.coalesce(F.length("found"), F.lit(0))).over(before)
-    return (rows.withColumn("end", end).where(F.col("found").isNotNull())
-            .withColumn("start", F.col("end") - F.length("found")))
+    end = F.sum(F.col("gap") + F.length("found")).over(before)
+    return rows.withColumn("end", end).withColumn("start", F.col("end") - F.length("found"))
 
 
 def _valid() -> Column:

@@ -171,7 +171,9 @@ def plain_spans(text):
 
 def test_personal_data_equals_plain_patterns(spark):
     texts = [*ODD, "1.2.3.4.5.6.7.8 256.1.1.1 001.2.3.004", "a@b.c_d@e.fr x@y a@b.com@c.de é😀 a@b.co", "+1 (234) 567-8901 +12",
-             "4111 1111 1111 1111 4111-1111-1111-1112 12345678901234567890123", "x@" + ".a" * 9000 + " x@a" + ".a" * 9000]
+             "4111 1111 1111 1111 4111-1111-1111-1112 12345678901234567890123", "x@" + ".a" * 9000 + " x@a" + ".a" * 9000,
+             # Texts that look like holding something, but do not.
+             "meet @ noon", "call +1.", "1.2.3. 4", "a@b", "999.1.1.1", "1" * 40]
     got = by_id(personal_data.span_summary(personal_data.all_spans(corpus(spark, texts))))
     assert [got[i].spans for i in range(len(texts))] == [plain_spans(t) for t in texts]
 
