@@ -167,6 +167,10 @@ def find_leaks(docs: DataFrame, items: DataFrame, similarity: float = SIMILARITY
 
 
 def drop_leaks(docs: DataFrame, items: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """The documents in which no item was found, with all their columns."""
-    leaked = find_leaks(docs, items, similarity).select("doc_id").distinct()
-    return docs.join(leaked, "doc_id", "left_anti")
+    """The documents in which no item was found, with all their columns.
+
+    Texts decide, not ids, so null and repeated ids are fine.
+    """
+    mark = F.xxhash64("text")
+    leaked = find_leaks(docs.select(mark.alias("doc_id"), "text"), items, similarity)
+    return docs.join(leaked.select(F.col("doc_id").alias("_leaked")).distinct(), mark == F.col("_leaked"), "left_anti")

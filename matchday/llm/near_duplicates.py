@@ -163,3 +163,16 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: tuple[int, int]
             .select("doc_id", "n_shingles", F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(), F.col("component_id"))
                     .otherwise(F.col("doc_id")).alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
+
+
+def keep_one_of_each(docs: DataFrame, words: int = 5, similarity: tuple[int, int] = (80, 100)) -> DataFrame:
+    """The documents without all but the first of each group, with all their columns.
+
+    The smallest id stays (null first). Rows are told apart by their place in ``docs``, which
+    must be a table read from files: so repeated rows, ids and null ids are single documents.
+    """
+    row = F.monotonically_increasing_id()
+    numbered = docs.select(F.struct("doc_id", row.alias("row")).alias("doc_id"), "text")
+    extra = near_duplicates(numbered, words, similarity).where(~F.col("kept")).select(F.col("doc_id.row").alias("_row"))
+    return (docs.select(F.struct("*").alias("_document"), row.alias("_row")).join(extra, "_row", "left_anti")
+            .select("_document.*"))

@@ -180,3 +180,9 @@ def judge_quality(docs: DataFrame, rules: DecisionList) -> DataFrame:
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     return (text_statistics(docs).withColumn("base_failed", failed).withColumn("rule", rules.column())
             .withColumn("kept", ~F.col("base_failed") & F.col("rule").isNull()))
+
+
+def keep_good(docs: DataFrame, rules: DecisionList) -> DataFrame:
+    """The documents that :func:`judge_quality` keeps, row by row, with all their columns."""
+    judged = judge_quality(docs.select(F.struct("*").alias("_document"), "text"), rules)
+    return judged.where("kept").select("_document.*")
