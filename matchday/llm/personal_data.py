@@ -109,11 +109,11 @@ def disclosing_terms(docs: DataFrame, disclosure: float = DISCLOSURE, min_lines:
     pairs = materialize(pairs, "pairs")
     if pairs.isEmpty():
         return pairs.select("found", "term", F.lit(0.0).alias("share"))
-    wanted = pairs.select("term").distinct()
-    # Frequencies of the terms in question over the lines of the whole corpus.
+    # Frequencies over the lines of the whole corpus. Every task adds up its terms before they
+    # are shuffled, so what moves is vocabulary, not text.
     everywhere = (docs.select(F.explode(F.split(F.lower("text"), "\n")).alias("line"))
                   .select(F.explode(F.array_distinct(F.regexp_extract_all("line", F.lit(r"\p{L}{4,}"), F.lit(0)))).alias("term"))
-                  .join(wanted, "term", "left_semi").groupBy("term").agg(F.count("*").alias("n_term")))
+                  .groupBy("term").agg(F.count("*").alias("n_term")))
     n_lines = F.lit(docs.agg(F.sum(F.size(F.split("text", "\n")))).first()[0])
     share = (F.log2(F.col("n_both") * n_lines / (F.col("n_found") * F.col("n_term")))
              / F.log2(n_lines / F.col("n_found")))
@@ -131,8 +131,10 @@ def all_spans(docs: DataFrame, disclosure: float = DISCLOSURE, min_lines: int =
     telling = materialize(disclosing_terms(docs, disclosure, min_lines), "terms")
     if telling.isEmpty():
         return base
-    marks = (base.where(F.col("kind").isNotNull()).join(telling, "found")
-             .select("row", "doc_id", "term").distinct())
+    # Written first, so that its size is known: if few documents are concerned, the texts stay
+    # where they are read.
+    marks = materialize(base.where(F.col("kind").isNotNull()).join(telling, "found")
+                        .select("row", "doc_id", "term").distinct(), "marks")
     texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col("text"))
     word = F.concat(F.lit(r"(?iu)(?<!\p{L})"), "term", F.lit(r"(?!\p{L})"))
     terms = _placed(marks.join(texts, "row")
