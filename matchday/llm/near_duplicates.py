@@ -3,8 +3,9 @@
 Both the smallest and the largest value of each permutation are kept, so 32 hash functions
 give 64 signature values. Documents that agree in a whole band of values share a bucket.
 Documents with equal shingle sets are one class from the start. Within a bucket, members
-are compared with a few chosen centres instead of with each other, and only as long as
-they lie in different groups, so the work stays in proportion to the number of members.
+first meet a few chosen centres, which joins large groups with little work. What then still
+lies in different groups is searched in full: two sets can only be similar if they share one
+of their rarest shingles, and every pair that does is compared.
 """
 
 from __future__ import annotations
@@ -23,8 +24,13 @@ from matchday.llm.text_arrays import Words, mix, pieces
 HASHES = 32
 # Sixteen bands of four values: a pair with similarity 0.85 is missed once in 100,000.
 BAND_ROWS = 4
-# Comparison ends after so many rounds in a row that found no new link.
+# Comparison with centres ends after so many rounds in a row that found no new link.
 QUIET_ROUNDS = 2
+# Shingles are counted in so many slots to tell rare ones from common ones: 16 MB for a task.
+SLOT_BITS = 22
+SLOT_PARTS = 64
+# Holders of one shingle that meet in a task at once; more are dealt out in squares.
+SQUARE = 1_000
 
 _rng = np.random.default_rng(7)
 _FLIP = _rng.integers(0, 2**64, (HASHES, 1), dtype=np.uint64)
@@ -110,6 +116,87 @@ def confirmed(pairs: DataFrame, texts: DataFrame, words: int, similarity: tuple[
     return joined.select("a", "b", "text_a", "text_b").mapInArrow(run, f"a {id_type}, b {id_type}, linked boolean")
 
 
+def _slots(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+
+
+def shingle_counts(texts: DataFrame, words: int) -> np.ndarray:
+    """How many shingles fall into each slot, over all texts."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n = np.zeros(1 << SLOT_BITS, np.uint32)
+        for batch in pieces(batches):
+            found, times = np.unique(_slots(np.concatenate(shingle_sets(batch.column("text"), words))), return_counts=True)
+            n[found] += times.astype(np.uint32)
+        yield pa.record_batch([pa.array(range(SLOT_PARTS), pa.int32()),
+                               pa.array([part.tobytes() for part in np.split(n, SLOT_PARTS)], pa.binary())], ["part", "n"])
+
+    def add(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n = np.zeros((1 << SLOT_BITS) // SLOT_PARTS, np.uint32)
+        for batch in batches:
+            for part in batch.column("n"):
+                n += np.frombuffer(part.as_py(), np.uint32)
+        yield pa.record_batch([pa.array([key[0].as_py()], pa.int32()), pa.array([n.tobytes()], pa.binary())], ["part", "n"])
+
+    schema = "part int, n binary"
+    rows = texts.select("text").mapInArrow(count, schema).groupBy("part").applyInArrow(add, schema).collect()
+    parts = {r.part: np.frombuffer(r.n, np.uint32) for r in rows}
+    none = np.zeros((1 << SLOT_BITS) // SLOT_PARTS, np.uint32)
+    return np.concatenate([parts.get(k, none) for k in range(SLOT_PARTS)])
+
+
+def rare_shingles(texts: DataFrame, words: int, similarity: tuple[int, int]) -> DataFrame:
+    """rep, component, size of the set, and its rarest shingles with their place in that order.
+
+    The order is the same for all texts. A similar set of at most this size holds one of the
+    shingles given: without them, too few are left.
+    """
+    least, of = similarity
+    counts = texts.sparkSession.sparkContext.broadcast(shingle_counts(texts, words))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches):
+            sets = shingle_sets(batch.column("text"), words)
+            n = np.array([len(s) for s in sets], np.int64)
+            take = np.where(n > 0, n + 1 - -(-least * n // of), 0)
+            rare = [s[np.lexsort((s, counts.value[_slots(s)]))[:k]] for s, k in zip(sets, take.tolist())]
+            row = pa.array(np.repeat(np.arange(len(sets)), take))
+            yield pa.record_batch(
+                [batch.column("rep").take(row), batch.column("component").take(row), np.repeat(n, take),
+                 np.concatenate(rare).view(np.int64), np.concatenate([np.arange(k) for k in take.tolist()])],
+                ["rep", "component", "size", "shingle", "place"])
+
+    id_type = texts.schema["rep"].dataType.simpleString()
+    return texts.select("rep", "component", "text").mapInArrow(
+        run, f"rep {id_type}, component {id_type}, size long, shingle long, place long")
+
+
+def possible_pairs(texts: DataFrame, words: int, similarity: tuple[int, int]) -> DataFrame:
+    """All pairs (a, b) from different components (rep, component, text) that can be similar.
+
+    Similar sets have ``least`` / (``of`` + ``least``) of their sizes' sum in common. The rarest
+    common shingle's places bound what can be common, and some pairs out of reach are left.
+    """
+    least, of = similarity
+    rare = materialize(rare_shingles(texts, words, similarity), "rare-shingles")
+    held = (rare.groupBy("shingle").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
+            .where(F.col("low") < F.col("high")).select("shingle", F.ceil(F.col("n") / SQUARE).cast("int").alias("squares")))
+    rare = materialize(rare.join(held, "shingle"), "shared-shingles")
+    # Every holder has a row and a column of its own; each square of holders is a key.
+    own = F.pmod(F.xxhash64("rep"), F.col("squares")).cast("int")
+    every = F.explode(F.sequence(F.lit(0), F.col("squares") - 1))
+    larger = rare.select("shingle", own.alias("i"), every.alias("j"), F.struct("size", "rep").alias("x"),
+                         F.col("component").alias("x_component"), F.col("place").alias("x_place"))
+    smaller = (rare.where((of + least) * (F.col("size") - F.col("place")) >= 2 * least * F.col("size"))
+               .select("shingle", every.alias("i"), own.alias("j"), F.struct("size", "rep").alias("y"),
+                       F.col("component").alias("y_component"), F.col("place").alias("y_place")))
+    rest = F.least(F.col("x.size") - F.col("x_place"), F.col("y.size") - F.col("y_place"))
+    return (larger.join(smaller, ["shingle", "i", "j"])
+            .where((F.col("y") < F.col("x")) & (F.col("x_component") != F.col("y_component"))
+                   & (of * F.col("y.size") >= least * F.col("x.size"))
+                   & ((of + least) * rest >= least * (F.col("x.size") + F.col("y.size"))))
+            .select(F.greatest("x.rep", "y.rep").alias("a"), F.least("x.rep", "y.rep").alias("b")).distinct())
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, similarity: tuple[int, int] = (80, 100)) -> DataFrame:
     """doc_id, n_shingles, component_id and kept of every document.
 
@@ -157,6 +244,17 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: tuple[int, int]
         if linked:
             groups = merge_groups(groups, found.where("linked").select("a", "b"))
 
+    # Two members alone have met. In larger buckets, other members of two groups may be similar.
+    at = buckets.join(groups, "rep")
+    open_ = (at.groupBy("bucket").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
+             .where((F.col("n") > 2) & (F.col("low") < F.col("high"))).select("bucket"))
+    left = materialize(at.join(open_, "bucket", "left_semi").select("rep", "component").distinct(), "open")
+    if not left.isEmpty():
+        left = materialize(left.join(texts.withColumnRenamed("doc_id", "rep"), "rep"), "open-texts")
+        pairs = materialize(possible_pairs(left, words, similarity).join(tried, ["a", "b"], "left_anti"), "possible-pairs")
+        found = materialize(confirmed(pairs, texts, words, similarity), "last-links")
+        groups = merge_groups(groups, found.where("linked").select("a", "b"))
+
     of_class = (classes.join(groups, "rep", "left")
                 .select(*key, F.coalesce("component", "rep").alias("component_id")))
     return (known.join(of_class, key, "left")

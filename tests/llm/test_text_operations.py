@@ -112,6 +112,24 @@ def test_near_duplicate_groups_equal_all_pairs(spark):
     assert near_duplicates.near_duplicates(corpus(spark, [])).count() == 0
 
 
+def test_near_copies_among_texts_from_one_template_are_all_linked(spark):
+    rng = random.Random(12)
+    template = prose(rng, 400).split()
+
+    def changed(words, n):
+        out = list(words)
+        for k in rng.sample(range(len(out)), n):
+            out[k] = f"own{rng.random()}"
+        return out
+    texts = [changed(template, 8) for _ in range(400)]
+    texts += [changed(t, 9) for t in texts[:30]]
+    sets = [shingles(" ".join(t), 3) for t in texts]
+    links = {(i, j) for i, a in enumerate(sets) for j in range(i) if 100 * len(a & sets[j]) >= 85 * len(a | sets[j])}
+    assert links == {(400 + i, i) for i in range(30)}
+    got = by_id(near_duplicates.near_duplicates(corpus(spark, [" ".join(t) for t in texts]), words=3, similarity=(85, 100)))
+    assert [got[i].component_id for i in range(430)] == [*range(400), *range(30)]
+
+
 def test_links_in_long_chains_merge_into_one_group(spark):
     order = random.Random(4).sample(range(60), 60)
     groups = spark.createDataFrame([(i, i) for i in range(61)], "rep long, component long")
