@@ -4,7 +4,12 @@ Runs of lines with GRAM_WORDS words or more are hashed, and winnowing keeps only
 smallest hash of each stretch of lines: any repeated run of GUARANTEED_WORDS words or more
 has such a fingerprint in common with its first occurrence. Positions with equal
 fingerprints line the two texts up; the match is extended both ways, line by line, and the
-later run goes. Everything is DataFrame functions, and only hashes are shuffled to search.
+later run goes.
+
+A fingerprint may have stood first in other surroundings, where the match ends early. So runs
+of GUARANTEED_WORDS words are also looked up whole, from every line on and up to every line:
+together they cover each repeated run of that length, wherever its parts stood before.
+Everything is DataFrame functions, and only hashes are shuffled to search.
 """
 
 from __future__ import annotations
@@ -24,6 +29,26 @@ def _keyed(docs: DataFrame) -> DataFrame:
     return docs.withColumns({"id": F.col("doc_id"), "mark": F.xxhash64(F.col("doc_id").cast("string"), "text")})
 
 
+def _long_repeats(line: DataFrame, guaranteed: int) -> DataFrame:
+    """mark, a and b (first and last position) of runs that stood at an earlier place.
+
+    ``line`` has id, mark, pos, h, n and ``before``, the words before it. Of all runs from a
+    line on, and of all up to a line, the shortest with enough words is looked up.
+    """
+    from_here = Window.partitionBy("mark").orderBy("before").rangeBetween(0, guaranteed - 1)
+    to_here = Window.partitionBy("mark").orderBy("end").rangeBetween(1 - guaranteed, 0)
+    on, up = (F.when(F.sum("n").over(w) >= guaranteed, F.struct(
+        F.xxhash64(F.collect_list("h").over(w)).alias("run"), F.min("pos").over(w).alias("a"), F.max("pos").over(w).alias("b")))
+        for w in (from_here, to_here))
+    found = materialize(line.withColumn("end", F.col("before") + F.col("n")).withColumns({"on": on, "up": up})
+                        .select("id", "mark", F.explode(F.array_distinct(F.array("on", "up"))).alias("r"))
+                        .where(F.col("r").isNotNull()).select("id", "mark", "r.*"), "long-runs")
+    place = F.struct("id", "mark", "a")
+    first = (found.groupBy("run").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+             .where(F.col("first") != F.col("last")).select("run", "first"))
+    return materialize(found.join(first, "run").where(place != F.col("first")).select("mark", "a", "b"), "long-repeats")
+
+
 def repeated_lines(docs: DataFrame, gram_words: int = GRAM_WORDS, guaranteed: int = GUARANTEED_WORDS) -> DataFrame:
     """mark and the positions (array ``gone``, from 0) of the lines to remove."""
     texts = _keyed(docs).where(F.col("text").isNotNull()).select("id", "mark", F.split("text", "\n", -1).alias("lines"))
@@ -60,6 +85,7 @@ def repeated_lines(docs: DataFrame, gram_words: int = GRAM_WORDS, guaranteed: in
     runs = (equal.withColumn("run", island).groupBy(*match, "run")
             .agg(F.sum("n").alias("n"), F.min("pos").alias("a"), F.max("pos").alias("b"))
             .where(F.col("n") >= gram_words))
+    runs = materialize(runs.select("mark", "a", "b"), "repeats").unionAll(_long_repeats(line, guaranteed))
     return (runs.select("mark", F.explode(F.sequence("a", "b")).alias("pos")).groupBy("mark")
             .agg(F.collect_set("pos").alias("gone")))
 

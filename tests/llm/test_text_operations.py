@@ -169,6 +169,18 @@ def test_repeated_runs_of_lines_go_and_single_short_lines_stay(spark):
     assert line_dedup.drop_repeated_lines(corpus(spark, [])).count() == 0
 
 
+def test_a_common_line_from_elsewhere_does_not_save_the_rest_of_a_repeated_run(spark):
+    rng = random.Random(14)
+    common = prose(rng, 24)
+    runs = [[common, prose(rng, 16), prose(rng, 14)] for _ in range(40)]
+    runs = [[r[1], r[0], r[2]] if i % 2 else r for i, r in enumerate(runs)]
+    texts = [common, *("\n".join([prose(rng, 30), *r, prose(rng, 30)]) for r in runs + runs)]
+    got = by_id(line_dedup.drop_repeated_lines(corpus(spark, texts)))
+    for i in range(41, 81):
+        lines = texts[i].split("\n")
+        assert got[i].text == lines[0] + "\n" + lines[-1]
+
+
 PATTERNS = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
             "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
 
