@@ -109,12 +109,16 @@ def disclosing_terms(docs: DataFrame, disclosure: float = DISCLOSURE, min_lines:
     pairs = materialize(pairs, "pairs")
     if pairs.isEmpty():
         return pairs.select("found", "term", F.lit(0.0).alias("share"))
-    # Frequencies over the lines of the whole corpus. Every task adds up its terms before they
-    # are shuffled, so what moves is vocabulary, not text.
-    everywhere = (docs.select(F.explode(F.split(F.lower("text"), "\n")).alias("line"))
-                  .select(F.explode(F.array_distinct(F.regexp_extract_all("line", F.lit(r"\p{L}{4,}"), F.lit(0)))).alias("term"))
-                  .groupBy("term").agg(F.count("*").alias("n_term")))
-    n_lines = F.lit(docs.agg(F.sum(F.size(F.split("text", "\n")))).first()[0])
+    # Frequencies over the distinct lines of the whole corpus: each of n copies counts 1/n. Only
+    # line hashes are shuffled to find copies, and every task adds up its terms before they move.
+    every = docs.select(F.explode(F.split("text", "\n")).alias("line")).withColumn("h", F.xxhash64("line"))
+    copies = materialize(every.groupBy("h").agg(F.count("*").alias("n")).where(F.col("n") > 1), "repeated-lines")
+    everywhere = (every.join(copies, "h", "left")
+                  .select((1 / F.coalesce("n", F.lit(1))).alias("part"), F.explode(F.array_distinct(
+                      F.regexp_extract_all(F.lower("line"), F.lit(r"\p{L}{4,}"), F.lit(0)))).alias("term"))
+                  .groupBy("term").agg(F.round(F.sum("part")).alias("n_term")))
+    n_copies = copies.agg(F.sum(F.col("n") - 1)).first()[0] or 0
+    n_lines = F.lit(docs.agg(F.sum(F.size(F.split("text", "\n")))).first()[0] - n_copies)
     share = (F.log2(F.col("n_both") * n_lines / (F.col("n_found") * F.col("n_term")))
              / F.log2(n_lines / F.col("n_found")))
     return (pairs.join(everywhere, "term")

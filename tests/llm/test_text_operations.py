@@ -220,6 +220,14 @@ def test_terms_that_identify_a_protected_value_go_too(spark):
     assert "zorblax" not in " ".join(clean).lower() and clean[0].startswith("[term] ") and clean[9] == texts[9]
 
 
+def test_copies_of_a_text_do_not_hide_its_telling_terms(spark):
+    rng = random.Random(13)
+    text = "\n".join(f"Zorblax writes from zo@mail.example {prose(rng, 5)}" for _ in range(3))
+    docs = corpus(spark, [text] * 40 + [prose(rng, 12) + " writes from home" for _ in range(60)])
+    terms = {r.term: r.share for r in personal_data.disclosing_terms(docs).collect()}
+    assert terms == {"zorblax": pytest.approx(1)}
+
+
 def test_text_statistics_equal_a_plain_count_and_rules_are_learned(spark):
     rng = random.Random(8)
     good = [prose(rng, rng.randint(30, 80)) for _ in range(60)]
