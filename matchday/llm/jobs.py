@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchday.llm import (bpe, decontamination, language_id, line_dedup, near_duplicates, passage_dedup,
-                          personal_data, quality_rules, token_counts, url_filters)
+from matchday.llm import (bpe, decontamination, exact_duplicates, language_id, line_dedup, near_duplicates, passage_dedup,
+                          personal_data, quality_rules, token_counts, url_filters, vector_clusters)
 from matchday.llm.tables import read_table
 
 URL_RULES = (
@@ -80,3 +80,13 @@ def repeated_passages_job(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks_job(spark: SparkSession, folder: str) -> DataFrame:
     """Find benchmark items inside documents."""
     return decontamination.find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def exact_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Group equal documents; the last of each group stays."""
+    return exact_duplicates.exact_duplicates(read_table(spark, folder, "documents"), keep="largest")
+
+
+def vector_clusters_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight clusters of the embedding vectors."""
+    return vector_clusters.cluster_vectors(read_table(spark, folder, "embeddings"), k=8, rounds=10, seed=3)
