@@ -46,41 +46,41 @@ def _count_if(cond: Column) -> Column:
     return F.count_if(cond).cast("long")
 
 
-def _side_measures(prefix: str, role: Column) -> list[Column]:
+def _flag(cond: Column) -> Column:
+    return F.when(cond, 1).otherwise(0)
+
+
+def team_measures() -> dict[str, Column]:
+    """What one team row adds to each number of the team's record."""
     pts = F.col("points")
-    return [
-        _count_if(role).alias(f"{prefix}_games_played"),
-        _count_if(role & (pts == 3)).alias(f"{prefix}_wins"),
-        _count_if(role & (pts == 0)).alias(f"{prefix}_losses"),
-        _count_if(role & (pts == 1)).alias(f"{prefix}_draws"),
-        F.sum(F.when(role, F.col("scored")).otherwise(0.0)).alias(f"{prefix}_scored"),
-        F.sum(F.when(role, F.col("conceded")).otherwise(0.0)).alias(f"{prefix}_conceded"),
-        F.sum(F.when(role, pts).otherwise(0)).cast("long").alias(f"{prefix}_points"),
-    ]
+    out = {"games_played": F.lit(1), "total_points": pts, "wins": _flag(pts == 3), "losses": _flag(pts == 0),
+           "draws": _flag(pts == 1), "total_scored": F.col("scored"), "total_conceded": F.col("conceded")}
+    for prefix, number in (("home", 1), ("away", 2)):
+        role = F.col("game_role") == number
+        out |= {f"{prefix}_games_played": _flag(role), f"{prefix}_wins": _flag(role & (pts == 3)),
+                f"{prefix}_losses": _flag(role & (pts == 0)), f"{prefix}_draws": _flag(role & (pts == 1)),
+                f"{prefix}_scored": F.when(role, F.col("scored")).otherwise(0.0),
+                f"{prefix}_conceded": F.when(role, F.col("conceded")).otherwise(0.0),
+                f"{prefix}_points": F.when(role, pts).otherwise(0)}
+    return out
 
 
 def league_table(fact_team_match: DataFrame, dim_teams: DataFrame) -> DataFrame:
     """Overall, home and away record per team. Win, loss and draw are 3, 0 and 1 points."""
-    pts = F.col("points")
-    rows = fact_team_match.groupBy("team_id").agg(
-        F.count(F.lit(1)).alias("games_played"),
-        F.sum(pts).cast("long").alias("total_points"),
-        _count_if(pts == 3).alias("wins"),
-        _count_if(pts == 0).alias("losses"),
-        _count_if(pts == 1).alias("draws"),
-        F.sum("scored").alias("total_scored"),
-        F.sum("conceded").alias("total_conceded"),
-        *_side_measures("home", F.col("game_role") == 1),
-        *_side_measures("away", F.col("game_role") == 2),
-    )
+    return label_league_table(
+        fact_team_match.groupBy("team_id").agg(*(F.sum(m).alias(name) for name, m in team_measures().items())), dim_teams)
+
+
+def label_league_table(records: DataFrame, dim_teams: DataFrame) -> DataFrame:
+    """Team records by ``team_id`` with the names of team and league."""
     labels = dim_teams.select("team_id", "team_name",
                               F.col("league_name").alias("formal_league_name"),
                               "country_name", F.col("short_name").alias("short_league_name"))
-    return rows.join(labels, "team_id", "left").select(*LEAGUE_TABLE_COLUMNS)
+    return records.join(labels, "team_id", "left").select(*LEAGUE_TABLE_COLUMNS)
 
 
-def _player_games(fact_player_match: DataFrame) -> DataFrame:
-    """Facts rolled up to (player, team, game), with per-role measures and role flags.
+def player_games(fact_player_match: DataFrame, *keys: str) -> DataFrame:
+    """Facts rolled up to player, team and game (``keys``), with per-role measures and role flags.
 
     Rolling up to games first turns the distinct game counts of
     :func:`player_rollup` into plain counts (no row-multiplying expand). Both
@@ -95,22 +95,25 @@ def _player_games(fact_player_match: DataFrame) -> DataFrame:
                  for m in PLAYER_MEASURES]
         aggs.append(F.max(is_role).alias(f"_is_{suffix}"))
     aggs.append(F.max(role.isin("Starter", "Sub")).alias("_involved"))
-    return fact_player_match.groupBy("player_id", "team_id", "game_id").agg(*aggs)
+    return fact_player_match.groupBy(*keys).agg(*aggs)
+
+
+def player_measures() -> dict[str, Column]:
+    """What one row of :func:`player_games` adds to each number of the player's totals."""
+    has_game = F.col("game_id").isNotNull()
+    out = {f"total_{m}": F.col(m) for m in PLAYER_MEASURES}
+    out |= {"total_squads_made": _flag(has_game), "total_match_involvements": _flag(has_game & F.col("_involved"))}
+    for _, suffix, games in PLAYER_ROLES:
+        out |= {f"{m}_when_{suffix}": F.col(f"{m}_when_{suffix}") for m in PLAYER_MEASURES}
+        out[games] = _flag(has_game & F.col(f"_is_{suffix}"))
+    return out
 
 
 def player_rollup(fact_player_match: DataFrame) -> DataFrame:
     """Totals and role splits per (player, team) in one pass."""
-    games = _player_games(fact_player_match)
-    has_game = F.col("game_id").isNotNull()
-    aggs: list[Column] = [F.coalesce(F.sum(m), F.lit(0)).cast("long").alias(f"total_{m}")
-                          for m in PLAYER_MEASURES]
-    aggs += [_count_if(has_game).alias("total_squads_made"),
-             _count_if(has_game & F.col("_involved")).alias("total_match_involvements")]
-    for _, suffix, games_col in PLAYER_ROLES:
-        aggs += [F.coalesce(F.sum(f"{m}_when_{suffix}"), F.lit(0)).cast("long").alias(f"{m}_when_{suffix}")
-                 for m in PLAYER_MEASURES]
-        aggs.append(_count_if(has_game & F.col(f"_is_{suffix}")).alias(games_col))
-    return games.groupBy("player_id", "team_id").agg(*aggs)
+    games = player_games(fact_player_match, "player_id", "team_id", "game_id")
+    return games.groupBy("player_id", "team_id").agg(
+        *(F.coalesce(F.sum(m), F.lit(0)).cast("long").alias(name) for name, m in player_measures().items()))
 
 
 def player_totals(fact_player_match: DataFrame) -> DataFrame:
@@ -136,8 +139,12 @@ def _share(role_goals: str) -> Column:
 def player_summary(fact_player_match: DataFrame, dim_players: DataFrame,
                    dim_teams: DataFrame) -> DataFrame:
     """Totals, role splits, per-90 rates, goal shares by role, and labels per player and team."""
-    r = player_rollup(fact_player_match)
-    r = (r.withColumn("goals_per_90", _per_90(F.col("total_goals")))
+    return summarise_players(player_rollup(fact_player_match), dim_players, dim_teams)
+
+
+def summarise_players(totals: DataFrame, dim_players: DataFrame, dim_teams: DataFrame) -> DataFrame:
+    """Rates, shares and labels for the totals of :func:`player_rollup`."""
+    r = (totals.withColumn("goals_per_90", _per_90(F.col("total_goals")))
           .withColumn("assists_per_90", _per_90(F.col("total_assists")))
           .withColumn("goal_contribution_per_90",
                       _per_90(F.col("total_goals") + F.col("total_assists")))
@@ -175,32 +182,32 @@ def manager_results(fact_match: DataFrame) -> DataFrame:
     return fact_match.select("game_id", F.inline(both))
 
 
+def manager_measures() -> dict[str, Column]:
+    """What one result adds to the manager's counts, overall and at home and away."""
+    r, out = F.col("result"), {}
+    for prefix, cond in (("total_", F.lit(True)), ("home_", F.col("side") == "home"), ("away_", F.col("side") == "away")):
+        out |= {f"{prefix}games_played": _flag(cond), f"_{prefix}w": _flag(cond & (r == "win")),
+                f"_{prefix}l": _flag(cond & (r == "loss")), f"_{prefix}d": _flag(cond & (r == "draw"))}
+    return out
+
+
 def manager_summary(results: DataFrame, dim_teams: DataFrame, dim_managers: DataFrame) -> DataFrame:
     """Games and result percentages per (manager, team), overall and at home and away."""
-    r = F.col("result")
-
-    def block(prefix: str, cond: Column) -> list[Column]:
-        games = _count_if(cond)
-        return [games.alias(f"{prefix}games_played"),
-                _count_if(cond & (r == "win")).alias(f"_{prefix}w"),
-                _count_if(cond & (r == "loss")).alias(f"_{prefix}l"),
-                _count_if(cond & (r == "draw")).alias(f"_{prefix}d")]
+    return summarise_managers(results.groupBy("manager_id", "team_id").agg(
+        *(F.sum(m).alias(name) for name, m in manager_measures().items())), dim_teams, dim_managers)
 
-    everything = F.lit(True)
-    g = results.groupBy("manager_id", "team_id").agg(
-        *block("total_", everything),
-        *block("home_", F.col("side") == "home"),
-        *block("away_", F.col("side") == "away"))
 
+def summarise_managers(counts: DataFrame, dim_teams: DataFrame, dim_managers: DataFrame) -> DataFrame:
+    """Percentages and labels for a manager's counts at a team."""
     def pcts(prefix: str, out: str) -> list[Column]:
         d = F.col(f"{prefix}games_played")
         return [T.half_up_percent(F.col(f"_{prefix}w"), d).alias(f"{out}games_won_pct"),
                 T.half_up_percent(F.col(f"_{prefix}l"), d).alias(f"{out}games_lost_pct"),
                 T.half_up_percent(F.col(f"_{prefix}d"), d).alias(f"{out}games_drawn_pct")]
 
-    g = g.select("manager_id", "team_id", "total_games_played", *pcts("total_", ""),
-                 "home_games_played", *pcts("home_", "home_"),
-                 "away_games_played", *pcts("away_", "away_"))
+    g = counts.select("manager_id", "team_id", "total_games_played", *pcts("total_", ""),
+                      "home_games_played", *pcts("home_", "home_"),
+                      "away_games_played", *pcts("away_", "away_"))
     teams = dim_teams.select("team_id", "team_name", "league_name", "country_name", "short_name")
     managers = dim_managers.select("manager_id", "manager_name")
     return (g.join(teams, "team_id", "left").join(managers, "manager_id", "left")

@@ -40,15 +40,15 @@ def manager_lookup(dim_managers: DataFrame, prefix: str) -> DataFrame:
                                F.col("manager_id").alias(f"{prefix}_manager_id"))
 
 
-def _join_team(df: DataFrame, dim_teams: DataFrame, prefix: str, team: Column,
-               league: Column) -> DataFrame:
+def join_team(df: DataFrame, dim_teams: DataFrame, prefix: str, team: Column,
+              league: Column) -> DataFrame:
     lk = team_lookup(dim_teams, prefix)
     left = df.withColumn("_t", T.fold(team)).withColumn("_l", T.fold(league))
     cond = (F.col("_t") == F.col(f"{prefix}_tk")) & F.col("_l").eqNullSafe(F.col(f"{prefix}_lk"))
     return left.join(lk, cond, "left").drop("_t", "_l", f"{prefix}_tk", f"{prefix}_lk")
 
 
-def _join_manager(df: DataFrame, dim_managers: DataFrame, prefix: str, manager: Column) -> DataFrame:
+def join_manager(df: DataFrame, dim_managers: DataFrame, prefix: str, manager: Column) -> DataFrame:
     lk = manager_lookup(dim_managers, prefix)
     left = df.withColumn("_m", T.fold(T.drop_label(manager, T.MANAGER_LABEL)))
     return (left.join(lk, F.col("_m") == F.col(f"{prefix}_mk"), "left")
@@ -66,10 +66,10 @@ def fact_match(games: DataFrame, dim_teams: DataFrame, dim_managers: DataFrame,
 
     ``games`` is the played matches with ``game_id`` (see ``number_games``).
     """
-    df = _join_team(games, dim_teams, "home", F.col("home_team_name"), F.col("league_name"))
-    df = _join_team(df, dim_teams, "away", F.col("away_team_name"), F.col("league_name"))
-    df = _join_manager(df, dim_managers, "home", F.col("home_team_manager"))
-    df = _join_manager(df, dim_managers, "away", F.col("away_team_manager"))
+    df = join_team(games, dim_teams, "home", F.col("home_team_name"), F.col("league_name"))
+    df = join_team(df, dim_teams, "away", F.col("away_team_name"), F.col("league_name"))
+    df = join_manager(df, dim_managers, "home", F.col("home_team_manager"))
+    df = join_manager(df, dim_managers, "away", F.col("away_team_manager"))
     venues = dim_venues.select(T.fold("venue_name").alias("_vk"), "venue_id")
     df = (df.withColumn("_v", T.fold("venue"))
           .join(venues, F.col("_v") == F.col("_vk"), "left").drop("_v", "_vk"))
@@ -86,8 +86,8 @@ def attach_game_ids(played: DataFrame, dim_match: DataFrame) -> DataFrame:
     return played.join(dim_match, "match_id", "left")
 
 
-def team_match_rows(games: DataFrame, dim_teams: DataFrame) -> DataFrame:
-    """Two mirrored rows per played match, keyed to teams, before numbering."""
+def team_sides(played: DataFrame, *keep: str) -> DataFrame:
+    """Two mirrored rows per played match with the team's name and points, and the columns ``keep``."""
     both = F.array(
         F.struct(F.lit(1).alias("game_role"), F.col("home_team_name").alias("team_name"),
                  F.col("home_team_score").alias("scored"), F.col("away_team_score").alias("conceded"),
@@ -97,12 +97,18 @@ def team_match_rows(games: DataFrame, dim_teams: DataFrame) -> DataFrame:
                  F.col("away_team_score").alias("scored"), F.col("home_team_score").alias("conceded"),
                  F.col("away_team_possession").alias("possession"),
                  F.col("away_team_formation").alias("formation")))
-    rows = games.select("game_id", "match_id", "played_on", "league_name", F.inline(both))
-    rows = _join_team(rows, dim_teams, "t", F.col("team_name"), F.col("league_name"))
+    return (played.select(*keep, "match_id", "played_on", "league_name", F.inline(both))
+            .withColumn("points", T.points(F.col("scored"), F.col("conceded"))))
+
+
+def team_match_rows(games: DataFrame, dim_teams: DataFrame) -> DataFrame:
+    """Two mirrored rows per played match, keyed to teams, before numbering."""
+    rows = team_sides(games, "game_id")
+    rows = join_team(rows, dim_teams, "t", F.col("team_name"), F.col("league_name"))
     return rows.select(
         "game_id", F.col("t_team_id").alias("team_id"), "scored", "conceded", "possession",
         T.drop_label("formation", T.FORMATION_LABEL).alias("formation"),
-        "game_role", T.points(F.col("scored"), F.col("conceded")).alias("points"), "played_on", "match_id")
+        "game_role", "points", "played_on", "match_id")
 
 
 def _game_order() -> list[Column]:
@@ -174,21 +180,29 @@ def fact_player_match(players: DataFrame, staged: DataFrame, dim_match: DataFram
     match_info = (staged.select("match_id", "league_name")
                   .join(dim_match, "match_id", "left"))
     df = players.join(match_info, "match_id", "left")
+    df = join_player(df.withColumn("_p", T.fold("player_name")).withColumn("_pt", T.fold("team_name")), dim_players)
+    df = join_team(df, dim_teams, "t", F.col("team_name"), F.col("league_name"))
+    return df.select("player_id", "game_id", F.col("t_team_id").alias("team_id"), "shirt_number", *appearance_columns())
+
+
+def join_player(df: DataFrame, dim_players: DataFrame) -> DataFrame:
+    """Add ``player_id`` by folded name ``_p``, folded team ``_pt`` and shirt text."""
     pk = dim_players.select(T.fold("player_name").alias("_pk"), T.fold("team_name").alias("_ptk"),
                             F.col("team_number").alias("_pn"), "player_id")
-    df = (df.withColumn("_p", T.fold("player_name")).withColumn("_pt", T.fold("team_name"))
-          .join(pk, (F.col("_p").eqNullSafe(F.col("_pk"))) & (F.col("_pt").eqNullSafe(F.col("_ptk"))) &
-                (F.col("team_number").eqNullSafe(F.col("_pn"))), "left"))
-    df = _join_team(df, dim_teams, "t", F.col("team_name"), F.col("league_name"))
-    return df.select(
-        "player_id", "game_id", F.col("t_team_id").alias("team_id"), "shirt_number",
+    return df.join(pk, (F.col("_p").eqNullSafe(F.col("_pk"))) & (F.col("_pt").eqNullSafe(F.col("_ptk"))) &
+                   (F.col("team_number").eqNullSafe(F.col("_pn"))), "left")
+
+
+def appearance_columns() -> list[Column]:
+    """Measures, status and role of a staged player row."""
+    return [
         F.col("yellow_cards").try_cast("int").alias("yellow_cards"),
         F.col("red_cards").try_cast("int").alias("red_cards"),
         F.col("goals_count").cast("int").alias("goals"),
         F.col("assists_count").cast("int").alias("assists"),
         F.col("minutes_played").try_cast("int").alias("minutes_played"),
         F.col("player_status").alias("player_match_status"),
-        role_of(F.col("player_status")).alias("player_match_role"))
+        role_of(F.col("player_status")).alias("player_match_role")]
 
 
 def attendance_by_home_team(fact_match_df: DataFrame, dim_teams: DataFrame) -> DataFrame:

@@ -109,13 +109,12 @@ def match_state(copies: DataFrame) -> DataFrame:
     of copies merge into the state of their union; streaming staging relies on this.
     """
     s = _parsed_sides(copies)
-    typed, merged = [], []
+    typed = []
     for side in ("home", "away"):
         values = {"name": F.col(f"{side}.name"), "manager": F.col(f"{side}.manager"),
                   "formation": F.col(f"{side}.formation"), "score": T.score_value(f"{side}.score"),
                   "possession": T.possession_fraction(f"{side}.possession")}
         typed += [F.when(F.col(f"has_{side}"), v).alias(f"{side}_team_{field}") for field, v in values.items()]
-        merged += [f"{side}_team_{field}" for field in values]
     doc = F.col("doc")
     unscored = ((F.col("has_home") & T.score_value("home.score").isNull()) |
                 (F.col("has_away") & T.score_value("away.score").isNull()))
@@ -123,10 +122,14 @@ def match_state(copies: DataFrame) -> DataFrame:
               doc.getItem("League_Name").alias("league_name"), doc.getItem("venue").alias("venue"),
               T.attendance_value(doc.getItem("attendance")).alias("attendance"),
               (F.col("has_home") | F.col("has_away")).alias("_has_side")]
-    merged += ["was_game_postponed", "played_on", "league_name", "venue", "attendance", "_has_side"]
     # Only the typed values are grouped: maxima of texts sort their rows, which must not
     # carry whole documents.
-    return s.select("match_id", *typed).groupBy("match_id").agg(*(F.max(c).alias(c) for c in merged))
+    return merge_match_states(s.select("match_id", *typed))
+
+
+def merge_match_states(states: DataFrame) -> DataFrame:
+    """One state per match from several, or from the typed values of its copies."""
+    return states.groupBy("match_id").agg(*(F.max(c).alias(c) for c in states.columns if c != "match_id"))
 
 
 def finish_match_state(state: DataFrame) -> DataFrame:
@@ -178,19 +181,19 @@ def latest_documents(copies: DataFrame) -> DataFrame:
     """The latest copy of each match: ``match_id`` and its two side texts.
 
     ``max_by`` keeps only the winning payload per match, and its partial aggregation
-    runs before the shuffle.
+    runs before the shuffle. ``loaded`` (load time, file name, position) tells which copy it is.
     """
     payload = F.struct(F.col("doc").getItem("home_team").alias("home_team"),
                        F.col("doc").getItem("away_team").alias("away_team"))
     return (copies.where(F.col("match_id").isNotNull())
             .groupBy("match_id")
-            .agg(F.max_by(payload, _copy_rank()).alias("d"))
-            .select("match_id", "d.home_team", "d.away_team"))
+            .agg(F.max_by(payload, _copy_rank()).alias("d"), F.max(_copy_rank()).alias("loaded"))
+            .select("match_id", "d.home_team", "d.away_team", "loaded"))
 
 
 def latest_state(copies: DataFrame) -> DataFrame:
     """Per match id, the latest copy's side texts (see :func:`latest_documents`)."""
-    return latest_documents(copies)
+    return latest_documents(copies).drop("loaded")
 
 
 def player_records(raw_files: DataFrame) -> DataFrame:

@@ -279,6 +279,11 @@ def match_documents_job(spark: SparkSession, root: str) -> DataFrame:
     return Dm.match_documents(_fragments(spark, root, materialise=True))
 
 
+def player_plus_minus_job(spark: SparkSession, root: str) -> DataFrame:
+    from matchday.operators.pitch_time import player_plus_minus
+    return player_plus_minus(_fragments(spark, root, materialise=True))
+
+
 # Ingest, ledger and batch files ------------------------------------------------------
 
 def _now():
@@ -403,6 +408,18 @@ def build_warehouse_job(spark: SparkSession, root: str) -> DataFrame:
     return build_warehouse(tables.raw_files(spark, root), run_folder(spark, "warehouse"))
 
 
+def refresh_marts_job(spark: SparkSession, root: str, since: str = "2023-04-01 00:00:00") -> DataFrame:
+    """Marts of the files loaded before ``since`` (UTC), then refreshed with all later loads."""
+    from pyspark.sql import functions as F
+
+    from matchday.plans.extraction import run_folder
+    from matchday.plans.refresh import refresh_marts
+    raw, folder = tables.raw_files(spark, root), run_folder(spark, "marts")
+    early = F.col("load_timestamp") < F.to_timestamp(F.lit(f"{since}+00:00"))
+    refresh_marts(raw.where(early), folder)
+    return refresh_marts(raw.where(~early), folder)
+
+
 def warehouse_catalog_job(spark: SparkSession, root: str) -> DataFrame:
     """Publish the warehouse under lasting names and list what another session finds."""
     from matchday.plans.extraction import run_folder
