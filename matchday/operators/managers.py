@@ -13,10 +13,16 @@ from pyspark.sql import functions as F
 
 from matchday.functions import text as T
 from matchday.functions.numbering import groups_fit_one_task, number_large, number_within_groups
+from matchday.operators.aggregates import player_games
+from matchday.operators.dimensions import team_sides
+from matchday.sources.scratch import stored
 
 
 def _manager_rows(played: DataFrame) -> DataFrame:
-    """One row per played match and side with a named manager, with folded team keys."""
+    """One row per played match and side with a named manager, with folded team keys.
+
+    The spelling of team and league is added last, see :func:`_with_names`.
+    """
     both = F.array(*(
         F.struct(F.col(f"{us}_team_name").alias("team_name"), F.col(f"{us}_team_manager").alias("manager"),
                  T.points(F.col(f"{us}_team_score"), F.col(f"{them}_team_score")).alias("points"))
@@ -30,6 +36,8 @@ def _manager_rows(played: DataFrame) -> DataFrame:
 
 TEAM_KEYS = ("_tk", "_lk")
 
+SPELL_COLUMNS = (*TEAM_KEYS, "match_id", "played_on", "manager_name", "changed", "spell", "points")
+
 CHANGE_COLUMNS = ("team_name", "league_name", "match_id", "played_on", "manager_name",
                   "changed", "spell")
 
@@ -39,8 +47,7 @@ def _match_order() -> list:
 
 
 def _changes_in_one_task_per_team(rows: DataFrame) -> DataFrame:
-    team = Window.partitionBy(*TEAM_KEYS)
-    ordered = team.orderBy(*_match_order())
+    ordered = Window.partitionBy(*TEAM_KEYS).orderBy(*_match_order())
     running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     previous = F.lag("manager_name").over(ordered)
     changed = F.when(F.row_number().over(ordered) == 1, 0).when(
@@ -48,9 +55,7 @@ def _changes_in_one_task_per_team(rows: DataFrame) -> DataFrame:
     return (rows
             .withColumn("changed", changed)
             .withColumn("spell", F.sum("changed").over(running).cast("long"))
-            .select(F.min("team_name").over(team).alias("team_name"),
-                    F.min("league_name").over(team).alias("league_name"),
-                    "match_id", "played_on", "manager_name", "changed", "spell", "points"))
+            .select(*SPELL_COLUMNS))
 
 
 def _changes_split_over_tasks(rows: DataFrame) -> DataFrame:
@@ -74,14 +79,15 @@ def _changes_split_over_tasks(rows: DataFrame) -> DataFrame:
     ranked = number_within_groups(flagged, keys + ["changed"], [F.col("_seq")], "_flag_seq")
     spell = F.when(F.col("changed") == 1, F.col("_flag_seq")).otherwise(
         F.col("_seq") - F.col("_flag_seq"))
-    names = (rows.groupBy(*keys)
-             .agg(F.min("team_name").alias("_team_name"), F.min("league_name").alias("_league_name"))
-             .withColumnRenamed("_tk", "_ntk").withColumnRenamed("_lk", "_nlk"))
-    on_team = F.col("_tk").eqNullSafe(F.col("_ntk")) & F.col("_lk").eqNullSafe(F.col("_nlk"))
-    return (ranked.withColumn("spell", spell.cast("long"))
-            .join(names, on_team)
-            .select(F.col("_team_name").alias("team_name"), F.col("_league_name").alias("league_name"),
-                    "match_id", "played_on", "manager_name", "changed", "spell", "points"))
+    return ranked.withColumn("spell", spell.cast("long")).select(*SPELL_COLUMNS)
+
+
+def _with_names(rows: DataFrame, played: DataFrame) -> DataFrame:
+    """Team and league as the team dimension spells them, which counts matches without a manager too."""
+    names = (team_sides(played).groupBy(T.fold("team_name").alias("_ntk"), T.fold("league_name").alias("_nlk"))
+             .agg(F.min("team_name").alias("team_name"), F.min("league_name").alias("league_name")))
+    return rows.join(names, F.col("_tk").eqNullSafe(F.col("_ntk")) & F.col("_lk").eqNullSafe(F.col("_nlk"))).select(
+        "team_name", "league_name", *(c for c in SPELL_COLUMNS if c not in TEAM_KEYS))
 
 
 def manager_matches(played: DataFrame, max_group_rows: int | None = None,
@@ -96,8 +102,8 @@ def manager_matches(played: DataFrame, max_group_rows: int | None = None,
     rows = _manager_rows(played)
     bound = None if played_rows is None else 2 * played_rows
     if groups_fit_one_task(rows, list(TEAM_KEYS), max_group_rows, bound):
-        return _changes_in_one_task_per_team(rows)
-    return _changes_split_over_tasks(rows)
+        return _with_names(_changes_in_one_task_per_team(rows), played)
+    return _with_names(_changes_split_over_tasks(rows), played)
 
 
 def manager_changes(played: DataFrame, max_group_rows: int | None = None,
@@ -173,3 +179,37 @@ def team_manager_history(spells: DataFrame, dim_teams: DataFrame,
     return (number_large(s, order, "team_manager_id")
             .select("team_manager_id", "team_id", "manager_id", "effective_date", "end_date",
                     "is_current"))
+
+
+def tenure_at(dates: DataFrame, history: DataFrame) -> DataFrame:
+    """The tenure that holds at each (team_id, played_on): the manager in charge on that day.
+
+    Tenures are cut into the years they touch, so a team and year meet in a task rather than
+    all of a team's tenures and matches. Open tenures end with the last date asked for. Dates
+    outside every tenure give no row.
+    """
+    asked = stored(dates.where(F.col("team_id").isNotNull() & F.col("played_on").isNotNull())
+                   .select("team_id", "played_on", F.year("played_on").alias("year")).distinct(), "team-dates")
+    last = F.lit(asked.agg(F.max("year")).first()[0])
+    cut = (history.where(F.year("effective_date") <= last)
+           .select("team_id", "team_manager_id", "manager_id", "effective_date", "end_date",
+                   F.explode(F.sequence(F.year("effective_date"), F.least(F.year("end_date"), last))).alias("year")))
+    return (asked.join(cut, ["team_id", "year"])
+            .where((F.col("effective_date") <= F.col("played_on")) & (F.col("played_on") < F.col("end_date")))
+            .select("team_id", "played_on", "team_manager_id", "manager_id"))
+
+
+def players_by_manager(fact_player_match: DataFrame, games: DataFrame, history: DataFrame) -> DataFrame:
+    """Each player's totals at a team under each tenure of a manager.
+
+    ``games`` gives the date of each ``game_id``. Matches without a date or outside every
+    tenure form a group with NULL keys.
+    """
+    rows = (fact_player_match.where(F.col("game_id").isNotNull())
+            .join(games.select("game_id", "played_on"), "game_id", "left"))
+    in_charge = tenure_at(rows.select("team_id", "played_on"), history)
+    keys = ("player_id", "team_id", "team_manager_id", "manager_id")
+    per_game = player_games(rows.join(in_charge, ["team_id", "played_on"], "left"), *keys, "game_id")
+    sums = {"squad_matches": F.lit(1), "matches_played": F.col("_involved").cast("int"), **{
+        m: F.col(m) for m in ("minutes_played", "goals", "assists", "yellow_cards", "red_cards")}}
+    return per_game.groupBy(*keys).agg(*(F.coalesce(F.sum(m), F.lit(0)).cast("long").alias(name) for name, m in sums.items()))

@@ -341,14 +341,15 @@ _manager_rows AS (
     SELECT match_id, played_on, league_name, away_team_name, away_team_manager FROM _played
 ),
 _manager_marks AS (
-    SELECT *, upper(trim(replace(manager, 'Manager: ', ''))) AS manager_name,
-           lower(rtrim(team_name)) AS tk, lower(rtrim(league_name)) AS lk
-    FROM _manager_rows WHERE manager IS NOT NULL
+    SELECT * EXCLUDE (team_name, league_name), upper(trim(replace(manager, 'Manager: ', ''))) AS manager_name
+    FROM (SELECT *, lower(rtrim(team_name)) AS tk, lower(rtrim(league_name)) AS lk,
+                 min(team_name) OVER (PARTITION BY lower(rtrim(team_name)), lower(rtrim(league_name))) AS team,
+                 min(league_name) OVER (PARTITION BY lower(rtrim(team_name)), lower(rtrim(league_name))) AS league
+          FROM _manager_rows)
+    WHERE manager IS NOT NULL
 ),
 _manager_changes AS (
-    SELECT min(team_name) OVER (PARTITION BY tk, lk) AS team_name,
-           min(league_name) OVER (PARTITION BY tk, lk) AS league_name,
-           match_id, played_on, manager_name, changed,
+    SELECT team AS team_name, league AS league_name, match_id, played_on, manager_name, changed,
            sum(changed) OVER (PARTITION BY tk, lk ORDER BY played_on ASC NULLS FIRST, match_id
                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS spell
     FROM (SELECT *, CASE WHEN row_number() OVER w = 1 THEN 0

@@ -128,12 +128,52 @@ def league_table_from_raw_job(spark: SparkSession, root: str) -> DataFrame:
     return league_table_from_raw(tables.raw_files(spark, root))
 
 
-def league_standings_job(spark: SparkSession, root: str) -> DataFrame:
-    """Standings over all seasons: matches of the loaded files and of the fetched pages."""
+def _all_matches(spark: SparkSession, root: str) -> Warehouse:
+    """One warehouse over the matches of the loaded files and of the fetched pages."""
     from matchday.operators.documents import as_raw_files, match_documents
     pages = match_documents(_fragments(spark, root, materialise=True))
-    raw = tables.raw_files(spark, root).select("file_name", "json_body", "load_timestamp")
-    return Warehouse(raw.unionByName(as_raw_files(pages, _now()))).league_standings
+    return Warehouse(tables.raw_files(spark, root).unionByName(as_raw_files(pages, _now())))
+
+
+def league_standings_job(spark: SparkSession, root: str) -> DataFrame:
+    """Standings over all seasons."""
+    return _all_matches(spark, root).league_standings
+
+
+def standings_history_job(spark: SparkSession, root: str) -> DataFrame:
+    from matchday.operators.standings import standings_history
+    wh = _all_matches(spark, root)
+    return standings_history(wh.team_rows(), wh.dim_teams)
+
+
+def settle_ties_job(spark: SparkSession, root: str) -> DataFrame:
+    from matchday.operators.standings import settle_ties
+    wh = _all_matches(spark, root)
+    return settle_ties(wh.league_standings, wh.played_matches, wh.dim_teams)
+
+
+def team_strength_job(spark: SparkSession, root: str) -> DataFrame:
+    from matchday.operators.strength import team_strength
+    return team_strength(_all_matches(spark, root).played_matches)
+
+
+def attendance_profile_job(spark: SparkSession, root: str) -> DataFrame:
+    """Profile of all matches from monthly summaries that are stored first."""
+    from matchday.operators import attendance as At
+    from matchday.sources.scratch import stored
+    return At.attendance_profile(stored(At.monthly_attendance(_all_matches(spark, root).played_matches), "monthly-attendance"))
+
+
+def players_by_manager_job(spark: SparkSession, root: str) -> DataFrame:
+    from matchday.operators.managers import players_by_manager
+    wh = _wh(spark, root)
+    return players_by_manager(wh.fact_player_match, wh.games, wh.team_manager_history)
+
+
+def resolve_players_job(spark: SparkSession, root: str) -> DataFrame:
+    from matchday.operators.persons import resolve_players
+    wh = _wh(spark, root)
+    return resolve_players(wh.dim_players, wh.stage_players)
 
 
 def manager_impact_job(spark: SparkSession, root: str) -> DataFrame:

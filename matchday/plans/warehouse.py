@@ -132,7 +132,7 @@ class Warehouse:
     def team_manager_history(self) -> DataFrame:
         return M.team_manager_history(self.manager_spells, self.dim_teams, self.dim_managers)
 
-    def _team_rows(self) -> DataFrame:
+    def team_rows(self) -> DataFrame:
         """Team rows for aggregates: the built fact when there is one, else unnumbered rows.
 
         The league table needs neither the game key nor the fact row numbers, so a
@@ -145,11 +145,11 @@ class Warehouse:
 
     @cached_property
     def league_table(self) -> DataFrame:
-        return A.league_table(self._team_rows(), self.dim_teams)
+        return A.league_table(self.team_rows(), self.dim_teams)
 
     @cached_property
     def league_standings(self) -> DataFrame:
-        return A.league_standings(self._team_rows(), self.dim_teams)
+        return A.league_standings(self.team_rows(), self.dim_teams)
 
     @cached_property
     def player_availability(self) -> DataFrame:
