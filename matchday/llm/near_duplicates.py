@@ -2,10 +2,10 @@
 
 Both the smallest and the largest value of each permutation are kept, so 32 hash functions
 give 64 signature values. Documents that agree in a whole band of values share a bucket.
-Documents with equal shingle sets are one class from the start. Within a bucket, members
-first meet a few chosen centres, which joins large groups with little work. What then still
-lies in different groups is searched in full: two sets can only be similar if they share one
-of their rarest shingles, and every pair that does is compared.
+Documents with equal shingle sets are one class from the start. Within a bucket, all members
+first meet one of them, which joins most groups with little work. Buckets that then still hold
+several groups are compared in full: their members are dealt out in squares, and one matrix
+product gives what every two members of a square have in common.
 """
 
 from __future__ import annotations
@@ -24,13 +24,11 @@ from matchday.llm.text_arrays import Words, mix, pieces
 HASHES = 32
 # Sixteen bands of four values: a pair with similarity 0.85 is missed once in 100,000.
 BAND_ROWS = 4
-# Comparison with centres ends after so many rounds in a row that found no new link.
-QUIET_ROUNDS = 2
-# Shingles are counted in so many slots to tell rare ones from common ones: 16 MB for a task.
-SLOT_BITS = 22
-SLOT_PARTS = 64
-# Holders of one shingle that meet in a task at once; more are dealt out in squares.
-SQUARE = 1_000
+# Members of a bucket, and their shingles together, that fill one side of a square.
+SIDE_MEMBERS = 2_000
+SIDE_SHINGLES = 1 << 21
+# Shingles that one matrix product covers.
+COLUMNS = 2_048
 
 _rng = np.random.default_rng(7)
 _FLIP = _rng.integers(0, 2**64, (HASHES, 1), dtype=np.uint64)
@@ -116,85 +114,77 @@ def confirmed(pairs: DataFrame, texts: DataFrame, words: int, similarity: tuple[
     return joined.select("a", "b", "text_a", "text_b").mapInArrow(run, f"a {id_type}, b {id_type}, linked boolean")
 
 
-def _slots(shingles: np.ndarray) -> np.ndarray:
-    return (shingles >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
-
-
-def shingle_counts(texts: DataFrame, words: int) -> np.ndarray:
-    """How many shingles fall into each slot, over all texts."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n = np.zeros(1 << SLOT_BITS, np.uint32)
-        for batch in pieces(batches):
-            found, times = np.unique(_slots(np.concatenate(shingle_sets(batch.column("text"), words))), return_counts=True)
-            n[found] += times.astype(np.uint32)
-        yield pa.record_batch([pa.array(range(SLOT_PARTS), pa.int32()),
-                               pa.array([part.tobytes() for part in np.split(n, SLOT_PARTS)], pa.binary())], ["part", "n"])
-
-    def add(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n = np.zeros((1 << SLOT_BITS) // SLOT_PARTS, np.uint32)
-        for batch in batches:
-            for part in batch.column("n"):
-                n += np.frombuffer(part.as_py(), np.uint32)
-        yield pa.record_batch([pa.array([key[0].as_py()], pa.int32()), pa.array([n.tobytes()], pa.binary())], ["part", "n"])
-
-    schema = "part int, n binary"
-    rows = texts.select("text").mapInArrow(count, schema).groupBy("part").applyInArrow(add, schema).collect()
-    parts = {r.part: np.frombuffer(r.n, np.uint32) for r in rows}
-    none = np.zeros((1 << SLOT_BITS) // SLOT_PARTS, np.uint32)
-    return np.concatenate([parts.get(k, none) for k in range(SLOT_PARTS)])
-
-
-def rare_shingles(texts: DataFrame, words: int, similarity: tuple[int, int]) -> DataFrame:
-    """rep, component, size of the set, and its rarest shingles with their place in that order.
-
-    The order is the same for all texts. A similar set of at most this size holds one of the
-    shingles given: without them, too few are left.
-    """
-    least, of = similarity
-    counts = texts.sparkSession.sparkContext.broadcast(shingle_counts(texts, words))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches):
-            sets = shingle_sets(batch.column("text"), words)
-            n = np.array([len(s) for s in sets], np.int64)
-            take = np.where(n > 0, n + 1 - -(-least * n // of), 0)
-            rare = [s[np.lexsort((s, counts.value[_slots(s)]))[:k]] for s, k in zip(sets, take.tolist())]
-            row = pa.array(np.repeat(np.arange(len(sets)), take))
-            yield pa.record_batch(
-                [batch.column("rep").take(row), batch.column("component").take(row), np.repeat(n, take),
-                 np.concatenate(rare).view(np.int64), np.concatenate([np.arange(k) for k in take.tolist()])],
-                ["rep", "component", "size", "shingle", "place"])
-
-    id_type = texts.schema["rep"].dataType.simpleString()
-    return texts.select("rep", "component", "text").mapInArrow(
-        run, f"rep {id_type}, component {id_type}, size long, shingle long, place long")
+def common_shingles(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many shingles every set on the left has in common with every one on the right."""
+    both = [*left, *right]
+    row = np.repeat(np.arange(len(both)), [len(x) for x in both])
+    _, column, holders = np.unique(np.concatenate(both), return_inverse=True, return_counts=True)
+    # Shingles of one set alone count for nothing, and the others are numbered anew.
+    shared = holders > 1
+    row, column = row[shared[column]], (np.cumsum(shared) - 1)[column[shared[column]]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    out = np.zeros((len(left), len(right)), np.float32)
+    for first in range(0, int(shared.sum()), COLUMNS):
+        a, b = np.searchsorted(column, (first, first + COLUMNS))
+        held = np.zeros((len(both), COLUMNS), np.float32)
+        held[row[a:b], column[a:b] - first] = 1
+        out += held[:len(left)] @ held[len(left):].T
+    return out.astype(np.int64)
+
+
+def spanning_links(linked: np.ndarray) -> list[tuple[int, int]]:
+    """As few (row, column) links as connect all that the matrix links."""
+    out, rows, columns = [], linked.any(1), np.ones(linked.shape[1], bool)
+    while rows.any():
+        todo = [int(rows.argmax())]
+        rows[todo[0]] = False
+        while todo:
+            r = todo.pop()
+            for c in np.flatnonzero(linked[r] & columns).tolist():
+                columns[c] = False
+                out.append((r, c))
+                more = np.flatnonzero(linked[:, c] & rows).tolist()
+                rows[more] = False
+                out += [(x, c) for x in more]
+                todo += more
+    return out
 
 
-def possible_pairs(texts: DataFrame, words: int, similarity: tuple[int, int]) -> DataFrame:
-    """All pairs (a, b) from different components (rep, component, text) that can be similar.
+def links_within(members: DataFrame, texts: DataFrame, words: int, similarity: tuple[int, int]) -> DataFrame:
+    """Links (a, b) that connect all similar members of a bucket.
 
-    Similar sets have ``least`` / (``of`` + ``least``) of their sizes' sum in common. The rarest
-    common shingle's places bound what can be common, and some pairs out of reach are left.
+    ``members`` (bucket, rep, component, size) are dealt to the sides of squares. Every square
+    is a task's work of its own, so a bucket of any size spreads over all tasks.
     """
+    id_type = members.schema["rep"].dataType.simpleString()
     least, of = similarity
-    rare = materialize(rare_shingles(texts, words, similarity), "rare-shingles")
-    held = (rare.groupBy("shingle").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
-            .where(F.col("low") < F.col("high")).select("shingle", F.ceil(F.col("n") / SQUARE).cast("int").alias("squares")))
-    rare = materialize(rare.join(held, "shingle"), "shared-shingles")
-    # Every holder has a row and a column of its own; each square of holders is a key.
-    own = F.pmod(F.xxhash64("rep"), F.col("squares")).cast("int")
-    every = F.explode(F.sequence(F.lit(0), F.col("squares") - 1))
-    larger = rare.select("shingle", own.alias("i"), every.alias("j"), F.struct("size", "rep").alias("x"),
-                         F.col("component").alias("x_component"), F.col("place").alias("x_place"))
-    smaller = (rare.where((of + least) * (F.col("size") - F.col("place")) >= 2 * least * F.col("size"))
-               .select("shingle", every.alias("i"), own.alias("j"), F.struct("size", "rep").alias("y"),
-                       F.col("component").alias("y_component"), F.col("place").alias("y_place")))
-    rest = F.least(F.col("x.size") - F.col("x_place"), F.col("y.size") - F.col("y_place"))
-    return (larger.join(smaller, ["shingle", "i", "j"])
-            .where((F.col("y") < F.col("x")) & (F.col("x_component") != F.col("y_component"))
-                   & (of * F.col("y.size") >= least * F.col("x.size"))
-                   & ((of + least) * rest >= least * (F.col("x.size") + F.col("y.size"))))
-            .select(F.greatest("x.rep", "y.rep").alias("a"), F.least("x.rep", "y.rep").alias("b")).distinct())
+    sides = members.groupBy("bucket").agg(F.greatest(F.ceil(F.count("*") / SIDE_MEMBERS), F.ceil(F.sum("size") / SIDE_SHINGLES))
+                                          .cast("int").alias("sides"))
+    own = F.pmod(F.xxhash64("rep"), F.col("sides")).cast("int")
+    other = F.explode(F.sequence(F.lit(0), F.col("sides") - 1)).alias("other")
+    dealt = (members.join(sides, "bucket").select("bucket", "rep", "component", own.alias("own"), other)
+             .select("bucket", "rep", "component", "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+             .join(texts.withColumnRenamed("doc_id", "rep"), "rep"))
+
+    def compare(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        square = pa.Table.from_batches(batches).combine_chunks()
+        sets = [s for batch in pieces(iter(square.to_batches())) for s in shingle_sets(batch.column("text"), words)]
+        side = square.column("own").to_numpy()
+        _, component = np.unique(np.array(square.column("component").to_pylist(), object).astype(str), return_inverse=True)
+        left, right = np.flatnonzero(side == key[1].as_py()), np.flatnonzero(side == key[2].as_py())
+        links = []
+        if len(left) and len(right) and len(np.unique(component)) > 1:
+            size = np.array([len(s) for s in sets], np.int64)
+            common = common_shingles([sets[i] for i in left], [sets[i] for i in right])
+            every = size[left][:, None] + size[right][None] - common
+            linked = (of * common >= least * every) & (component[left][:, None] != component[right][None])
+            links = spanning_links(linked)
+        rep = square.column("rep").combine_chunks()
+        yield pa.record_batch([rep.take(pa.array([left[a] for a, _ in links], pa.int64())),
+                               rep.take(pa.array([right[b] for _, b in links], pa.int64()))], ["a", "b"])
+
+    return dealt.groupBy("bucket", "i", "j").applyInArrow(compare, f"a {id_type}, b {id_type}")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, similarity: tuple[int, int] = (80, 100)) -> DataFrame:
@@ -211,49 +201,32 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: tuple[int, int]
     # Equal sets are one class; its smallest id stands for it from here on.
     key = ["n_shingles", "one", "two"]
     classes = materialize(usable.groupBy(*key).agg(F.min("doc_id").alias("rep"), F.first("bands").alias("bands")), "classes")
-    member = (classes.select("rep", F.posexplode("bands").alias("band", "value")))
+    member = classes.select("rep", F.col("n_shingles").alias("size"), F.posexplode("bands").alias("band", "value"))
     shared = materialize(member.groupBy("band", "value").agg(F.count("*").alias("n")).where(F.col("n") > 1).drop("n"),
                          "shared")
     buckets = materialize(member.join(shared, ["band", "value"])
-                          .select(F.xxhash64("band", "value").alias("bucket"), "rep"), "buckets")
+                          .select(F.xxhash64("band", "value").alias("bucket"), "rep", "size"), "buckets")
     texts = materialize(docs.select("doc_id", "text").join(
         buckets.select(F.col("rep").alias("doc_id")).distinct(), "doc_id", "left_semi"), "candidates")
 
     groups = buckets.select("rep").distinct().withColumn("component", F.col("rep"))
-    tried, round_, quiet = None, 0, 0
-    while quiet < QUIET_ROUNDS:
-        # In every bucket with several groups, one member of each meets a centre. Who they
-        # are changes from round to round and from bucket to bucket.
-        at = buckets.join(groups, "rep") if round_ else buckets.withColumn("component", F.col("rep"))
-        draw = F.xxhash64("rep", "bucket", F.lit(round_)) if round_ else F.lit(0)
-        one = at.groupBy("bucket", "component").agg(F.min(F.struct(draw.alias("draw"), "rep")).alias("one"))
-        one = materialize(one, f"members-{round_}")
-        centre = materialize(one.groupBy("bucket").agg(F.min("one").alias("centre"), F.count("*").alias("n"))
-                             .where(F.col("n") > 1).drop("n"), f"centres-{round_}")
-        pairs = (one.join(centre, "bucket").where(F.col("one.rep") != F.col("centre.rep"))
-                 .select(F.greatest("one.rep", "centre.rep").alias("a"), F.least("one.rep", "centre.rep").alias("b"))
-                 .distinct())
-        if tried is not None:
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        found = materialize(confirmed(pairs, texts, words, similarity), f"links-{round_}")
-        n, linked = found.agg(F.count("*"), F.count_if("linked")).first()
-        if not n:
-            break
-        quiet, round_ = 0 if linked else quiet + 1, round_ + 1
-        tried = found.select("a", "b") if tried is None else tried.unionAll(found.select("a", "b"))
-        if linked:
-            groups = merge_groups(groups, found.where("linked").select("a", "b"))
+
+    # Every member meets the first of its bucket, if their sizes allow a link.
+    first = buckets.groupBy("bucket").agg(F.min(F.struct("rep", "size")).alias("first"))
+    near_size = F.greatest("size", "first.size") * similarity[0] <= F.least("size", "first.size") * similarity[1]
+    pairs = (buckets.join(first, "bucket").where((F.col("rep") != F.col("first.rep")) & near_size)
+             .select(F.col("rep").alias("a"), F.col("first.rep").alias("b")).distinct())
+    found = materialize(confirmed(pairs, texts, words, similarity).where("linked"), "first-links")
+    groups = merge_groups(groups, found.select("a", "b"))
 
     # Two members alone have met. In larger buckets, other members of two groups may be similar.
     at = buckets.join(groups, "rep")
     open_ = (at.groupBy("bucket").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
              .where((F.col("n") > 2) & (F.col("low") < F.col("high"))).select("bucket"))
-    left = materialize(at.join(open_, "bucket", "left_semi").select("rep", "component").distinct(), "open")
+    left = materialize(at.join(open_, "bucket", "left_semi"), "open")
     if not left.isEmpty():
-        left = materialize(left.join(texts.withColumnRenamed("doc_id", "rep"), "rep"), "open-texts")
-        pairs = materialize(possible_pairs(left, words, similarity).join(tried, ["a", "b"], "left_anti"), "possible-pairs")
-        found = materialize(confirmed(pairs, texts, words, similarity), "last-links")
-        groups = merge_groups(groups, found.where("linked").select("a", "b"))
+        found = materialize(links_within(left, texts, words, similarity), "last-links")
+        groups = merge_groups(groups, found)
 
     of_class = (classes.join(groups, "rep", "left")
                 .select(*key, F.coalesce("component", "rep").alias("component_id")))

@@ -130,6 +130,14 @@ def test_near_copies_among_texts_from_one_template_are_all_linked(spark):
     assert [got[i].component_id for i in range(430)] == [*range(400), *range(30)]
 
 
+def test_many_near_copies_without_their_original_are_one_group(spark):
+    # Copies with other words changed are below the threshold; only neighbouring changes link them.
+    text = prose(random.Random(12), 60).split()
+    copies = [" ".join([*text[:i % 60], f"new{i}", *text[i % 60 + 1:]]) for i in range(1000)]
+    got = near_duplicates.near_duplicates(corpus(spark, [*copies, *(prose(random.Random(100 + i), 60) for i in range(50))]), 3, (85, 100))
+    assert [r.component_id for r in got.orderBy("doc_id").collect()] == [0] * 1000 + list(range(1000, 1050))
+
+
 def test_links_in_long_chains_merge_into_one_group(spark):
     order = random.Random(4).sample(range(60), 60)
     groups = spark.createDataFrame([(i, i) for i in range(61)], "rep long, component long")
