@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from matchday.functions import html_fragments as H
+from matchday.functions.numbering import spread
 
 # White space as Python's str.strip() sees it.
 _WS = r"[\s\x1c-\x1f]"
@@ -69,27 +70,18 @@ def listed_matches(listing_pages: DataFrame) -> DataFrame:
 
 # Match pages -----------------------------------------------------------------------
 
-def latest_pages(match_pages: DataFrame) -> DataFrame:
-    """Per match id, the latest fetched page that succeeded (identical copies count once)."""
-    good = match_pages.where(F.col("fetch_ok") & F.col("html").isNotNull())
-    payload = F.struct("league_name", "period", "url", "html")
-    return (good.groupBy("match_id")
-            .agg(F.max_by(payload, "fetched_at").alias("p"))
-            .select("match_id", "p.league_name", "p.period", "p.url", "p.html"))
-
-
-def page_fragments(pages: DataFrame) -> DataFrame:
+def page_fragments(pages: DataFrame, *more_keys: str) -> DataFrame:
     """The page pass: one row per page with the raw texts the page jobs read.
 
-    ``pages`` needs ``match_id, league_name, period, html``. The helper module is
-    shipped to executors by value, so they need nothing but the standard library and
-    pyarrow.
+    ``pages`` needs ``match_id, league_name, period, html``, and ``more_keys``, which are
+    handed on. The helper module is shipped to executors by value, so they need nothing but
+    the standard library and pyarrow.
     """
     from pyspark import cloudpickle
     from pyspark.sql.pandas.types import to_arrow_schema
 
     cloudpickle.register_pickle_by_value(H)
-    keys = list(PAGE_KEYS)
+    keys = [*PAGE_KEYS, *more_keys]
     key_schema = pages.select(*keys).schema
     out_schema = StructType(key_schema.fields + StructType.fromDDL(H.FRAGMENT_FIELDS).fields)
     arrow_schema = to_arrow_schema(out_schema)
@@ -101,6 +93,22 @@ def page_fragments(pages: DataFrame) -> DataFrame:
     return pages.select(*keys, "html").mapInArrow(run, out_schema)
 
 
+def latest_fragments(match_pages: DataFrame, ids: DataFrame | None = None) -> DataFrame:
+    """The page pass over each match's latest page that was fetched (identical copies count once).
+
+    With ``ids`` (match_id), only those matches are read.
+
+    Pages are read where they are stored and only their fragments move, a small part of the
+    HTML. The few pages that a later fetch replaced are read for nothing.
+    """
+    good = spread(match_pages.where(F.col("fetch_ok") & F.col("html").isNotNull()))
+    if ids is not None:
+        good = good.join(ids, "match_id", "left_semi")
+    parsed = page_fragments(good.withColumn("_fetched", F.unix_micros("fetched_at")), "_fetched")
+    values = [c for c in parsed.columns if c not in ("match_id", "_fetched")]
+    return (parsed.groupBy("match_id").agg(F.max_by(F.struct(*values), "_fetched").alias("p")).select("match_id", "p.*"))
+
+
 def match_headers(fragments: DataFrame) -> DataFrame:
     """Date text, venue and attendance text of each match page.
 

@@ -209,7 +209,7 @@ def manager_summary_job(spark: SparkSession, root: str) -> DataFrame:
 def _fragments(spark: SparkSession, root: str, materialise: bool = False) -> DataFrame:
     from matchday.config import require_checkpoint_dir
     from matchday.operators import pages as P
-    fr = P.page_fragments(P.latest_pages(tables.match_pages(spark, root)))
+    fr = P.latest_fragments(tables.match_pages(spark, root))
     if materialise:
         require_checkpoint_dir(spark)
         fr = fr.checkpoint(eager=True)

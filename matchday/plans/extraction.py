@@ -52,11 +52,8 @@ def extract_month(leagues: DataFrame, listing_pages: DataFrame, match_pages: Dat
     if outcomes.isEmpty():
         return outcomes
     uploaded = outcomes.where(F.col("status") == "uploaded").select("match_id", "league_name", "period")
-    # Only this run's pages are de-duplicated and parsed: the page table is cut to the
-    # fetched pending ids first (a semi-join the planner broadcasts when the ids are
-    # few), so earlier months' pages never reach the shuffle.
-    wanted = match_pages.join(uploaded.select("match_id"), "match_id", "left_semi")
-    fragments = P.page_fragments(P.latest_pages(wanted)).checkpoint(eager=True)
+    # Only this run's pages are parsed, not those of earlier months.
+    fragments = P.latest_fragments(match_pages, uploaded.select("match_id")).checkpoint(eager=True)
     # A rearranged match can be listed in two months: its page is one document, filed under both.
     documents = match_documents(fragments).select("match_id", "document").join(uploaded.distinct(), "match_id")
     write_match_batches(documents, batch_folder, run_ts)
@@ -76,8 +73,7 @@ def recover_matches(match_pages: DataFrame, raw_files: DataFrame, ledger_root: s
     require_checkpoint_dir(match_pages.sparkSession)
     ledger = current_ledger(match_pages.sparkSession, ledger_root)
     ids = ids_to_recover(ledger, raw_files).checkpoint(eager=True)
-    wanted = match_pages.join(ids, "match_id", "left_semi")
-    fragments = P.page_fragments(P.latest_pages(wanted)).checkpoint(eager=True)
+    fragments = P.latest_fragments(match_pages, ids).checkpoint(eager=True)
     documents = match_documents(fragments).checkpoint(eager=True)
     found = documents.select("match_id", "league_name", "period", F.lit("uploaded").alias("status"))
     outcomes = (ids.join(found, "match_id", "left").withColumn("status", F.coalesce("status", F.lit("error")))
@@ -92,7 +88,7 @@ def recover_matches(match_pages: DataFrame, raw_files: DataFrame, ledger_root: s
 def page_batches_to_raw(spark: SparkSession, match_pages: DataFrame, folder: str,
                         run_ts: dt.datetime) -> DataFrame:
     """Documents of every fetched page, written as batch files and scanned back as raw rows."""
-    fragments = P.page_fragments(P.latest_pages(match_pages)).checkpoint(eager=True)
+    fragments = P.latest_fragments(match_pages).checkpoint(eager=True)
     batches = f"{folder.rstrip('/')}/batches"
     write_match_batches(match_documents(fragments), batches, run_ts)
     return with_load_time(scan_raw_files(spark, batches, glob="*.txt"), run_ts)

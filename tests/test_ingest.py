@@ -146,7 +146,7 @@ def test_extraction_writes_the_documents_of_fetched_pending_pages(spark, data_di
     written = Counter()
     for f in scan_raw_files(spark, f"{run}/batches", glob="*.txt").collect():
         written.update(json.dumps(d, sort_keys=True) for d in json.loads(f.json_body))
-    fragments = P.page_fragments(P.latest_pages(tables.match_pages(spark, root)))
+    fragments = P.latest_fragments(tables.match_pages(spark, root))
     expected = Counter(json.dumps(json.loads(r.document), sort_keys=True)
                        for r in match_documents(fragments).collect() if r.match_id in uploaded)
     assert written == expected

@@ -156,3 +156,23 @@ def test_the_page_pass_runs_where_the_package_is_missing(tmp_path):
             "assert 'matchday' not in sys.modules; print(f('<p class=x>a</p>')['lineup_complete'])")
     done = subprocess.run([sys.executable, "-I", "-c", code], cwd=tmp_path, capture_output=True, text=True)
     assert done.stdout == "False\n", done.stderr
+
+
+def test_described_goals_in_three_styles(spark):
+    goals = [("home", "Ann", ("45'+2",), "Goal 45 minutes plus 2"), ("home", "Bo", ("9' og",), "Own Goal 9 minutes"),
+             ("away", "Cy", ("52' pen", "60'"), "Penalty 52 minutes, 60 minutes"), ("away", "Di", ("20'",), "Red Card 20 minutes")]
+    got = {(r.style, r.scorer, r.seq): r.minute_text for r in P.described_goals(fragments(spark, page(goals=goals))).collect()}
+    assert got == {
+        ("plain", "Ann", 0): "45' +2", ("own_goal_suffix", "Ann", 0): "45' +2'", ("typed", "Ann", 0): "45'+2 - S",
+        ("plain", "Bo", 0): "9'", ("own_goal_suffix", "Bo", 0): "9' (OG)", ("typed", "Bo", 0): "9' - O",
+        ("typed", "Cy", 0): "52' - P", ("typed", "Cy", 1): "60' - S"}
+
+
+def test_only_the_latest_good_page_of_a_match_counts(spark):
+    import datetime as dt
+    rows = [("m1", "L", "2025-02", "u", page(venue=v), ok, dt.datetime(2025, 2, day)) for v, ok, day in (
+        ("Old", True, 1), ("New", True, 3), ("New", True, 3), ("Failed", False, 4))] + [("m1", "L", "2025-02", "u", None, True, dt.datetime(2025, 2, 5))]
+    pages = spark.createDataFrame(rows, "match_id string, league_name string, period string, url string, html string, "
+                                        "fetch_ok boolean, fetched_at timestamp")
+    assert [r.venue for r in P.match_headers(P.latest_fragments(pages)).collect()] == ["New"]
+    assert P.latest_fragments(pages, pages.select("match_id").limit(0)).count() == 0

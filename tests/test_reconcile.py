@@ -70,7 +70,7 @@ def test_revisions_name_each_changed_value(spark):
 
 def test_goals_are_held_against_scores(spark, data_dir):
     from matchday.operators import pages as P
-    pages = P.page_fragments(P.latest_pages(tables.match_pages(spark, f"{data_dir}/sf0.001"))).checkpoint()
+    pages = P.latest_fragments(tables.match_pages(spark, f"{data_dir}/sf0.001")).checkpoint()
     got = X.reconcile_scores(pages)
     total = got.agg(F.sum("credited_goals"), F.count("difference"), F.count("score"), F.count("*")).first()
     assert total[0] == P.goal_events(pages).count() > 0

@@ -16,8 +16,7 @@ from matchday.functions.html_fragments import page_fragments
 from matchday.operators import aggregates as A
 from matchday.operators import managers as M
 from matchday.operators.documents import match_documents
-from matchday.operators.pages import latest_pages
-from matchday.operators.pages import page_fragments as fragments_of
+from matchday.operators.pages import latest_fragments
 from matchday.operators.staging import explode_matches
 from matchday.schemas import LEDGER
 from matchday.sources.batches import write_match_batches
@@ -60,7 +59,7 @@ def test_unknown_fields_of_a_document_are_null_not_missing(spark):
     pages = spark.createDataFrame([("m1", "L", "2025-02", "u", html, True, dt.datetime(2025, 2, 1))],
                                   "match_id string, league_name string, period string, url string, html string, "
                                   "fetch_ok boolean, fetched_at timestamp")
-    doc = json.loads(match_documents(fragments_of(latest_pages(pages))).first().document)
+    doc = json.loads(match_documents(latest_fragments(pages)).first().document)
     assert doc["venue"] is None and doc["home_team"]["possession"] is None
     assert {"name", "score", "possession", "formation", "manager", "players"} == set(doc["home_team"])
     assert "MinutesPlayed" in doc["home_team"]["players"]["Ann"]
