@@ -6,8 +6,9 @@ looking up each block's neighbourhood finds every fingerprint within the radius.
 counts only if the exact weighted similarity of the shingle sets is high enough.
 
 A window without any shingle of a benchmark item cannot be similar to one, so only windows
-around such shingles are fingerprinted. Items are a small query set: they are held by all
-tasks, in blocks of bounded size, while documents are read in place and never shuffled.
+around such shingles are fingerprinted. A document shorter than the item is one window. Items
+are a small query set: they are held by all tasks, in blocks of bounded size, while documents
+are read in place and never shuffled. Weights come from all items, whatever their block.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchday.llm.tables import materialize
 from matchday.llm.text_arrays import Words, pieces
 
 SHINGLE = 5
@@ -28,6 +30,8 @@ BLOCKS = 8
 RADIUS = 3 * BLOCKS - 1
 # Items that a task holds at once (some 3 KB each); more items take more passes.
 ITEMS_AT_ONCE = 5_000
+# Windows that are fingerprinted at once: 4 MB of sums.
+WINDOWS_AT_ONCE = 4_096
 
 _BITS = np.arange(64, dtype=np.uint64)
 _ONES = np.array([bin(i).count("1") for i in range(256)], np.uint8)
@@ -43,9 +47,13 @@ def simhashes(shingles: np.ndarray, weights: np.ndarray, starts: np.ndarray, len
 
 
 class ItemIndex:
-    """Benchmark items by length, with their shingles, weights and fingerprint blocks."""
+    """Benchmark items by length, with their shingles, weights and fingerprint blocks.
 
-    def __init__(self, ids: list, texts: list[str | None]):
+    ``n_items`` counts all items, of which these may be a part; ``common`` and ``holders`` are
+    the shingles that several of all items hold, in order, and how many do.
+    """
+
+    def __init__(self, ids: list, texts: list[str | None], n_items: int, common: np.ndarray, holders: np.ndarray):
         w = Words(pa.array(texts, pa.string()))
         h = w.shingles(SHINGLE)
         spans = [(a, b) for a, b in zip(w.first[:-1].tolist(), w.first[1:].tolist())]
@@ -53,11 +61,10 @@ class ItemIndex:
         self.words = np.array([b - a for a, b in spans if b - a >= SHINGLE], int)
         rows = [h[a:b - SHINGLE + 1] for a, b in spans if b - a >= SHINGLE]
         self.sets = [np.unique(r) for r in rows]
-        # Shingles that many items share say less: the weight falls with their number.
         every = np.concatenate([*self.sets, np.zeros(0, np.uint64)])
-        self.known, n = np.unique(every, return_counts=True)
-        self.unseen = np.log2(1 + len(rows))
-        self.weight = np.log2(1 + len(rows) / n) if len(n) else np.zeros(0)
+        self.known = np.unique(every)
+        # Shingles that many items share say less: the weight falls with their number.
+        self.common, self.weight, self.single = common, np.log2(1 + n_items / holders), np.log2(1 + n_items)
         owner = np.repeat(np.arange(len(rows)), [len(s) for s in self.sets])
         order = np.argsort(every, kind="stable")
         self.owner, self.owned = owner[order], np.searchsorted(every[order], self.known)
@@ -70,10 +77,10 @@ class ItemIndex:
                               for b in range(BLOCKS)])
 
     def weigh(self, shingles: np.ndarray) -> np.ndarray:
-        if not len(self.known):
-            return np.full(len(shingles), self.unseen)
-        at = np.minimum(np.searchsorted(self.known, shingles), len(self.known) - 1)
-        return np.where(self.known[at] == shingles, self.weight[at], self.unseen)
+        if not len(self.common):
+            return np.full(len(shingles), self.single)
+        at = np.minimum(np.searchsorted(self.common, shingles), len(self.common) - 1)
+        return np.where(self.common[at] == shingles, self.weight[at], self.single)
 
     def similarity(self, item: int, window: np.ndarray) -> float:
         """Weight of the common shingles over that of all shingles."""
@@ -91,46 +98,67 @@ class ItemIndex:
                 wanted.setdefault(int(self.words[item]), set()).add(at)
         found: dict[int, tuple[float, int]] = {}
         for words, at in wanted.items():
-            length = words - SHINGLE + 1
-            last = len(shingles) - length
-            if last < 0:
-                continue
+            length = min(words - SHINGLE + 1, len(shingles))
             near = np.zeros(len(shingles) + 1, int)
             places = np.array(sorted(at))
             np.add.at(near, np.maximum(places - length + 1, 0), 1)
             np.add.at(near, places + 1, -1)
-            starts = np.flatnonzero(np.cumsum(near)[:last + 1] > 0)
-            if not len(starts):
-                continue
-            low, high = starts[0], starts[-1] + length
-            part = shingles[low:high]
-            prints = simhashes(part, self.weigh(part), starts - low, length)
+            starts = np.flatnonzero(np.cumsum(near)[:len(shingles) - length + 1] > 0)
             same = np.flatnonzero(self.words == words)
-            close = np.zeros((len(starts), len(same)), bool)
-            for b in range(BLOCKS):
-                close |= self.near[b][((prints >> np.uint64(8 * b)) & np.uint64(255)).astype(int)][:, same]
-            for i, j in zip(*np.nonzero(close)):
-                item = int(same[j])
-                if int(prints[i] ^ self.prints[item]).bit_count() <= RADIUS:
-                    s = self.similarity(item, shingles[starts[i]:starts[i] + length])
-                    if s >= least and s > found.get(item, (0.0, 0))[0]:
-                        found[item] = (s, int(starts[i]))
+            # Windows in a row share their sums; texts between hits are left out.
+            for row in np.split(starts, np.flatnonzero(np.diff(starts) > 1) + 1):
+                for first in range(0, len(row), WINDOWS_AT_ONCE):
+                    self._compare(shingles, row[first:first + WINDOWS_AT_ONCE], length, same, least, found)
         return [(item, s, start) for item, (s, start) in sorted(found.items())]
 
 
+    def _compare(self, shingles: np.ndarray, starts: np.ndarray, length: int, same: np.ndarray, least: float,
+                 found: dict[int, tuple[float, int]]) -> None:
+        """Compare the windows from ``starts`` on with the items ``same``; keep the best of each."""
+        low = starts[0]
+        part = shingles[low:starts[-1] + length]
+        prints = simhashes(part, self.weigh(part), starts - low, length)
+        close = np.zeros((len(starts), len(same)), bool)
+        for b in range(BLOCKS):
+            close |= self.near[b][((prints >> np.uint64(8 * b)) & np.uint64(255)).astype(int)][:, same]
+        for i, j in zip(*np.nonzero(close)):
+            item = int(same[j])
+            if int(prints[i] ^ self.prints[item]).bit_count() <= RADIUS:
+                s = self.similarity(item, shingles[starts[i]:starts[i] + length])
+                if s >= least and s > found.get(item, (0.0, 0))[0]:
+                    found[item] = (s, int(starts[i]))
+
+
+def shared_shingles(items: DataFrame) -> tuple[int, np.ndarray, np.ndarray]:
+    """The number of items long enough, and the shingles that several hold, with how many do."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches):
+            w = Words(batch.column("text"))
+            h = w.shingles(SHINGLE)
+            sets = [np.unique(h[a:b - SHINGLE + 1]).view(np.int64) for a, b in zip(w.first[:-1], w.first[1:]) if b - a >= SHINGLE]
+            yield pa.record_batch([pa.array(sets, pa.list_(pa.int64()))], ["shingles"])
+
+    sets = materialize(items.select("text").mapInArrow(cut, "shingles array<long>"), "item-shingles")
+    held = sets.select(F.explode("shingles").alias("shingle")).groupBy("shingle").count().where("count > 1").toArrow()
+    common = held.column("shingle").to_numpy().view(np.uint64)
+    order = np.argsort(common)
+    return sets.count(), common[order], held.column("count").to_numpy()[order]
+
+
 def find_leaks(docs: DataFrame, items: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """doc_id, item_id, similarity, first_word and n_words for each item found in a document.
 
-    The window most similar to the item is given. Null, empty and short texts hold no item.
-    Items with fewer than five words are too short to prove a leak and are not searched
-    for. Repeated rows are searched each; other columns are ignored.
+    The window most similar to the item is given; a document with fewer words than the item
+    is compared as a whole. Null and empty texts hold no item. Items and documents with fewer than five words are too short to prove a leak. Repeated rows are searched each; other columns are ignored.
     """
     doc_type = docs.schema["doc_id"].dataType.simpleString()
     item_type = items.schema["item_id"].dataType.simpleString()
     schema = f"doc_id {doc_type}, item_id {item_type}, similarity double, first_word int, n_words int"
 
+    weights = shared_shingles(items)
+
     def search(block: list) -> DataFrame:
-        shared = docs.sparkSession.sparkContext.broadcast(ItemIndex([r[0] for r in block], [r[1] for r in block]))
+        shared = docs.sparkSession.sparkContext.broadcast(ItemIndex([r[0] for r in block], [r[1] for r in block], *weights))
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             index = shared.value

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchday.llm.expressions import words
+from matchday.llm.expressions import let, words
 from matchday.llm.tables import materialize
 
 GRAM_WORDS = 20
@@ -68,13 +68,19 @@ def repeated_lines(docs: DataFrame, gram_words: int = GRAM_WORDS, guaranteed: in
     prints = materialize(line.select("id", "mark", least.alias("least")).where(F.col("least").isNotNull())
                          .select("id", "mark", "least.gram", "least.pos").distinct(), "fingerprints")
 
+    # In a text that repeats itself, every place is lined up with the one before; only the first
+    # and the last are lined up with the corpus too. So a text of equal lines has few shifts.
+    again = Window.partitionBy("mark", "gram").orderBy("pos")
+    prints = prints.withColumns({"before": F.lag("pos").over(again), "after": F.lead("pos").over(again)})
+    repeats = prints.where(F.col("before").isNotNull()).select("mark", F.col("mark").alias("other"), (F.col("pos") - F.col("before")).alias("shift"))
+    prints = materialize(prints.where(F.col("before").isNull() | F.col("after").isNull()), "outer-fingerprints")
     place = F.struct("id", "mark", "pos")
     first = materialize(prints.groupBy("gram").agg(F.min(place).alias("first"), F.count("*").alias("n"))
                         .where(F.col("n") > 1).select("gram", "first"), "first")
     aligned = (prints.join(first, "gram")
                .where(F.struct("id", "mark", "pos") != F.col("first"))
                .select("mark", F.col("first.mark").alias("other"), (F.col("pos") - F.col("first.pos")).alias("shift"))
-               .distinct())
+               .unionAll(repeats).distinct())
     both = (aligned.join(hashes.select("mark", "lines"), "mark")
             .join(hashes.select(F.col("mark").alias("other"), F.col("lines").alias("source")), "other"))
     # Extension: all lines that agree at this shift; those in a row form one run.
@@ -102,7 +108,8 @@ def drop_repeated_lines(docs: DataFrame, gram_words: int = GRAM_WORDS, guarantee
     keep = [c for c in docs.columns if c not in ("text", "n_removed")]
     joined = _keyed(docs.select(*keep, "text")).join(gone, "mark", "left")
     lines = F.split("text", "\n", -1)
-    left = F.array_join(F.filter(lines, lambda x, i: ~F.array_contains("gone", i)), "\n")
+    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "gone")
+    left = let(lines, lambda x: F.array_join(F.transform(kept, lambda i: F.get(x, i)), "\n"))
     order = [c for c in docs.columns if c != "n_removed"]
     return (joined.withColumn("text", F.when(F.col("gone").isNull(), F.col("text")).otherwise(left))
             .withColumn("n_removed", F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone"))).select(*order, "n_removed"))

@@ -288,3 +288,52 @@ def test_benchmark_items_are_found_whole_or_slightly_changed(spark):
     assert found == {(n, 0), (n + 1, 1), (n + 2, 2), (n + 3, 3), (n + 4, 2), (n + 5, 0)}
     assert decontamination.drop_leaks(docs, table).count() == len(texts) - 6
     assert decontamination.find_leaks(docs, table.limit(0)).count() == 0
+
+
+def test_leaks_equal_a_comparison_of_every_window_whatever_the_blocks(spark, monkeypatch):
+    rng = random.Random(13)
+    shared = prose(rng, 12)
+    items = [f"{prose(rng, 20)} {shared} {prose(rng, 15)}" for _ in range(5)] + [prose(rng, 30)]
+
+    def changed(text):
+        words = text.split()
+        for _ in range(rng.randint(0, 2)):
+            words[rng.randrange(len(words))] = "other"
+        return " ".join(words)
+
+    texts = [f"{prose(rng, 30)} {changed(rng.choice(items))} {prose(rng, 5)}" for _ in range(30)]
+    # Documents shorter than the item, and hits far apart in a long one.
+    texts += [" ".join(t.split()[:-1]) for t in items] + [" ".join(t.split()[:-9]) for t in items]
+    texts += [f"{items[5]} {prose(rng, 30_000)} {shared} {prose(rng, 30_000)} {items[0]}"]
+
+    def grams(words):
+        return {tuple(words[i:i + 5]) for i in range(len(words) - 4)}
+
+    sets = [grams(t.split()) for t in items]
+    n = Counter(g for s in sets for g in s)
+
+    def weight(some):
+        return sum(np.log2(1 + len(items) / max(1, n[g])) for g in some)
+
+    expected = set()
+    for d, t in enumerate(texts[:-1]):
+        words = t.split()
+        for i, s in enumerate(sets):
+            size = min(len(words), len(items[i].split()))
+            windows = (grams(words[a:a + size]) for a in range(len(words) - size + 1))
+            if max(weight(w & s) / weight(w | s) for w in windows) >= 0.8:
+                expected.add((d, i))
+    expected |= {(len(texts) - 1, 0), (len(texts) - 1, 5)}
+    table = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = [{(r.doc_id, r.item_id): round(r.similarity, 9) for r in decontamination.find_leaks(corpus(spark, texts), table).collect()}]
+    monkeypatch.setattr(decontamination, "ITEMS_AT_ONCE", 2)
+    found.append({(r.doc_id, r.item_id): round(r.similarity, 9) for r in decontamination.find_leaks(corpus(spark, texts), table).collect()})
+    assert found[0] == found[1] and found[0].keys() == expected
+
+
+def test_a_text_of_very_many_equal_lines_keeps_the_first_run(spark):
+    line = prose(random.Random(14), 25)
+    texts = ["\n".join([line] * 100_000), "a\n" * 100_000, f"start\n{line}\nend"]
+    got = by_id(line_dedup.drop_repeated_lines(corpus(spark, texts)))
+    assert got[0].text == line and got[2].text == "start\nend"
+    assert got[1].text == "a\n"
