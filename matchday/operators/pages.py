@@ -238,6 +238,32 @@ def assist_events(fragments: DataFrame) -> DataFrame:
                     clean("a.name").alias("player_name"), F.col("a.time_text")))
 
 
+# Coverage --------------------------------------------------------------------------
+
+HEADER_FIELDS = ("played_on", "venue", "attendance")
+SHEET_FIELDS = ("team_name", "score", "possession", "formation", "manager")
+
+
+def extraction_coverage(fragments: DataFrame) -> DataFrame:
+    """How many pages of each league and month yield each field, so that changed markup shows.
+
+    A field of the team sheets counts if both sides have it; the lineup, if any player is
+    listed. Empty text is no value.
+    """
+    def has(field: str) -> Column:
+        return F.coalesce(F.col(field) != "", F.lit(False))
+
+    sheets = team_sheets(fragments).groupBy("match_id").agg(*(F.min(has(f)).alias(f) for f in SHEET_FIELDS))
+    listed = lineup_entries(fragments).select("match_id", F.lit("x").alias("lineup")).distinct()
+    pages = (match_headers(fragments).select(*PAGE_KEYS, *(has(f).alias(f) for f in HEADER_FIELDS))
+             .join(sheets, "match_id", "left").join(listed, "match_id", "left").withColumn("lineup", has("lineup")))
+    fields = F.explode(F.array(*(F.struct(F.lit(f).alias("field"), F.col(f).alias("found"))
+                                 for f in (*HEADER_FIELDS, *SHEET_FIELDS, "lineup")))).alias("f")
+    counts = (pages.select("league_name", "period", fields).groupBy("league_name", "period", "f.field")
+              .agg(F.count(F.lit(1)).alias("pages"), F.count_if("f.found").cast("long").alias("filled")))
+    return counts.withColumn("share", F.col("filled") / F.col("pages"))
+
+
 # Described goal minutes ------------------------------------------------------------
 
 # A minute in a hidden description: a number, optionally ' minutes' and ' plus N'.

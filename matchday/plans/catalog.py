@@ -261,6 +261,18 @@ def described_goals_job(spark: SparkSession, root: str) -> DataFrame:
     return P.described_goals(_fragments(spark, root))
 
 
+def extraction_coverage_job(spark: SparkSession, root: str) -> DataFrame:
+    """Coverage of every field; fields that no page yields also get their own table."""
+    from pyspark.sql import functions as F
+
+    from matchday.operators import pages as P
+    from matchday.plans.extraction import run_folder
+    run = run_folder(spark, "coverage")
+    coverage = _stored(P.extraction_coverage(_fragments(spark, root, materialise=True)), f"{run}/fields")
+    _stored(coverage.where(F.col("filled") == 0), f"{run}/missing")
+    return coverage
+
+
 # Roster reconciliation ---------------------------------------------------------------
 
 def merge_roster_job(spark: SparkSession, root: str) -> DataFrame:

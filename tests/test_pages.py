@@ -176,3 +176,10 @@ def test_only_the_latest_good_page_of_a_match_counts(spark):
                                         "fetch_ok boolean, fetched_at timestamp")
     assert [r.venue for r in P.match_headers(P.latest_fragments(pages)).collect()] == ["New"]
     assert P.latest_fragments(pages, pages.select("match_id").limit(0)).count() == 0
+
+
+def test_coverage_counts_pages_with_a_value_on_both_sides(spark):
+    html = [page(**golden_lineup()), page(venue=None, possession=(), score=("", "")), page(away="", **golden_lineup())]
+    got = {r.field: (r.pages, r.filled) for r in P.extraction_coverage(fragments(spark, *html)).collect()}
+    assert got == {"played_on": (3, 3), "venue": (3, 2), "attendance": (3, 3), "team_name": (3, 2), "score": (3, 2),
+                   "possession": (3, 2), "formation": (3, 2), "manager": (3, 2), "lineup": (3, 2)}
