@@ -10,7 +10,6 @@ import json
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from matchday.functions.html_fragments import page_fragments
 from matchday.operators import aggregates as A
