@@ -6,10 +6,12 @@ Comparing every window of a corpus would move many times its size, so the search
 1. In every window, the smallest hash of its short grams marks an anchor. Equal windows
    have equal anchors, wherever they stand. Each task tells its distinct anchors; those
    found again elsewhere set a bit in a map of fixed size, which all tasks then share.
-2. Around anchors whose bit is set, the surrounding bytes are dealt out by anchor. There
-   every window that holds the anchor is looked up among all others with the same anchor,
-   and the smallest id that has it decides.
-3. Each document collects its matched ranges and drops those bytes.
+2. Around anchors whose bit is set, the surrounding bytes are dealt out by anchor. Every
+   part builds a run-compressed Burrows-Wheeler transform of them. Streaming over it, strings
+   that share ``WINDOW`` bytes or more stand together, and each such run keeps its smallest id.
+3. An anchor of very many documents is dealt over several parts. There a window's smallest
+   id is only the part's own, so these few rows are compared once more, by window.
+4. Each document collects its matched ranges and drops those bytes.
 
 A wrongly set bit costs work but changes nothing.
 """
@@ -25,6 +27,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchday.llm.run_index import sorted_endings
 from matchday.llm.tables import materialize
 from matchday.llm.text_arrays import _BASE, _BYTE, _power, mix, pieces, utf8
 
@@ -33,10 +36,15 @@ GRAM = 20
 SIDE = WINDOW - GRAM
 # The map of repeated anchors: 2**27 bits, 16 MB for every task, whatever the corpus.
 MAP_BITS = 27
+# An anchor of more documents than this is dealt over several parts. How many stands in a
+# second map of fixed size, by the anchor's first 20 bits.
+CROWDED = 5_000
+CROWD_BITS = 20
 # Text per part of the anchors; a task holds one part, some 10 MB, at a time.
 PART_BYTES = 8 << 20
 # Text whose anchors are worked out at once; that takes some 150 bytes per byte.
 PIECE = 1 << 19
+_OTHER_BASE = 0xD6E8FEB86659FD93
 
 
 def pack(values: np.ndarray) -> bytes:
@@ -80,23 +88,24 @@ def anchors(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
     return flat, offsets, at, mix(gram[at]), np.searchsorted(offsets, at, "right") - 1
 
 
-def repeated_anchors(docs: DataFrame, parts: int) -> np.ndarray:
-    """The map of anchors that occur in more than one document, packed to bytes."""
+def repeated_anchors(docs: DataFrame, parts: int, crowded: int) -> tuple[np.ndarray, np.ndarray]:
+    """The map of anchors that occur in more than one document, packed to bytes, and the map
+    of how often to halve the crowd at an anchor."""
     shift = np.uint64(64 - parts.bit_length() + 1)
 
     def tell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
 
         def flush() -> pa.RecordBatch:
-            # Anchors distinct by document, then twice at most: twice means several documents.
+            # Anchors are distinct by document, so their number is that of documents.
             value, n = np.unique(np.concatenate([*held, np.zeros(0, np.uint64)]), return_counts=True)
-            value = np.repeat(value, np.minimum(n, 2))
             cut = np.searchsorted(value >> shift if parts > 1 else np.zeros(len(value)), np.arange(parts + 1))
             rows = [k for k in range(parts) if cut[k] < cut[k + 1]]
             held.clear()
             return pa.record_batch([pa.array(rows, pa.int32()),
-                                    pa.array([value[cut[k]:cut[k + 1]].tobytes() for k in rows], pa.binary())],
-                                   ["part", "anchors"])
+                                    pa.array([value[cut[k]:cut[k + 1]].tobytes() for k in rows], pa.binary()),
+                                    pa.array([pack(n[cut[k]:cut[k + 1]]) for k in rows], pa.binary())],
+                                   ["part", "anchors", "n"])
         for batch in pieces(batches, most=PIECE):
             _, _, _, gram, row = anchors(batch.column("text"))
             order = np.lexsort((row, gram))
@@ -108,41 +117,53 @@ def repeated_anchors(docs: DataFrame, parts: int) -> np.ndarray:
                 yield flush()
         yield flush()
 
-    width = (1 << MAP_BITS) // parts
+    def slot(value: np.ndarray, bits: int, part: int) -> np.ndarray:
+        return (value >> np.uint64(64 - bits)).astype(np.int64) - part * ((1 << bits) // parts)
 
     def compare(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        value = np.concatenate([np.frombuffer(b.as_py(), np.uint64) for t in batches for b in t.column("anchors")])
-        value.sort()
-        again = value[1:][value[1:] == value[:-1]]
-        bits = np.zeros(width, bool)
-        bits[(again >> np.uint64(64 - MAP_BITS)).astype(np.int64) - key[0].as_py() * width] = True
-        yield pa.record_batch([pa.array([key[0].as_py()], pa.int32()), pa.array([np.packbits(bits).tobytes()], pa.binary())],
-                              ["part", "bits"])
-
-    told = docs.select("text").mapInArrow(tell, "part int, anchors binary")
-    out = np.zeros((1 << MAP_BITS) // 8, np.uint8)
-    for row in told.groupBy("part").applyInArrow(compare, "part int, bits binary").toLocalIterator():
-        bits = np.frombuffer(row.bits, np.uint8)
-        out[row.part * len(bits):(row.part + 1) * len(bits)] = bits
-    return out
-
-
-def repeated_ranges(docs: DataFrame, parts: int) -> DataFrame:
+        part, told = key[0].as_py(), list(batches)
+        value = np.concatenate([np.frombuffer(b.as_py(), np.uint64) for t in told for b in t.column("anchors")])
+        n = np.concatenate([unpack(b.as_py(), np.int64) for t in told for b in t.column("n")])
+        order = np.argsort(value)
+        value, n = value[order], n[order]
+        first = np.flatnonzero(np.concatenate(([True], value[1:] != value[:-1])))
+        value, n = value[first], np.add.reduceat(n, first)
+        bits = np.zeros((1 << MAP_BITS) // parts, bool)
+        bits[slot(value[n > 1], MAP_BITS, part)] = True
+        halvings = np.zeros((1 << CROWD_BITS) // parts, np.uint8)
+        crowd = n > crowded
+        np.maximum.at(halvings, slot(value[crowd], CROWD_BITS, part), np.ceil(np.log2(n[crowd] / crowded)).astype(np.uint8))
+        yield pa.record_batch([pa.array([part], pa.int32()), pa.array([np.packbits(bits).tobytes()], pa.binary()),
+                               pa.array([halvings.tobytes()], pa.binary())], ["part", "bits", "halvings"])
+
+    told = docs.select("text").mapInArrow(tell, "part int, anchors binary, n binary")
+    known, crowds = np.zeros((1 << MAP_BITS) // 8, np.uint8), np.zeros(1 << CROWD_BITS, np.uint8)
+    for row in told.groupBy("part").applyInArrow(compare, "part int, bits binary, halvings binary").toLocalIterator():
+        for out, data in ((known, row.bits), (crowds, row.halvings)):
+            out[row.part * len(data):(row.part + 1) * len(data)] = np.frombuffer(data, np.uint8)
+    return known, crowds
+
+
+def repeated_ranges(docs: DataFrame, parts: int, crowded: int = CROWDED) -> DataFrame:
     """mark, start and end (bytes) of ranges whose windows an earlier document holds."""
-    shared = docs.sparkSession.sparkContext.broadcast(repeated_anchors(docs, parts))
+    shared = docs.sparkSession.sparkContext.broadcast(repeated_anchors(docs, parts, crowded))
     shift = np.uint64(64 - parts.bit_length() + 1)
     full = SIDE + GRAM + SIDE
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
+        known, crowds = shared.value
         for batch in pieces(batches, most=PIECE):
             flat, offsets, at, gram, row = anchors(batch.column("text"))
             bit = (gram >> np.uint64(64 - MAP_BITS)).astype(np.int64)
             hit = (known[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8)) & 1 > 0
             at, gram, row = at[hit], gram[hit], row[hit]
             part = (gram >> shift).astype(np.int64) if parts > 1 else np.zeros(len(gram), np.int64)
+            halvings = crowds[(gram >> np.uint64(64 - CROWD_BITS)).astype(np.int64)]
+            # Documents of a crowd go to the anchor's part and those behind it.
+            turn = mix(batch.column("mark").to_numpy().astype(np.uint64))[row].astype(np.int64)
+            part = (part + (turn & ((1 << halvings.astype(np.int64)) - 1))) % parts
             order = np.argsort(part, kind="stable")
-            at, gram, row = at[order], gram[order], row[order]
+            at, row, crowd = at[order], row[order], (halvings > 0)[order]
             cut = np.searchsorted(part[order], np.arange(parts + 1))
             # Bytes around each anchor; how many lie in the document says which count.
             padded = np.concatenate((np.zeros(SIDE, np.uint8), flat, np.zeros(SIDE, np.uint8)))
@@ -159,8 +180,8 @@ def repeated_ranges(docs: DataFrame, parts: int) -> DataFrame:
             yield pa.record_batch(
                 [pa.array(rows, pa.int32()),
                  pa.array([pack(around[at[cut[k]:cut[k + 1]]]) for k in rows], pa.binary()),
-                 *map(packed, (ids, marks, place, left, right))],
-                ["part", "around", "ids", "marks", "place", "left", "right"])
+                 *map(packed, (ids, marks, place, left, right, crowd))],
+                ["part", "around", "ids", "marks", "place", "left", "right", "crowd"])
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = list(batches)
@@ -168,36 +189,57 @@ def repeated_ranges(docs: DataFrame, parts: int) -> DataFrame:
         def whole(name: str, kind) -> np.ndarray:
             return np.concatenate([unpack(b.as_py(), kind) for t in tables for b in t.column(name)])
         ids, marks, place = (whole(c, np.int64) for c in ("ids", "marks", "place"))
-        left, right = whole("left", np.uint8), whole("right", np.uint8)
-        text = whole("around", np.uint8).reshape(-1, full)
-        top, back = _power(_BASE, WINDOW)[-1], _power(pow(_BASE, -1, 2**64), 2)[1]
-        value = np.zeros(len(text), np.uint64)            # hash of each row's window, moved along
-        for c in range(WINDOW):
-            value += _BYTE[text[:, c]] * _power(_BASE, WINDOW)[c]
+        left, right, crowd = whole("left", np.uint8), whole("right", np.uint8), whole("crowd", bool)
+        columns = np.ascontiguousarray(whole("around", np.uint8).reshape(-1, full).T)
+        tables.clear()
         start = np.full(len(ids), -1)
         end = np.full(len(ids), -1)
-        for a in range(SIDE + 1):
-            before = SIDE - a                             # bytes of the window before the anchor
-            if a:
-                value = (value - _BYTE[text[:, a - 1]]) * back + _BYTE[text[:, a + WINDOW - 1]] * top
-            fits = np.flatnonzero((left >= before) & (right >= SIDE - before))
-            key = value[fits]
-            order = np.lexsort((ids[fits], key))
-            key, who = key[order], ids[fits][order]
-            first = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1]))) if len(key) else np.zeros(0, int)
-            smallest = np.repeat(who[first], np.diff(np.append(first, len(key))))
-            again = fits[order[smallest < who]]
-            start[again] = np.where(start[again] < 0, place[again] - before, start[again])
-            end[again] = place[again] - before + WINDOW
+        for column, order, common in sorted_endings(columns):
+            if column > SIDE:
+                continue                                  # fewer bytes than a window from here on
+            before = SIDE - column                        # bytes of the window before the anchor
+            fits = ((left >= before) & (right >= SIDE - before))[order]
+            order, group = order[fits], np.cumsum(common < WINDOW)[fits]
+            if not len(order):
+                continue
+            who = ids[order]
+            run = np.flatnonzero(np.concatenate(([True], group[1:] != group[:-1])))
+            smallest = np.repeat(np.minimum.reduceat(who, run), np.diff(np.append(run, len(who))))
+            again = order[smallest < who]
+            start[again] = place[again] - before
+            end[again] = np.maximum(end[again], place[again] - before + WINDOW)
+            left_open = order[(smallest == who) & crowd[order]]
+            if len(left_open):
+                keys = np.zeros((2, len(left_open)), np.uint64)
+                for c in range(WINDOW):
+                    value = _BYTE[columns[column + c][left_open]]
+                    keys[0] += value * _power(_BASE, WINDOW)[c]
+                    keys[1] += value * _power(_OTHER_BASE, WINDOW)[c]
+                at = place[left_open]
+                yield pa.record_batch([marks[left_open], at - before, at - before + WINDOW, at, ids[left_open],
+                                       *keys.view(np.int64)], ["mark", "start", "end", "place", "id", "key", "key2"])
         hit = start >= 0
-        yield pa.record_batch([marks[hit], start[hit], end[hit]], ["mark", "start", "end"])
+        none = pa.nulls(int(hit.sum()), pa.int64())
+        yield pa.record_batch([marks[hit], start[hit], end[hit], place[hit], none, none, none],
+                              ["mark", "start", "end", "place", "id", "key", "key2"])
 
     dealt = docs.select("id", "mark", "text").mapInArrow(
-        deal, "part int, around binary, ids binary, marks binary, place binary, left binary, right binary")
-    return dealt.groupBy("part").applyInArrow(look_up, "mark long, start long, end long")
-
-
-def remove_repeated_passages(docs: DataFrame, with_text: bool = False) -> DataFrame:
+        deal, "part int, around binary, ids binary, marks binary, place binary, left binary, right binary, crowd binary")
+    found = materialize(dealt.groupBy("part").applyInArrow(
+        look_up, "mark long, start long, end long, place long, id long, key long, key2 long"), "ranges")
+    # Windows of crowds, one document for each part: all but the smallest id are repeats.
+    window = ("key", "key2")
+    crowds = found.where(F.col("key").isNotNull())
+    first = (crowds.groupBy(*window).agg(F.min("id").alias("first"), F.max("id").alias("last"))
+             .where(F.col("first") < F.col("last")).drop("last"))
+    # Ranges around one anchor all hold it, so together they are one range.
+    late = (crowds.join(first, [*window]).where(F.col("id") > F.col("first"))
+            .groupBy("mark", "place").agg(F.min("start").alias("start"), F.max("end").alias("end")))
+    return found.where(F.col("key").isNull()).select("mark", "start", "end").unionByName(late.drop("place"))
+
+
+def remove_repeated_passages(docs: DataFrame, with_text: bool = False, part_bytes: int = PART_BYTES,
+                             crowded: int = CROWDED) -> DataFrame:
     """doc_id, n_bytes, n_removed, n_spans and kept_sha256; the remaining bytes if wanted.
 
     ``doc_id`` is an integer. A null text is empty. Documents with equal or null ids never
@@ -208,8 +250,8 @@ def remove_repeated_passages(docs: DataFrame, with_text: bool = False) -> DataFr
     keyed = docs.select("doc_id", F.coalesce(F.col("doc_id").cast("long"), smallest).alias("id"),
                         F.xxhash64(F.col("doc_id").cast("string"), "text").alias("mark"), "text")
     size = keyed.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = min(1 << (size // PART_BYTES).bit_length(), 1 << 20)
-    ranges = (materialize(repeated_ranges(keyed, parts), "ranges").distinct()
+    parts = min(1 << (size // part_bytes).bit_length(), 1 << 20)
+    ranges = (repeated_ranges(keyed, parts, crowded).distinct()
               .groupBy("mark").agg(F.collect_list(F.struct("start", "end")).alias("ranges")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -18,6 +18,7 @@ import pytest
 from matchday.llm import (bpe, decontamination, language_id, line_dedup, near_duplicates, passage_dedup, personal_data,
                           quality_rules, token_counts, url_filters)
 from matchday.llm.components import merge_groups
+from matchday.llm.run_index import sorted_endings
 from matchday.llm.tables import prepare_session
 
 ODD = [None, "", " \n\t ", "one", "two words", "É è 你好 😀 á", "a\x00b \x1c c", "x" * 3000, "na " * 400,
@@ -146,6 +147,16 @@ def test_links_in_long_chains_merge_into_one_group(spark):
     assert got == {**{i: 0 for i in range(60)}, 60: 60}
 
 
+@pytest.mark.parametrize("letters", [1, 2, 4])
+def test_sorted_endings_equal_a_plain_sort(letters):
+    rows = np.random.default_rng(letters).integers(0, letters, (200, 12)).astype(np.uint8)
+    for c, order, shared in sorted_endings(rows.T.copy()):
+        ends = [bytes(r[c:]) for r in rows[order]]
+        assert ends == sorted(ends)
+        assert shared.tolist() == [0] + [len(os.path.commonprefix([a, b])) for a, b in zip(ends, ends[1:])]
+    assert all(len(o) == 0 for _, o, _ in sorted_endings(np.zeros((3, 0), np.uint8)))
+
+
 def test_repeated_passages_equal_a_search_of_every_window(spark):
     rng = random.Random(5)
     shared = [prose(rng, 30) for _ in range(4)]
@@ -160,8 +171,10 @@ def test_repeated_passages_equal_a_search_of_every_window(spark):
                 gone.update(range(p, p + 50))
         rest = bytes(c for k, c in enumerate(b) if k not in gone)
         expected.append((len(b), len(gone), sum(k - 1 not in gone for k in gone), hashlib.sha256(rest).hexdigest()))
-    got = by_id(passage_dedup.remove_repeated_passages(corpus(spark, texts)))
-    assert [tuple(got[i])[1:] for i in range(len(texts))] == expected
+    # In one part, then in many with every shared passage counted as a crowd.
+    for split in ({}, {"part_bytes": 1000, "crowded": 2}):
+        got = by_id(passage_dedup.remove_repeated_passages(corpus(spark, texts), **split))
+        assert [tuple(got[i])[1:] for i in range(len(texts))] == expected
     assert passage_dedup.remove_repeated_passages(corpus(spark, [])).count() == 0
 
 
