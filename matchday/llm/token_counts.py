@@ -69,6 +69,22 @@ def pretoken_table(docs: DataFrame, model_path: str, text: str = "text") -> Data
             .mapInArrow(measure, "pretoken string, n long, pieces long"))
 
 
+def commonest(table: DataFrame, most: int) -> DataFrame:
+    """The pre-tokens above the lowest frequency that at most ``most`` of them exceed.
+
+    Frequencies are counted in steps of a sixteenth of a doubling, a thousand rows at most
+    whatever the corpus, so no task sorts or gathers the table.
+    """
+    step = F.floor(F.log2("n") * 16)
+    taken, lowest = 0, None
+    for row in sorted(table.groupBy(step.alias("step")).count().collect(), reverse=True):
+        taken += row["count"]
+        if taken > most:
+            break
+        lowest = row.step
+    return table.where(step >= lowest if lowest is not None else F.lit(False))
+
+
 def token_counts(docs: DataFrame, model_path: str, max_tokens: int = MAX_TOKENS,
                  common: int = COMMON_PRETOKENS) -> DataFrame:
     """doc_id, n_bytes, n_tokens and over_limit of every document.
@@ -78,7 +94,7 @@ def token_counts(docs: DataFrame, model_path: str, max_tokens: int = MAX_TOKENS,
     """
     spark = docs.sparkSession
     table = materialize(pretoken_table(docs, model_path), "pretokens")
-    top = table.orderBy(F.desc("n"), "pretoken").limit(common).select("pretoken", "pieces").toArrow()
+    top = commonest(table, common).select("pretoken", "pieces").toArrow()
     known = spark.sparkContext.broadcast(dict(zip(top.column(0).to_pylist(), top.column(1).to_pylist())))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
