@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from matchday.llm.text_arrays import pieces, utf8
 
 ORDER = 3
-# Documents per language that the trees are learned from, taken in hash order.
+# Documents per language that the trees are learned from, on average, drawn by hash.
 SAMPLE_PER_LANGUAGE = 400
 UNKNOWN = "und"
 
@@ -53,22 +53,21 @@ def context_counts(docs: DataFrame, lang: str = "lang", text: str = "text") -> D
 
 
 def learn(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> ContextTrees:
-    """Learn the trees from at most ``per_language`` labelled documents of each language.
+    """Learn the trees from some ``per_language`` labelled documents of each language.
 
-    Rows with a null language or an empty text teach nothing. The sample is bounded, so
-    its counts fit the driver.
+    A document's hash decides if it is in the sample, at a rate that makes up for its
+    language's size; languages with fewer documents are taken whole. Rows with a null language
+    or an empty text teach nothing. The sample is bounded, so its counts fit the driver.
     """
-    labelled = docs.where(F.col("lang").isNotNull() & (F.length("text") > 0))
-    rank = F.xxhash64(F.col("doc_id").cast("string"), F.lit(7))
-    # The smallest hashes of each language, kept as a bounded list by every partial sum.
-    names = [r.lang for r in labelled.select("lang").distinct().orderBy("lang").collect()]
-    sample = None
-    for name in names:
-        part = labelled.where(F.col("lang") == name).select("lang", "text", rank.alias("r")).orderBy("r").limit(per_language)
-        sample = part if sample is None else sample.unionAll(part)
-    if sample is None:
+    labelled = docs.where(F.col("lang").isNotNull())
+    sizes = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    if not sizes:
         return ContextTrees([], np.zeros(256, np.int64), np.zeros(1, np.int64), np.zeros((1, 1, 0), np.float32))
+    rate = F.create_map(*(F.lit(x) for name, n in sizes.items() for x in (name, per_language / n)))
+    draw = F.pmod(F.xxhash64(F.col("doc_id").cast("string"), "text"), F.lit(1 << 30)) / (1 << 30)
+    sample = labelled.where((F.length("text") > 0) & (draw < rate[F.col("lang")])).select("lang", "text")
     got = context_counts(sample).toArrow()
+    names = sorted(set(got.column("lang").to_pylist()))
     return build_trees(names, np.array(got.column("lang").to_pylist()), got.column("gram").to_numpy(),
                        got.column("n").to_numpy())
 
