@@ -57,9 +57,8 @@ def quality_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def personal_data_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Personal data in every document, with the terms that give it away."""
-    docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return personal_data.span_summary(personal_data.all_spans(docs))
+    """Personal data in every document, the terms that give it away, and what is left without them."""
+    return personal_data.personal_data(read_table(spark, folder, "documents").select("doc_id", "text"))
 
 
 def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,6 +24,7 @@ KINDS = {
     "card": (r"[0-9](?:[ -]?[0-9])++", r"[0-9](?:[ -]?[0-9]){11}"),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", r"\+[0-9]"),
 }
+ANY_KIND = "|".join(test for _, test in KINDS.values())
 TERM = "term"
 ORDER = (*KINDS, TERM)
 # A term is disclosing from this share of the value's information on, if it was seen
@@ -86,23 +87,26 @@ def base_spans(docs: DataFrame) -> DataFrame:
 def disclosing_terms(docs: DataFrame, disclosure: float = DISCLOSURE, min_lines: int = MIN_LINES) -> DataFrame:
     """Terms that give a protected value away: found, term, share (of its information).
 
-    Probabilities are over distinct lines, so copies of a document count once. Terms are
-    words of four letters or more, lower-cased.
+    Only valid matches are protected. Probabilities are over distinct lines, so copies of a
+    document count once. Terms are words of two letters or more, lower-cased.
     """
-    tests = "|".join(test for _, test in KINDS.values())
-    lines = (docs.where(F.col("text").rlike(tests)).select(F.explode(F.split("text", "\n")).alias("line"))
-             .where(F.col("line").rlike(tests)).distinct())
-    values = F.array_distinct(F.concat(*(F.regexp_extract_all("line", F.lit(p), F.lit(0)) for p, _ in KINDS.values())))
+    def matches(kind: str) -> Column:
+        return F.transform(F.regexp_extract_all("line", F.lit(KINDS[kind][0]), F.lit(0)),
+                           lambda x: F.struct(F.lit(kind).alias("kind"), x.alias("found")))
+
+    lines = (docs.where(F.col("text").rlike(ANY_KIND)).select(F.explode(F.split("text", "\n")).alias("line"))
+             .where(F.col("line").rlike(ANY_KIND)).distinct())
+    values = F.array_distinct(F.concat(*map(matches, KINDS)))
     bare = F.col("line")
     for pattern, _ in KINDS.values():
         bare = F.regexp_replace(bare, pattern, " ")
-    term_list = F.array_distinct(F.regexp_extract_all(F.lower(bare), F.lit(r"\p{L}{4,}"), F.lit(0)))
+    term_list = F.array_distinct(F.regexp_extract_all(F.lower(bare), F.lit(r"\p{L}{2,}"), F.lit(0)))
     # A value seen in fewer lines than asked for cannot qualify; dropping it first keeps
     # the pairs few.
-    by_value = lines.select(values.alias("values"), term_list.alias("terms"))
-    frequent = (by_value.select(F.explode("values").alias("found")).groupBy("found").agg(F.count("*").alias("n_found"))
+    by_value = lines.select(F.explode(values).alias("v"), term_list.alias("terms")).select("v.*", "terms").where(_valid())
+    frequent = (by_value.groupBy("found").agg(F.count("*").alias("n_found"))
                 .where(F.col("n_found") >= min_lines))
-    pairs = (by_value.select(F.explode("values").alias("found"), "terms").join(frequent, "found")
+    pairs = (by_value.join(frequent, "found")
              .select("found", "n_found", F.explode("terms").alias("term"))
              .groupBy("found", "term").agg(F.count("*").alias("n_both"), F.max("n_found").alias("n_found"))
              .where(F.col("n_both") >= min_lines))
@@ -115,7 +119,7 @@ def disclosing_terms(docs: DataFrame, disclosure: float = DISCLOSURE, min_lines:
     copies = materialize(every.groupBy("h").agg(F.count("*").alias("n")).where(F.col("n") > 1), "repeated-lines")
     everywhere = (every.join(copies, "h", "left")
                   .select((1 / F.coalesce("n", F.lit(1))).alias("part"), F.explode(F.array_distinct(
-                      F.regexp_extract_all(F.lower("line"), F.lit(r"\p{L}{4,}"), F.lit(0)))).alias("term"))
+                      F.regexp_extract_all(F.lower("line"), F.lit(r"\p{L}{2,}"), F.lit(0)))).alias("term"))
                   .groupBy("term").agg(F.round(F.sum("part")).alias("n_term")))
     n_copies = copies.agg(F.sum(F.col("n") - 1)).first()[0] or 0
     n_lines = F.lit(docs.agg(F.sum(F.size(F.split("text", "\n")))).first()[0] - n_copies)
@@ -129,7 +133,7 @@ def all_spans(docs: DataFrame, disclosure: float = DISCLOSURE, min_lines: int =
     """Pattern matches and disclosing terms of every text, as :func:`base_spans` gives them.
 
     A null text is empty. Documents are told apart by input row, so null and repeated ids
-    are fine.
+    are fine, but ``docs`` must be a table read from files, whose rows keep their order.
     """
     base = materialize(base_spans(docs), "spans")
     telling = materialize(disclosing_terms(docs, disclosure, min_lines), "terms")
@@ -149,8 +153,8 @@ def all_spans(docs: DataFrame, disclosure: float = DISCLOSURE, min_lines: int =
 
 
 def span_summary(spans: DataFrame) -> DataFrame:
-    """One row per document: number of each kind, the digest of the pattern matches, and
-    all spans as ``kind:start:end``, by start, then kind."""
+    """One row per document: number of each kind and of all, the digest of the pattern matches,
+    and all spans as ``kind:start:end``, by start, then kind. ``row`` is the input row."""
     def listed(s: Column) -> Column:
         return F.array_join(F.transform(s, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
 
@@ -159,15 +163,17 @@ def span_summary(spans: DataFrame) -> DataFrame:
     grouped = spans.groupBy("row", "doc_id").agg(
         F.sort_array(F.collect_list(spot)).alias("s"),
         *(F.count_if(F.coalesce(F.col("kind") == k, F.lit(False))).alias(f"n_{k}") for k in ORDER))
-    return grouped.select("doc_id", *(f"n_{k}" for k in KINDS),
+    return grouped.select("row", "doc_id", *(f"n_{k}" for k in KINDS),
                           F.sha2(listed(F.filter("s", lambda x: x["kind"] != TERM)), 256).alias("base_sha256"),
-                          listed(F.col("s")).alias("spans"), f"n_{TERM}")
+                          listed(F.col("s")).alias("spans"), f"n_{TERM}",
+                          sum(F.col(f"n_{k}") for k in ORDER).alias("n_spans"))
 
 
-def sanitise(docs: DataFrame, spans: DataFrame) -> DataFrame:
+def sanitise(docs: DataFrame, spans: DataFrame, changed_only: bool = False) -> DataFrame:
     """Texts with every span generalised to its kind in brackets: row, text.
 
-    Overlapping spans become one, named after the first. ``spans`` comes from ``docs``.
+    Overlapping spans become one, named after the first. ``spans`` comes from ``docs``. With
+    ``changed_only``, texts without spans are left out, and hardly any of them is moved.
     """
     cut = (spans.where(F.col("kind").isNotNull()).groupBy("row")
            .agg(F.sort_array(F.collect_list(F.struct("start", "end", "kind"))).alias("s")))
@@ -177,7 +183,16 @@ def sanitise(docs: DataFrame, spans: DataFrame) -> DataFrame:
         F.struct(x["end"].alias("at"), F.concat(a["out"], F.array(
             F.substring(F.col("text"), (a["at"] + 1).cast("int"), (x["start"] - a["at"]).cast("int")),
             F.concat(F.lit("["), x["kind"], F.lit("]")))).alias("out"))))
-    texts = docs.select(F.monotonically_increasing_id().alias("row"), "text").join(cut, "row", "left")
+    texts = docs.select(F.monotonically_increasing_id().alias("row"), "text")
+    # Terms are only marked beside a match, so every text with a span passes the cheap tests.
+    texts = texts.where(F.col("text").rlike(ANY_KIND)).join(cut, "row") if changed_only else texts.join(cut, "row", "left")
     rest = F.struct(done.alias("d")).getField("d")
     return texts.withColumn("d", F.when(F.col("s").isNotNull(), rest)).select("row", F.when(F.col("d").isNull(), F.col("text")).otherwise(
         F.concat(F.array_join("d.out", ""), F.substring(F.col("text"), (F.col("d.at") + 1).cast("int"), F.length("text")))).alias("text"))
+
+
+def personal_data(docs: DataFrame) -> DataFrame:
+    """The span summary of every document, and the digest of its sanitised text if that differs."""
+    spans = materialize(all_spans(docs), "all-spans")
+    clean = sanitise(docs, spans, changed_only=True).select("row", F.sha2("text", 256).alias("sanitised_sha256"))
+    return span_summary(spans).join(clean, "row", "left").drop("row")

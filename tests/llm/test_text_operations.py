@@ -56,6 +56,9 @@ def test_token_counts_equal_the_library(spark):
     for common in (5, 1000):          # most words joined, or most looked up
         got = by_id(token_counts.token_counts(corpus(spark, texts), path, common=common))
         assert [got[i].n_tokens for i in range(len(texts))] == [len(model.encode(t or "")) for t in texts]
+    table = spark.createDataFrame([("a", 900), ("b", 40), ("c", 40), ("d", 1), ("e", 1)], "pretoken string, n long")
+    for most, kept in ((0, ""), (1, "a"), (2, "a"), (3, "abc"), (9, "abcde")):
+        assert "".join(sorted(r.pretoken for r in token_counts.commonest(table, most).collect())) == kept
     twice = token_counts.token_counts(corpus(spark, ["a b", "a b", "c"], [1, 1, None]), path).collect()
     assert sorted((r.doc_id or 0, r.n_tokens) for r in twice) == [(0, 1), (1, 2), (1, 2)]
     assert token_counts.token_counts(corpus(spark, []), path).count() == 0
@@ -241,6 +244,24 @@ def test_terms_that_identify_a_protected_value_go_too(spark):
     assert "zorblax" not in " ".join(clean).lower() and clean[0].startswith("[term] ") and clean[9] == texts[9]
 
 
+def test_personal_data_report_names_terms_beside_valid_matches_only(spark, scratch):
+    # Addresses, names and numbers are made up for the test.
+    rng = random.Random(17)
+    texts = [f"Bo writes from bo@mail.example {prose(rng, 5)}" for _ in range(4)]
+    texts += [f"Quux room 123456789012 {prose(rng, 5)}" for _ in range(4)]        # no valid card number
+    texts += [prose(rng, 12) + " writes from home in a room" for _ in range(60)] + [None, ""]
+    corpus(spark, texts).write.parquet(f"{scratch}/docs")
+    got = by_id(personal_data.personal_data(spark.read.parquet(f"{scratch}/docs")))
+    assert len(got) == len(texts)
+    for i, t in enumerate(texts):
+        if i < 4:
+            left = "[term] writes from [email]" + t[len("Bo writes from bo@mail.example"):]
+            assert (got[i].n_term, got[i].n_spans) == (1, 2)
+            assert got[i].sanitised_sha256 == hashlib.sha256(left.encode()).hexdigest()
+        else:
+            assert (got[i].n_spans, got[i].sanitised_sha256) == (0, None)
+
+
 def test_copies_of_a_text_do_not_hide_its_telling_terms(spark):
     rng = random.Random(13)
     text = "\n".join(f"Zorblax writes from zo@mail.example {prose(rng, 5)}" for _ in range(3))
