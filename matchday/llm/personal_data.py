@@ -172,11 +172,11 @@ def span_summary(spans: DataFrame) -> DataFrame:
 def sanitise(docs: DataFrame, spans: DataFrame, changed_only: bool = False) -> DataFrame:
     """Texts with every span generalised to its kind in brackets: row, text.
 
-    Overlapping spans become one, named after the first. ``spans`` comes from ``docs``. With
+    Overlapping spans become one, named after the first, the longest of these. ``spans`` comes from ``docs``. With
     ``changed_only``, texts without spans are left out, and hardly any of them is moved.
     """
     cut = (spans.where(F.col("kind").isNotNull()).groupBy("row")
-           .agg(F.sort_array(F.collect_list(F.struct("start", "end", "kind"))).alias("s")))
+           .agg(F.sort_array(F.collect_list(F.struct("start", (-F.col("end")).alias("longest"), "end", "kind"))).alias("s")))
     start = F.lit(0).cast("long")
     done = F.aggregate("s", F.struct(start.alias("at"), F.array().cast("array<string>").alias("out")), lambda a, x: F.when(
         x["start"] < a["at"], F.struct(F.greatest(a["at"], x["end"]).alias("at"), a["out"].alias("out"))).otherwise(

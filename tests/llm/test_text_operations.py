@@ -256,7 +256,7 @@ def test_personal_data_report_names_terms_beside_valid_matches_only(spark, scrat
     for i, t in enumerate(texts):
         if i < 4:
             left = "[term] writes from [email]" + t[len("Bo writes from bo@mail.example"):]
-            assert (got[i].n_term, got[i].n_spans) == (1, 2)
+            assert (got[i].n_term, got[i].n_spans) == (2, 3)          # the name also stands in the address
             assert got[i].sanitised_sha256 == hashlib.sha256(left.encode()).hexdigest()
         else:
             assert (got[i].n_spans, got[i].sanitised_sha256) == (0, None)
