@@ -1,11 +1,11 @@
 """Find and sanitise personal data: patterns, and terms that give the person away.
 
-Addresses, card and phone numbers are found by patterns. Removing them is not enough when
+Addresses, card and phone numbers and secret keys are found by patterns. Removing them is not enough when
 a text still names what always stands beside them, so the corpus is asked how much each
 term tells about each protected value. By its co-occurrence in lines, a term has a
 pointwise mutual information with the value; divided by the value's own information, 1
 means that the term identifies it. Terms above a threshold go too, in the documents that
-hold the value. Everything is DataFrame functions.
+hold the value. Kinds of values are weighed in the same way. Everything is DataFrame functions.
 """
 
 from __future__ import annotations
@@ -24,13 +24,20 @@ KINDS = {
     "card": (r"[0-9](?:[ -]?[0-9])++", r"[0-9](?:[ -]?[0-9]){11}"),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", r"\+[0-9]"),
 }
-ANY_KIND = "|".join(test for _, test in KINDS.values())
+# Keys and access tokens: 20 letters and digits or more, with letters between digits. Checksums
+# look the same and are taken for secrets too.
+SECRET = r"(?<![A-Za-z0-9])(?=[A-Za-z]*+[0-9]++[A-Za-z]++[0-9])[A-Za-z0-9]{20,}+"
+PROTECTED = {**KINDS, "secret": (SECRET, SECRET)}
+ANY_KIND = "|".join(test for _, test in PROTECTED.values())
 TERM = "term"
-ORDER = (*KINDS, TERM)
+ORDER = (*PROTECTED, TERM)
 # A term is disclosing from this share of the value's information on, if it was seen
 # beside the value in at least so many different lines.
 DISCLOSURE = 0.5
 MIN_LINES = 3
+# The same for a kind of value as a whole. Kinds are common, so they carry little information
+# and a term must tell nearly all of it.
+KIND_DISCLOSURE = 0.9
 
 
 def _pieces(text: Column, pattern: Column, kind: Column) -> Column:
@@ -44,14 +51,13 @@ def _pieces(text: Column, pattern: Column, kind: Column) -> Column:
 
 def _placed(rows: DataFrame) -> DataFrame:
     """Turn gaps into positions: start and end in code points, end exclusive."""
-    before = Window.partitionBy("row", "kind", "pattern").orderBy("k").rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy("row", "kind").orderBy("k").rowsBetween(Window.unboundedPreceding, 0)
     end = F.sum(F.col("gap") + F.length("found")).over(before)
     return rows.withColumn("end", end).withColumn("start", F.col("end") - F.length("found"))
 
 
-def _valid() -> Column:
+def _valid(kind: Column, found: Column) -> Column:
     """What a match must fulfil besides its pattern; failing ones are dropped for good."""
-    kind, found = F.col("kind"), F.col("found")
     digits = F.regexp_replace(found, r"[^0-9]", "")
     n = F.length(digits)
     # Luhn: from the right, every second digit counts double, less 9 if that exceeds 9.
@@ -74,59 +80,68 @@ def base_spans(docs: DataFrame) -> DataFrame:
     text = F.coalesce(F.col("text"), F.lit(""))
     none = F.array().cast("array<struct<kind:string,k:int,gap:int,found:string>>")
     found = F.concat(*(F.when(text.rlike(test), _pieces(text, F.lit(pattern), F.lit(kind))).otherwise(none)
-                       for kind, (pattern, test) in KINDS.items()))
+                       for kind, (pattern, test) in PROTECTED.items()))
     rows = (docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", found.alias("m"))
             .select("row", "doc_id", F.explode_outer("m").alias("m")))
     empty = rows.where(F.col("m").isNull()).select("row", "doc_id")
-    placed = _placed(rows.where(F.col("m").isNotNull()).select("row", "doc_id", "m.*", F.lit("").alias("pattern")))
-    kept = placed.withColumn("kind", F.when(_valid(), F.col("kind")))
+    placed = _placed(rows.where(F.col("m").isNotNull()).select("row", "doc_id", "m.*"))
+    kept = placed.withColumn("kind", F.when(_valid(F.col("kind"), F.col("found")), F.col("kind")))
     columns = ("row", "doc_id", "kind", "start", "end", "found")
     return kept.select(*columns).unionByName(empty, allowMissingColumns=True)
 
 
-def disclosing_terms(docs: DataFrame, disclosure: float = DISCLOSURE, min_lines: int = MIN_LINES) -> DataFrame:
-    """Terms that give a protected value away: found, term, share (of its information).
+def _terms(text: Column) -> Column:
+    """The different words of two letters or more, lower-cased."""
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}{2,}"), F.lit(0)))
 
-    Only valid matches are protected. Probabilities are over distinct lines, so copies of a
-    document count once. Terms are words of two letters or more, lower-cased.
+
+def _entity(kind: Column, found: Column) -> Column:
+    """One name for all spellings of a value: numbers without their separators, addresses in lower case."""
+    plain = F.when(kind.isin("card", "phone"), F.regexp_replace(found, r"[^0-9]", "")).otherwise(F.lower(found))
+    return F.concat_ws(":", kind, plain)
+
+
+def disclosing_terms(docs: DataFrame, disclosure: float = DISCLOSURE, min_lines: int = MIN_LINES,
+                     kind_disclosure: float = KIND_DISCLOSURE) -> DataFrame:
+    """Terms that give protected data away: about, term, share (of its information).
+
+    ``about`` is one value, as ``kind:value``, or a kind as a whole: a term that hardly ever
+    stands without an address beside it announces one, whosever it is. Only valid matches are
+    protected. Probabilities are over distinct lines, so copies of a document count once.
     """
     def matches(kind: str) -> Column:
-        return F.transform(F.regexp_extract_all("line", F.lit(KINDS[kind][0]), F.lit(0)),
+        return F.transform(F.regexp_extract_all("line", F.lit(PROTECTED[kind][0]), F.lit(0)),
                            lambda x: F.struct(F.lit(kind).alias("kind"), x.alias("found")))
 
-    lines = (docs.where(F.col("text").rlike(ANY_KIND)).select(F.explode(F.split("text", "\n")).alias("line"))
-             .where(F.col("line").rlike(ANY_KIND)).distinct())
-    values = F.array_distinct(F.concat(*map(matches, KINDS)))
     bare = F.col("line")
-    for pattern, _ in KINDS.values():
+    for pattern, _ in PROTECTED.values():
         bare = F.regexp_replace(bare, pattern, " ")
-    term_list = F.array_distinct(F.regexp_extract_all(F.lower(bare), F.lit(r"\p{L}{2,}"), F.lit(0)))
+    valid = F.filter(F.concat(*map(matches, PROTECTED)), lambda x: _valid(x["kind"], x["found"]))
+    lines = (docs.where(F.col("text").rlike(ANY_KIND)).select(F.explode(F.split("text", "\n")).alias("line"))
+             .where(F.col("line").rlike(ANY_KIND)).distinct().select(valid.alias("v"), _terms(bare).alias("terms")))
+    lines = materialize(lines.where(F.size("v") > 0), "protected-lines")
+    values = lines.select(F.explode(F.array_distinct(F.transform("v", lambda x: _entity(x["kind"], x["found"])))).alias("about"), "terms")
+    kinds = lines.select(F.explode(F.array_distinct("v.kind")).alias("about"), "terms")
     # A value seen in fewer lines than asked for cannot qualify; dropping it first keeps
     # the pairs few.
-    by_value = lines.select(F.explode(values).alias("v"), term_list.alias("terms")).select("v.*", "terms").where(_valid())
-    frequent = (by_value.groupBy("found").agg(F.count("*").alias("n_found"))
-                .where(F.col("n_found") >= min_lines))
-    pairs = (by_value.join(frequent, "found")
-             .select("found", "n_found", F.explode("terms").alias("term"))
-             .groupBy("found", "term").agg(F.count("*").alias("n_both"), F.max("n_found").alias("n_found"))
-             .where(F.col("n_both") >= min_lines))
-    pairs = materialize(pairs, "pairs")
+    seen = values.unionByName(kinds).groupBy("about").agg(F.count("*").alias("n_about")).where(F.col("n_about") >= min_lines)
+    pairs = (values.join(seen, "about", "left_semi").unionByName(kinds)
+             .select("about", F.explode("terms").alias("term"))
+             .groupBy("about", "term").agg(F.count("*").alias("n_both")).where(F.col("n_both") >= min_lines))
+    pairs = materialize(pairs.join(seen, "about"), "pairs")
     if pairs.isEmpty():
-        return pairs.select("found", "term", F.lit(0.0).alias("share"))
-    # Frequencies over the distinct lines of the whole corpus: each of n copies counts 1/n. Only
-    # line hashes are shuffled to find copies, and every task adds up its terms before they move.
-    every = docs.select(F.explode(F.split("text", "\n")).alias("line")).withColumn("h", F.xxhash64("line"))
-    copies = materialize(every.groupBy("h").agg(F.count("*").alias("n")).where(F.col("n") > 1), "repeated-lines")
-    everywhere = (every.join(copies, "h", "left")
-                  .select((1 / F.coalesce("n", F.lit(1))).alias("part"), F.explode(F.array_distinct(
-                      F.regexp_extract_all(F.lower("line"), F.lit(r"\p{L}{2,}"), F.lit(0)))).alias("term"))
-                  .groupBy("term").agg(F.round(F.sum("part")).alias("n_term")))
-    n_copies = copies.agg(F.sum(F.col("n") - 1)).first()[0] or 0
-    n_lines = F.lit(docs.agg(F.sum(F.size(F.split("text", "\n")))).first()[0] - n_copies)
-    share = (F.log2(F.col("n_both") * n_lines / (F.col("n_found") * F.col("n_term")))
-             / F.log2(n_lines / F.col("n_found")))
-    return (pairs.join(everywhere, "term")
-            .select("found", "term", share.alias("share")).where(F.col("share") >= disclosure))
+        return pairs.select("about", "term", F.lit(0.0).alias("share"))
+    # Frequencies of these terms over the distinct lines of the whole corpus. Copies of a line
+    # are dropped in every task before anything moves. The empty term stands for all lines.
+    every = docs.select(F.explode(F.split("text", "\n")).alias("line")).where(F.col("line").rlike(r"\p{L}{2}")).distinct()
+    wanted = pairs.select("term").union(docs.sparkSession.range(1).select(F.lit("").alias("term"))).distinct()
+    counts = materialize(every.select(F.explode(F.concat(F.array(F.lit("")), _terms(F.col("line")))).alias("term"))
+                         .join(wanted, "term", "left_semi").groupBy("term").agg(F.count("*").alias("n_term")), "term-counts")
+    n_lines = F.lit(counts.where(F.col("term") == "").first()["n_term"])
+    share = (F.log2(F.col("n_both") * n_lines / (F.col("n_about") * F.col("n_term")))
+             / F.log2(n_lines / F.col("n_about")))
+    least = F.when(F.col("about").isin(*PROTECTED), kind_disclosure).otherwise(disclosure)
+    return pairs.join(counts, "term").select("about", "term", share.alias("share")).where(F.col("share") >= least)
 
 
 def all_spans(docs: DataFrame, disclosure: float = DISCLOSURE, min_lines: int = MIN_LINES) -> DataFrame:
@@ -139,21 +154,23 @@ def all_spans(docs: DataFrame, disclosure: float = DISCLOSURE, min_lines: int =
     telling = materialize(disclosing_terms(docs, disclosure, min_lines), "terms")
     if telling.isEmpty():
         return base
-    # Written first, so that its size is known: if few documents are concerned, the texts stay
-    # where they are read.
-    marks = materialize(base.where(F.col("kind").isNotNull()).join(telling, "found")
-                        .select("row", "doc_id", "term").distinct(), "marks")
-    texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col("text"))
-    word = F.concat(F.lit(r"(?iu)(?<!\p{L})"), "term", F.lit(r"(?!\p{L})"))
-    terms = _placed(marks.join(texts, "row")
-                    .select("row", "doc_id", F.col("term").alias("pattern"),
-                            F.explode(_pieces(F.col("text"), word, F.lit(TERM))).alias("m"))
-                    .select("row", "doc_id", "pattern", "m.*"))
+    # Only terms that a text has are paired with what it protects, and only texts with such
+    # terms move.
+    texts = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").where(F.col("text").rlike(ANY_KIND))
+    holds = (base.where(F.col("kind").isNotNull())
+             .select("row", F.explode(F.array("kind", _entity(F.col("kind"), F.col("found")))).alias("about")).distinct())
+    marks = materialize(texts.select("row", F.explode(_terms(F.col("text"))).alias("term")).join(telling, "term")
+                        .join(holds, ["row", "about"], "left_semi")
+                        .groupBy("row").agg(F.array_join(F.sort_array(F.collect_set("term")), "|").alias("any")), "marks")
+    word = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), "any", F.lit(r")(?!\p{L})"))
+    terms = _placed(texts.join(marks, "row")
+                    .select("row", "doc_id", F.explode(_pieces(F.col("text"), word, F.lit(TERM))).alias("m"))
+                    .select("row", "doc_id", "m.*"))
     return base.unionByName(terms.select(*base.columns))
 
 
 def span_summary(spans: DataFrame) -> DataFrame:
-    """One row per document: number of each kind and of all, the digest of the pattern matches,
+    """One row per document: number of each kind and of all, the digest of addresses and numbers,
     and all spans as ``kind:start:end``, by start, then kind. ``row`` is the input row."""
     def listed(s: Column) -> Column:
         return F.array_join(F.transform(s, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
@@ -164,8 +181,8 @@ def span_summary(spans: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list(spot)).alias("s"),
         *(F.count_if(F.coalesce(F.col("kind") == k, F.lit(False))).alias(f"n_{k}") for k in ORDER))
     return grouped.select("row", "doc_id", *(f"n_{k}" for k in KINDS),
-                          F.sha2(listed(F.filter("s", lambda x: x["kind"] != TERM)), 256).alias("base_sha256"),
-                          listed(F.col("s")).alias("spans"), f"n_{TERM}",
+                          F.sha2(listed(F.filter("s", lambda x: x["kind"].isin(*KINDS))), 256).alias("base_sha256"),
+                          listed(F.col("s")).alias("spans"), "n_secret", f"n_{TERM}",
                           sum(F.col(f"n_{k}") for k in ORDER).alias("n_spans"))
 
 

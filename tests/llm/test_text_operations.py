@@ -262,6 +262,24 @@ def test_personal_data_report_names_terms_beside_valid_matches_only(spark, scrat
             assert (got[i].n_spans, got[i].sanitised_sha256) == (0, None)
 
 
+def test_secrets_and_the_terms_that_announce_them_go(spark, scratch):
+    # Keys, names and numbers are made up for the test.
+    rng = random.Random(23)
+    keys = ["".join(rng.choices("0123456789abcdef", k=40)) for _ in range(5)]
+    texts = [f'{prose(rng, 4)} passkey = "{k}" {prose(rng, 4)}' for k in keys]
+    texts += [f"Ida rings {n} {prose(rng, 5)}" for n in ("+1 (234) 567-8901", "+12345678901", "+1-234-567-8901")]
+    texts += [prose(rng, 12) + " rings" for _ in range(60)] + ["a passkey alone", "x" * 50, "7" * 50, "ab12" * 4]
+    corpus(spark, texts).write.parquet(f"{scratch}/secrets")
+    got = by_id(personal_data.personal_data(spark.read.parquet(f"{scratch}/secrets")))
+    for i, k in enumerate(keys):
+        name, at = texts[i].index("passkey"), texts[i].index(k)
+        assert got[i].spans == f"term:{name}:{name + 7},secret:{at}:{at + 40}"
+        assert (got[i].n_secret, got[i].n_term, got[i].base_sha256) == (1, 1, hashlib.sha256(b"").hexdigest())
+    # One number in three spellings is one value, and the name beside it gives it away.
+    assert all(got[i].spans.startswith("term:0:3,phone:10:") and got[i].n_spans == 2 for i in (5, 6, 7))
+    assert all(got[i].n_spans == 0 for i in range(8, len(texts)))
+
+
 def test_copies_of_a_text_do_not_hide_its_telling_terms(spark):
     rng = random.Random(13)
     text = "\n".join(f"Zorblax writes from zo@mail.example {prose(rng, 5)}" for _ in range(3))
