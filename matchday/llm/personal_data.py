@@ -27,8 +27,9 @@ KINDS = {
 # Keys and access tokens: 20 letters and digits or more, with letters between digits. Checksums
 # look the same and are taken for secrets too.
 SECRET = r"(?<![A-Za-z0-9])(?=[A-Za-z]*+[0-9]++[A-Za-z]++[0-9])[A-Za-z0-9]{20,}+"
-PROTECTED = {**KINDS, "secret": (SECRET, SECRET)}
-ANY_KIND = "|".join(test for _, test in PROTECTED.values())
+PROTECTED = {**KINDS, "secret": (SECRET, r"[0-9][A-Za-z]++[0-9]")}
+# All tests at once; most characters fail the look at the first one.
+ANY_KIND = "(?=[@+0-9])(?:" + "|".join(test for _, test in PROTECTED.values()) + ")"
 TERM = "term"
 ORDER = (*PROTECTED, TERM)
 # A term is disclosing from this share of the value's information on, if it was seen
