@@ -132,12 +132,13 @@ def disclosing_terms(docs: DataFrame, disclosure: float = DISCLOSURE, min_lines:
     pairs = materialize(pairs.join(seen, "about"), "pairs")
     if pairs.isEmpty():
         return pairs.select("about", "term", F.lit(0.0).alias("share"))
-    # Frequencies of these terms over the distinct lines of the whole corpus. Copies of a line
-    # are dropped in every task before anything moves. The empty term stands for all lines.
+    # Frequencies of these terms over the distinct lines of the whole corpus. Every task drops
+    # copies of a line and adds up its terms before anything moves, so that no common word meets
+    # in one task. The empty term stands for all lines.
     every = docs.select(F.explode(F.split("text", "\n")).alias("line")).where(F.col("line").rlike(r"\p{L}{2}")).distinct()
     wanted = pairs.select("term").union(docs.sparkSession.range(1).select(F.lit("").alias("term"))).distinct()
     counts = materialize(every.select(F.explode(F.concat(F.array(F.lit("")), _terms(F.col("line")))).alias("term"))
-                         .join(wanted, "term", "left_semi").groupBy("term").agg(F.count("*").alias("n_term")), "term-counts")
+                         .groupBy("term").agg(F.count("*").alias("n_term")).join(wanted, "term", "left_semi"), "term-counts")
     n_lines = F.lit(counts.where(F.col("term") == "").first()["n_term"])
     share = (F.log2(F.col("n_both") * n_lines / (F.col("n_about") * F.col("n_term")))
              / F.log2(n_lines / F.col("n_about")))
