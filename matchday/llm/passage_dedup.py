@@ -34,8 +34,10 @@ from matchday.llm.text_arrays import _BASE, _BYTE, _power, mix, pieces, utf8
 WINDOW = 50
 GRAM = 20
 SIDE = WINDOW - GRAM
-# The map of repeated anchors: 2**27 bits, 16 MB for every task, whatever the corpus.
+# The map of repeated anchors: 2**27 bits, 16 MB for every task, up to 4 GB of text. It grows
+# with larger corpora, so that few of its bits are set, up to 2**30 bits or 128 MB.
 MAP_BITS = 27
+MOST_MAP_BITS = 30
 # An anchor of more documents than this is dealt over several parts. How many stands in a
 # second map of fixed size, by the anchor's first 20 bits.
 CROWDED = 5_000
@@ -44,6 +46,9 @@ CROWD_BITS = 20
 PART_BYTES = 8 << 20
 # Text whose anchors are worked out at once; that takes some 150 bytes per byte.
 PIECE = 1 << 19
+# Anchors that a task collects, with some 110 bytes each, before it deals them out. Every deal
+# makes a row for each part, so dealing seldom keeps rows few when there are many parts.
+HELD = 500_000
 _OTHER_BASE = 0xD6E8FEB86659FD93
 
 
@@ -88,7 +93,7 @@ def anchors(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
     return flat, offsets, at, mix(gram[at]), np.searchsorted(offsets, at, "right") - 1
 
 
-def repeated_anchors(docs: DataFrame, parts: int, crowded: int) -> tuple[np.ndarray, np.ndarray]:
+def repeated_anchors(docs: DataFrame, parts: int, crowded: int, map_bits: int = MAP_BITS) -> tuple[np.ndarray, np.ndarray]:
     """The map of anchors that occur in more than one document, packed to bytes, and the map
     of how often to halve the crowd at an anchor."""
     shift = np.uint64(64 - parts.bit_length() + 1)
@@ -128,8 +133,8 @@ def repeated_anchors(docs: DataFrame, parts: int, crowded: int) -> tuple[np.ndar
         value, n = value[order], n[order]
         first = np.flatnonzero(np.concatenate(([True], value[1:] != value[:-1])))
         value, n = value[first], np.add.reduceat(n, first)
-        bits = np.zeros((1 << MAP_BITS) // parts, bool)
-        bits[slot(value[n > 1], MAP_BITS, part)] = True
+        bits = np.zeros((1 << map_bits) // parts, bool)
+        bits[slot(value[n > 1], map_bits, part)] = True
         halvings = np.zeros((1 << CROWD_BITS) // parts, np.uint8)
         crowd = n > crowded
         np.maximum.at(halvings, slot(value[crowd], CROWD_BITS, part), np.ceil(np.log2(n[crowd] / crowded)).astype(np.uint8))
@@ -137,24 +142,53 @@ def repeated_anchors(docs: DataFrame, parts: int, crowded: int) -> tuple[np.ndar
                                pa.array([halvings.tobytes()], pa.binary())], ["part", "bits", "halvings"])
 
     told = docs.select("text").mapInArrow(tell, "part int, anchors binary, n binary")
-    known, crowds = np.zeros((1 << MAP_BITS) // 8, np.uint8), np.zeros(1 << CROWD_BITS, np.uint8)
-    for row in told.groupBy("part").applyInArrow(compare, "part int, bits binary, halvings binary").toLocalIterator():
+    known, crowds = np.zeros((1 << map_bits) // 8, np.uint8), np.zeros(1 << CROWD_BITS, np.uint8)
+    # Both maps have a fixed size. Collected at once, their parts are compared side by side.
+    for row in told.groupBy("part").applyInArrow(compare, "part int, bits binary, halvings binary").collect():
         for out, data in ((known, row.bits), (crowds, row.halvings)):
             out[row.part * len(data):(row.part + 1) * len(data)] = np.frombuffer(data, np.uint8)
     return known, crowds
 
 
-def repeated_ranges(docs: DataFrame, parts: int, crowded: int = CROWDED) -> DataFrame:
+DEALT = ("around", "ids", "marks", "place", "left", "right", "crowd")
+
+
+def dealt_out(found: Iterator[tuple[np.ndarray, ...]], parts: int, most: int = HELD) -> Iterator[pa.RecordBatch]:
+    """Anchors, given as their parts and the columns of ``DEALT``, with one row for each part.
+
+    Those of several pieces of text go together, up to ``most`` anchors and one piece.
+    """
+    held: list[tuple[np.ndarray, ...]] = []
+
+    def flush() -> pa.RecordBatch:
+        part, *columns = (np.concatenate(c) for c in zip(*held))
+        held.clear()
+        order = np.argsort(part, kind="stable")
+        cut = np.searchsorted(part[order], np.arange(parts + 1))
+        rows = [k for k in range(parts) if cut[k] < cut[k + 1]]
+
+        def packed(values: np.ndarray) -> pa.Array:
+            return pa.array([pack(values[order[cut[k]:cut[k + 1]]]) for k in rows], pa.binary())
+        return pa.record_batch([pa.array(rows, pa.int32()), *map(packed, columns)], ["part", *DEALT])
+    for columns in found:
+        held.append(columns)
+        if sum(len(h[0]) for h in held) > most:
+            yield flush()
+    if held:
+        yield flush()
+
+
+def repeated_ranges(docs: DataFrame, parts: int, crowded: int = CROWDED, map_bits: int = MAP_BITS) -> DataFrame:
     """mark, start and end (bytes) of ranges whose windows an earlier document holds."""
-    shared = docs.sparkSession.sparkContext.broadcast(repeated_anchors(docs, parts, crowded))
+    shared = docs.sparkSession.sparkContext.broadcast(repeated_anchors(docs, parts, crowded, map_bits))
     shift = np.uint64(64 - parts.bit_length() + 1)
     full = SIDE + GRAM + SIDE
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
         known, crowds = shared.value
         for batch in pieces(batches, most=PIECE):
             flat, offsets, at, gram, row = anchors(batch.column("text"))
-            bit = (gram >> np.uint64(64 - MAP_BITS)).astype(np.int64)
+            bit = (gram >> np.uint64(64 - map_bits)).astype(np.int64)
             hit = (known[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8)) & 1 > 0
             at, gram, row = at[hit], gram[hit], row[hit]
             part = (gram >> shift).astype(np.int64) if parts > 1 else np.zeros(len(gram), np.int64)
@@ -162,9 +196,8 @@ def repeated_ranges(docs: DataFrame, parts: int, crowded: int = CROWDED) -> Data
             # Documents of a crowd go to the anchor's part and those behind it.
             turn = mix(batch.column("mark").to_numpy().astype(np.uint64))[row].astype(np.int64)
             part = (part + (turn & ((1 << halvings.astype(np.int64)) - 1))) % parts
-            order = np.argsort(part, kind="stable")
-            at, row, crowd = at[order], row[order], (halvings > 0)[order]
-            cut = np.searchsorted(part[order], np.arange(parts + 1))
+            if not len(at):
+                continue
             # Bytes around each anchor; how many lie in the document says which count.
             padded = np.concatenate((np.zeros(SIDE, np.uint8), flat, np.zeros(SIDE, np.uint8)))
             ids = batch.column("id").to_numpy(zero_copy_only=False)[row].astype(np.int64)
@@ -172,16 +205,11 @@ def repeated_ranges(docs: DataFrame, parts: int, crowded: int = CROWDED) -> Data
             left = np.minimum(at - offsets[row], SIDE).astype(np.uint8)
             right = np.minimum(offsets[row + 1] - at - GRAM, SIDE).astype(np.uint8)
             place = (at - offsets[row]).astype(np.int64)
-            rows = [k for k in range(parts) if cut[k] < cut[k + 1]]
-            around = np.lib.stride_tricks.sliding_window_view(padded, full) if len(padded) >= full else None
+            around = np.lib.stride_tricks.sliding_window_view(padded, full)[at]
+            yield part, around, ids, marks, place, left, right, halvings > 0
 
-            def packed(values: np.ndarray) -> pa.Array:
-                return pa.array([pack(values[cut[k]:cut[k + 1]]) for k in rows], pa.binary())
-            yield pa.record_batch(
-                [pa.array(rows, pa.int32()),
-                 pa.array([pack(around[at[cut[k]:cut[k + 1]]]) for k in rows], pa.binary()),
-                 *map(packed, (ids, marks, place, left, right, crowd))],
-                ["part", "around", "ids", "marks", "place", "left", "right", "crowd"])
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return dealt_out(surroundings(batches), parts)
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = list(batches)
@@ -251,7 +279,8 @@ def remove_repeated_passages(docs: DataFrame, with_text: bool = False, part_byte
                         F.xxhash64(F.col("doc_id").cast("string"), "text").alias("mark"), "text")
     size = keyed.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = min(1 << (size // part_bytes).bit_length(), 1 << 20)
-    ranges = (repeated_ranges(keyed, parts, crowded).distinct()
+    map_bits = min(max(MAP_BITS, size.bit_length() - 5), MOST_MAP_BITS)
+    ranges = (repeated_ranges(keyed, parts, crowded, map_bits).distinct()
               .groupBy("mark").agg(F.collect_list(F.struct("start", "end")).alias("ranges")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

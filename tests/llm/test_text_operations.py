@@ -181,6 +181,15 @@ def test_repeated_passages_equal_a_search_of_every_window(spark):
     assert passage_dedup.remove_repeated_passages(corpus(spark, [])).count() == 0
 
 
+def test_anchors_of_many_pieces_of_text_go_to_a_part_in_one_row():
+    rng = np.random.default_rng(5)
+    found = [tuple(rng.integers(0, 64, 100) for _ in range(8)) for _ in range(50)]
+    rows = [r for batch in passage_dedup.dealt_out(iter(found), 64, most=2_450) for r in batch.to_pylist()]
+    assert len(rows) == 2 * 64                 # not a row for each piece and part
+    got = sorted((r["part"], i) for r in rows for i in passage_dedup.unpack(r["ids"], np.int64).tolist())
+    assert got == sorted((p, i) for columns in found for p, i in zip(columns[0].tolist(), columns[2].tolist()))
+
+
 def test_repeated_runs_of_lines_go_and_single_short_lines_stay(spark):
     rng = random.Random(6)
     run = "\n".join(prose(rng, n) for n in (9, 20, 3, 25))
