@@ -4,8 +4,13 @@ from __future__ import annotations
 
 import json
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from matchday.functions import html_fragments as H
+from matchday.functions.numbering import spread_rows
 from matchday.operators import documents as Dm
 from matchday.operators import pages as P
 from matchday.operators import roster as R
@@ -183,3 +188,41 @@ def test_coverage_counts_pages_with_a_value_on_both_sides(spark):
     got = {r.field: (r.pages, r.filled) for r in P.extraction_coverage(fragments(spark, *html)).collect()}
     assert got == {"played_on": (3, 3), "venue": (3, 2), "attendance": (3, 3), "team_name": (3, 2), "score": (3, 2),
                    "possession": (3, 2), "formation": (3, 2), "manager": (3, 2), "lineup": (3, 2)}
+
+
+class StandardIndex(H.PageIndex):
+    """A page read by the standard parser alone."""
+
+    def _read_known(self, html, known):
+        return False
+
+
+@pytest.mark.parametrize("part", [
+    "", "<br/>", "<p>a &amp; b</p>", "<script>a &amp; b</script>", "<script>if (a<b) c('</p>')</script>", "<title>x<b>y</b></title>",
+    "<!-- a -->", "<!-- <p> -->", "<!-->", '<a title="1>2">x</a>', "<a title='<b>'>x</a>", "<a b=c>x</a>", '<a b="1"c="2">x</a>', "</div>",
+    "</section></p>", "</ p>", "a < b", "<", "<p", "&lt", "<LABEL Class='x-ShirtNumber'>7</LABEL>", '<span role="text">x', "<![CDATA[x]]>"])
+def test_tags_known_from_other_pages_give_what_the_standard_parser_gives(part):
+    html = page(**golden_lineup())
+    known = {}
+    for text in (html, html.replace("<ul", f"{part}<ul", 1), html + part, part + html, part):
+        got, expected = H.PageIndex(text, known), StandardIndex(text)
+        for field in ("attributes", "parent", "last", "texts", "pieces", "filed"):
+            assert getattr(got, field) == getattr(expected, field)
+
+
+def test_pages_in_one_row_group_are_dealt_over_all_cores(spark, scratch):
+    ids = [f"m{i}" for i in range(1000)]
+    table = pa.table({"match_id": ids, "html": [f"{i:05}" * 200 for i in range(1000)]})
+    pq.write_table(table, f"{scratch}/pages.parquet", compression="none", use_dictionary=False)
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20k")
+    try:
+        pages = spark.read.parquet(f"{scratch}/pages.parquet")
+        cores = spark.sparkContext.defaultParallelism
+        assert pages.rdd.getNumPartitions() > cores
+        dealt = spread_rows(pages, F.col("match_id") != "m7")
+        held = [r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(held) == 999 and max(held) < 2 * 1000 / cores
+        assert sorted(r.match_id for r in dealt.collect()) == sorted(set(ids) - {"m7"})
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
