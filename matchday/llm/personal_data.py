@@ -39,6 +39,8 @@ MIN_LINES = 3
 # The same for a kind of value as a whole. Kinds are common, so they carry little information
 # and a term must tell nearly all of it.
 KIND_DISCLOSURE = 0.9
+# Up to so many terms, some 50 MB, every task gets them all and counts no others.
+MOST_SHARED = 1_000_000
 
 
 def _pieces(text: Column, pattern: Column, kind: Column) -> Column:
@@ -132,13 +134,18 @@ def disclosing_terms(docs: DataFrame, disclosure: float = DISCLOSURE, min_lines:
     pairs = materialize(pairs.join(seen, "about"), "pairs")
     if pairs.isEmpty():
         return pairs.select("about", "term", F.lit(0.0).alias("share"))
-    # Frequencies of these terms over the distinct lines of the whole corpus. Every task drops
-    # copies of a line and adds up its terms before anything moves, so that no common word meets
-    # in one task. The empty term stands for all lines.
-    every = docs.select(F.explode(F.split("text", "\n")).alias("line")).where(F.col("line").rlike(r"\p{L}{2}")).distinct()
+    # Frequencies of these terms over the distinct lines of the whole corpus. A line moves as its
+    # different terms and a hash, which tells apart lines of the same terms. Every task drops copies
+    # of a line and adds up its terms before anything moves, so that no common word meets in one
+    # task. The empty term stands for all lines.
+    line = F.col("line")
+    every = (docs.select(F.explode(F.split("text", "\n")).alias("line")).where(line.rlike(r"\p{L}{2}"))
+             .select(F.xxhash64(line).alias("hash"), F.array_join(_terms(line), " ").alias("terms")).distinct())
     wanted = pairs.select("term").union(docs.sparkSession.range(1).select(F.lit("").alias("term"))).distinct()
-    counts = materialize(every.select(F.explode(F.concat(F.array(F.lit("")), _terms(F.col("line")))).alias("term"))
-                         .groupBy("term").agg(F.count("*").alias("n_term")).join(wanted, "term", "left_semi"), "term-counts")
+    found = every.select(F.explode(F.concat(F.array(F.lit("")), F.split("terms", " "))).alias("term"))
+    if wanted.count() <= MOST_SHARED:
+        found = found.join(F.broadcast(wanted), "term", "left_semi")
+    counts = materialize(found.groupBy("term").agg(F.count("*").alias("n_term")).join(wanted, "term", "left_semi"), "term-counts")
     n_lines = F.lit(counts.where(F.col("term") == "").first()["n_term"])
     share = (F.log2(F.col("n_both") * n_lines / (F.col("n_about") * F.col("n_term")))
              / F.log2(n_lines / F.col("n_about")))

@@ -56,7 +56,7 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 def _power(base: int, n: int) -> np.ndarray:
     """Powers 0 to n - 1 of ``base`` modulo 2**64."""
-    if len(_powers.get(base, ())) < n:
+    if base not in _powers or len(_powers[base]) < n:
         p = np.full(max(n, PIECE_BYTES + 1), base, np.uint64)
         p[0] = 1
         _powers[base] = np.cumprod(p, dtype=np.uint64)

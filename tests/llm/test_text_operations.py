@@ -7,16 +7,18 @@ vocabulary file take its folder from TOKENIZER_DIR.
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from matchday.llm import (bpe, decontamination, language_id, line_dedup, near_duplicates, passage_dedup, personal_data,
-                          quality_rules, token_counts, url_filters)
+                          quality_rules, text_arrays, token_counts, url_filters)
 from matchday.llm.components import merge_groups
 from matchday.llm.run_index import sorted_endings
 from matchday.llm.tables import prepare_session
@@ -398,3 +400,19 @@ def test_a_text_of_very_many_equal_lines_keeps_the_first_run(spark):
     got = by_id(line_dedup.drop_repeated_lines(corpus(spark, texts)))
     assert got[0].text == line and got[2].text == "start\nend"
     assert got[1].text == "a\n"
+
+
+def test_a_worker_may_start_with_an_empty_text(monkeypatch):
+    monkeypatch.setattr(text_arrays, "_powers", {})
+    assert len(text_arrays.Words(pa.array([""])).hash) == 0
+
+
+@pytest.mark.parametrize("shared", [0, 1_000_000])
+def test_lines_of_the_same_terms_count_one_by_one(spark, monkeypatch, shared):
+    # Names and addresses are made up for the test.
+    monkeypatch.setattr(personal_data, "MOST_SHARED", shared)
+    texts = ["\n".join([f"Zorbla {i} zorbla ann@mail.example" for i in range(4)] + ["zorbla!", "zorbla?", "zorbla?", "12"]),
+             "\n".join(f"plain words {i}" for i in range(58))]
+    got = {(r.about, r.term): r.share for r in personal_data.disclosing_terms(corpus(spark, texts), disclosure=0, kind_disclosure=0).collect()}
+    # 64 different lines with a word: 6 with the term, 4 of them with the address.
+    assert got[("email:ann@mail.example", "zorbla")] == pytest.approx(math.log2(4 * 64 / (4 * 6)) / math.log2(64 / 4))
