@@ -46,28 +46,31 @@ def _card_lists(fragments: DataFrame) -> DataFrame:
 def player_records(fragments: DataFrame, match_length: int = R.DEFAULT_MATCH_LENGTH) -> DataFrame:
     """Every reconciled roster player with all document fields, one row per name and side."""
     entries = P.lineup_entries(fragments)
-    roster = R.merge_roster(entries)
+    roster = R.merge_roster(entries).where(F.col("player_name").isNotNull())
     chained = R.chain_substitutions(P.substitution_events(fragments))
-    applied = R.apply_substitutions(roster, chained)
-    minutes = R.minutes_played(applied, match_length)
-    keys = list(R.ROSTER_KEYS)
-    tokens = P.goal_tokens(fragments)
+    entry = ("shirt", "is_captain", "list", "position")
+    players = R.minutes_played(R.apply_substitutions(roster, chained, *entry), match_length, *entry)
+    players = R.with_list(players, _card_lists(fragments), "cards")
+    # Who is in a squad can be told from the entries as they are: merging them loses no name.
+    players = R.with_list(players, R.goals_by_player(entries, P.goal_tokens(fragments)), "scored")
+    players = R.with_list(players, R.attach_assists(entries, P.assist_events(fragments)), "assisted")
+    player = {"side": "side", "player_name": "player_name"}
     empty = F.array().cast(ArrayType(StringType()))
-    return (roster.select(*keys, "shirt", "is_captain", "list", "position")
-            .join(minutes, keys)
-            .join(_card_lists(fragments), ["match_id", "side", "list", "position"], "left")
-            .join(R.goals_by_player(roster, tokens), keys, "left")
-            .join(R.attach_assists(roster, P.assist_events(fragments)), keys, "left")
-            .select(*keys,
+    return (players
+            .withColumn("card", F.get(R.own("cards", side="side", list="list", position="position"), 0))
+            .withColumn("yellow", F.coalesce("card.yellow", empty)).withColumn("red", F.coalesce("card.red", empty))
+            .withColumn("goals", F.get(R.own("scored", **player), 0)["goals"])
+            .withColumn("assist_times", F.get(R.own("assisted", **player), 0)["assist_times"])
+            .select(*R.ROSTER_KEYS,
                     _joined(
                         _object(F.col("shirt").alias("ShirtNumber"),
                                 F.col("is_captain"),
                                 F.col("started_game").alias("WasStarter"),
                                 F.col("minutes_played").alias("MinutesPlayed"),
-                                F.size(F.coalesce("yellow", empty)).alias("YellowCards"),
-                                F.coalesce("yellow", empty).alias("YellowCardMinutes"),
-                                F.size(F.coalesce("red", empty)).alias("RedCards"),
-                                F.coalesce("red", empty).alias("RedCardMinutes")),
+                                F.size("yellow").alias("YellowCards"),
+                                F.col("yellow").alias("YellowCardMinutes"),
+                                F.size("red").alias("RedCards"),
+                                F.col("red").alias("RedCardMinutes")),
                         F.to_json(F.struct(
                             F.col("was_substituted").alias("WasSubstituted"),
                             F.col("substitution_time").alias("SubstitutionTime"),
@@ -82,14 +85,17 @@ def match_documents(fragments: DataFrame, match_length: int = R.DEFAULT_MATCH_LE
     """One nested match document per page, as JSON text.
 
     ``fragments`` should be materialised (checkpointed) by the caller: the document
-    reads it several times.
+    reads it several times. They are dealt by match once, and all that is read from them
+    stays there.
     """
+    fragments = fragments.repartition("match_id")
     records = player_records(fragments, match_length)
     # A name is written as the only value of an object, then cut out with its quotes.
     name = F.to_json(F.struct(F.coalesce("player_name", F.lit("")).alias("n")))
     member = F.concat(F.substring(name, F.lit(6), F.length(name) - 6), F.lit(":"), F.col("record"))
     squads = records.groupBy("match_id", "side").agg(F.array_join(F.collect_list(member), ",").alias("members"))
-    sheets = (P.team_sheets(fragments).join(squads, ["match_id", "side"], "left")
+    sheets = (R.with_list(P.team_sheets(fragments), squads, "squads")
+              .withColumn("members", F.get(R.own("squads", side="side"), 0)["members"])
               .select("match_id", "side", _joined(
                   _object(F.col("team_name").alias("name"), "score", "possession", "formation", "manager"),
                   F.concat(F.lit('{"players":{'), F.coalesce("members", F.lit("")), F.lit("}}"))).alias("team")))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -102,6 +103,14 @@ def test_assists(golden):
     assert got == {("home", "B. Moss"): ["26'", "52'"], ("away", "M. O'Neil"): ["5'"]}
 
 
+def test_documents_move_rows_by_match_alone(golden):
+    """Players are most of the rows; none is sent anywhere on the way from a match's page to its document."""
+    plan = Dm.match_documents(golden)._jdf.queryExecution().executedPlan().toString()
+    keys = re.findall(r"hashpartitioning\((.*), \d+\)", plan)
+    assert {re.sub(r"#\d+", "", k) for k in keys} == {"match_id"}
+    assert len(keys) == plan.count("REPARTITION_BY_COL")
+
+
 def test_document_round_trips_through_staging(spark, golden):
     from matchday.operators.staging import stage_players
     from matchday.schemas import RAW_FILES
