@@ -219,6 +219,18 @@ def test_tags_known_from_other_pages_give_what_the_standard_parser_gives(part):
             assert getattr(got, field) == getattr(expected, field)
 
 
+def test_an_id_that_no_job_reads_makes_no_tag_new(monkeypatch):
+    read, known = [], {}
+    read_markup = H.read_markup
+    monkeypatch.setattr(H, "read_markup", lambda markup: read.append(markup) or read_markup(markup))
+    for match in range(20):  # made-up event ids
+        items = "".join(f'<li data-event-id="{match}-{i}" class="x-ShirtNumber" title="{i}">{i}</li>' for i in range(50))
+        got = H.PageIndex(f"<ul>{items}</ul>", known)
+        assert len(got.children(0)) == 50 and got.texts.count("7") == 1
+    assert len(read) <= 2 + 50 + 1
+    assert H.PageIndex('<a b="1"c>x</a>', known).texts == StandardIndex('<a b="1"c>x</a>').texts
+
+
 def test_pages_in_one_row_group_are_dealt_over_all_cores(spark, scratch):
     ids = [f"m{i}" for i in range(1000)]
     table = pa.table({"match_id": ids, "html": [f"{i:05}" * 200 for i in range(1000)]})
