@@ -50,17 +50,21 @@ def player_records(fragments: DataFrame, match_length: int = R.DEFAULT_MATCH_LEN
     chained = R.chain_substitutions(P.substitution_events(fragments))
     entry = ("shirt", "is_captain", "list", "position")
     players = R.minutes_played(R.apply_substitutions(roster, chained, *entry), match_length, *entry)
-    players = R.with_list(players, _card_lists(fragments), "cards")
-    # Who is in a squad can be told from the entries as they are: merging them loses no name.
-    players = R.with_list(players, R.goals_by_player(entries, P.goal_tokens(fragments)), "scored")
-    players = R.with_list(players, R.attach_assists(entries, P.assist_events(fragments)), "assisted")
     player = {"side": "side", "player_name": "player_name"}
+
+    def with_own(rows: DataFrame, others: DataFrame, name: str, **keys: str) -> DataFrame:
+        """The row's own element alone, so that no row carries a match's list through the next join."""
+        return R.with_list(rows, others, "_all").withColumn(name, F.get(R.own("_all", **keys), 0)).drop("_all")
+
+    players = with_own(players, _card_lists(fragments), "card", side="side", list="list", position="position")
+    # Who is in a squad can be told from the entries as they are: merging them loses no name.
+    players = with_own(players, R.goals_by_player(entries, P.goal_tokens(fragments)), "scored", **player)
+    players = with_own(players, R.attach_assists(entries, P.assist_events(fragments)), "assisted", **player)
     empty = F.array().cast(ArrayType(StringType()))
     return (players
-            .withColumn("card", F.get(R.own("cards", side="side", list="list", position="position"), 0))
             .withColumn("yellow", F.coalesce("card.yellow", empty)).withColumn("red", F.coalesce("card.red", empty))
-            .withColumn("goals", F.get(R.own("scored", **player), 0)["goals"])
-            .withColumn("assist_times", F.get(R.own("assisted", **player), 0)["assist_times"])
+            .withColumn("goals", F.col("scored.goals"))
+            .withColumn("assist_times", F.col("assisted.assist_times"))
             .select(*R.ROSTER_KEYS,
                     _joined(
                         _object(F.col("shirt").alias("ShirtNumber"),

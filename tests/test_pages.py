@@ -219,6 +219,12 @@ def test_tags_known_from_other_pages_give_what_the_standard_parser_gives(part):
             assert getattr(got, field) == getattr(expected, field)
 
 
+def test_the_page_pass_strips_what_normalising_leaves():
+    # A free-standing diaeresis becomes a space and a combining mark.
+    got = H.page_fragments(page(score=("\u00a81", " 2 "), possession=("\u2003\u00a840%", "60%")))
+    assert (got["home_score_text"], got["away_score_text"], got["possession"]) == ("\u03081", "2", ["\u030840%", "60%"])
+
+
 def test_an_id_that_no_job_reads_makes_no_tag_new(monkeypatch):
     read, known = [], {}
     read_markup = H.read_markup
