@@ -24,10 +24,13 @@ def _object(*fields) -> Column:
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
 
 
-def _joined(first: Column, second: Column) -> Column:
-    """One JSON object with the fields of two; the first has some."""
-    return F.when(second == "{}", first).otherwise(
-        F.concat(F.substring(first, F.lit(1), F.length(first) - 1), F.lit(","), F.substring(second, F.lit(2), F.length(second))))
+def _opened(name: str) -> Column:
+    """A column's JSON object without its closing brace, so that more fields can follow.
+
+    It takes a column's name, as the text is needed twice: an expression would be written out,
+    and computed, each time.
+    """
+    return F.substring(name, F.lit(1), F.length(name) - 1)
 
 
 def _card_lists(fragments: DataFrame) -> DataFrame:
@@ -66,23 +69,24 @@ def player_records(fragments: DataFrame, match_length: int = R.DEFAULT_MATCH_LEN
             .withColumn("goals", F.col("scored.goals"))
             .withColumn("assist_times", F.col("assisted.assist_times"))
             .select(*R.ROSTER_KEYS,
-                    _joined(
-                        _object(F.col("shirt").alias("ShirtNumber"),
-                                F.col("is_captain"),
-                                F.col("started_game").alias("WasStarter"),
-                                F.col("minutes_played").alias("MinutesPlayed"),
-                                F.size("yellow").alias("YellowCards"),
-                                F.col("yellow").alias("YellowCardMinutes"),
-                                F.size("red").alias("RedCards"),
-                                F.col("red").alias("RedCardMinutes")),
-                        F.to_json(F.struct(
-                            F.col("was_substituted").alias("WasSubstituted"),
-                            F.col("substitution_time").alias("SubstitutionTime"),
-                            F.col("replaced_by").alias("ReplacedBy"),
-                            F.col("was_introduced").alias("WasIntroduced"),
-                            F.col("subbed_on_minute").alias("SubbedOnMinute"),
-                            F.col("goals").alias("Goals"),
-                            F.col("assist_times").alias("Assists")))).alias("record")))
+                    _object(F.col("shirt").alias("ShirtNumber"),
+                            F.col("is_captain"),
+                            F.col("started_game").alias("WasStarter"),
+                            F.col("minutes_played").alias("MinutesPlayed"),
+                            F.size("yellow").alias("YellowCards"),
+                            F.col("yellow").alias("YellowCardMinutes"),
+                            F.size("red").alias("RedCards"),
+                            F.col("red").alias("RedCardMinutes")).alias("always"),
+                    F.to_json(F.struct(
+                        F.col("was_substituted").alias("WasSubstituted"),
+                        F.col("substitution_time").alias("SubstitutionTime"),
+                        F.col("replaced_by").alias("ReplacedBy"),
+                        F.col("was_introduced").alias("WasIntroduced"),
+                        F.col("subbed_on_minute").alias("SubbedOnMinute"),
+                        F.col("goals").alias("Goals"),
+                        F.col("assist_times").alias("Assists"))).alias("known"))
+            .select(*R.ROSTER_KEYS, F.when(F.col("known") == "{}", F.col("always")).otherwise(
+                F.concat(_opened("always"), F.lit(","), F.substring("known", F.lit(2), F.length("known")))).alias("record")))
 
 
 def match_documents(fragments: DataFrame, match_length: int = R.DEFAULT_MATCH_LENGTH) -> DataFrame:
@@ -95,23 +99,26 @@ def match_documents(fragments: DataFrame, match_length: int = R.DEFAULT_MATCH_LE
     fragments = fragments.repartition("match_id")
     records = player_records(fragments, match_length)
     # A name is written as the only value of an object, then cut out with its quotes.
-    name = F.to_json(F.struct(F.coalesce("player_name", F.lit("")).alias("n")))
-    member = F.concat(F.substring(name, F.lit(6), F.length(name) - 6), F.lit(":"), F.col("record"))
+    records = records.withColumn("name", F.to_json(F.struct(F.coalesce("player_name", F.lit("")).alias("n"))))
+    member = F.concat(F.substring("name", F.lit(6), F.length("name") - 6), F.lit(":"), F.col("record"))
+    sides = ("home", "away")
+    # The long lists of players are joined last, to the one row of their match.
     squads = records.groupBy("match_id", "side").agg(F.array_join(F.collect_list(member), ",").alias("members"))
-    sheets = (R.with_list(P.team_sheets(fragments), squads, "squads")
-              .withColumn("members", F.get(R.own("squads", side="side"), 0)["members"])
-              .select("match_id", "side", _joined(
-                  _object(F.col("team_name").alias("name"), "score", "possession", "formation", "manager"),
-                  F.concat(F.lit('{"players":{'), F.coalesce("members", F.lit("")), F.lit("}}"))).alias("team")))
-    teams = (sheets.groupBy("match_id")
-             .agg(F.max(F.when(F.col("side") == "home", F.col("team"))).alias("home_team"),
-                  F.max(F.when(F.col("side") == "away", F.col("team"))).alias("away_team")))
-    headers = P.match_headers(fragments)
-    header = _object("match_id", "played_on", "venue", "attendance", F.col("league_name").alias("League_Name"))
-    sides = F.concat(F.lit('{"home_team":'), F.coalesce("home_team", F.lit("null")),
-                     F.lit(',"away_team":'), F.coalesce("away_team", F.lit("null")), F.lit("}"))
-    return (headers.join(teams, "match_id", "left")
-            .select("match_id", "league_name", "period", _joined(header, sides).alias("document")))
+    sheets = (P.team_sheets(fragments)
+              .withColumn("sheet", _object(F.col("team_name").alias("name"), "score", "possession", "formation", "manager"))
+              .groupBy("match_id").agg(*(F.max(F.when(F.col("side") == side, _opened("sheet"))).alias(f"{side}_sheet")
+                                         for side in sides)))
+
+    def team(side: str) -> Column:
+        players = F.get(F.filter("squads", lambda squad: squad["side"] == side), 0)["members"]
+        whole = F.concat(f"{side}_sheet", F.lit(',"players":{'), F.coalesce(players, F.lit("")), F.lit("}}"))
+        return F.concat(F.lit(f',"{side}_team":'), F.coalesce(whole, F.lit("null")))
+
+    headers = P.match_headers(fragments).withColumn(
+        "header", _object("match_id", "played_on", "venue", "attendance", F.col("league_name").alias("League_Name")))
+    return (R.with_list(headers.join(sheets, "match_id", "left"), squads, "squads")
+            .select("match_id", "league_name", "period",
+                    F.concat(_opened("header"), *map(team, sides), F.lit("}")).alias("document")))
 
 
 def as_raw_files(documents: DataFrame, load_ts: dt.datetime) -> DataFrame:

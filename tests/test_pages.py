@@ -111,6 +111,12 @@ def test_documents_move_rows_by_match_alone(golden):
     assert len(keys) == plan.count("REPARTITION_BY_COL")
 
 
+def test_documents_write_each_object_once(golden):
+    """Five kinds of JSON object: the header, a team sheet, and a player's name, fixed and optional fields."""
+    plan = Dm.match_documents(golden)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("StructsToJson") == 5
+
+
 def test_document_round_trips_through_staging(spark, golden):
     from matchday.operators.staging import stage_players
     from matchday.schemas import RAW_FILES
